@@ -70,41 +70,37 @@ def _bracket_pass(values: DataFrame, group_cols: list[str], probs: list[float],
         )
         joined = values.join(F.broadcast(stats), group_cols)
     group_cols = keys
-    below = joined.groupBy(*group_cols).agg(
-        F.first("n").alias("n"),
-        F.array(*[
-            F.sum(F.when(F.col("v") < F.col("lo")[j], 1).otherwise(0)).cast("bigint")
-            for j in range(n_probs)
-        ]).alias("below"),
+    # Per value and quantile: below the bracket (a null marker, counted),
+    # inside it (kept with its count), or above it (dropped).
+    marks = F.filter(
+        F.transform(
+            F.sequence(F.lit(0), F.lit(n_probs - 1)),
+            lambda j: F.struct(
+                j.alias("j"),
+                F.when(F.col("v") >= F.col("lo")[j], F.col("v")).alias("v"),
+                (F.col("v") <= F.col("hi")[j]).alias("keep"),
+            ),
+        ),
+        lambda x: x["keep"],
     )
-    inside = (
-        joined.select(
-            *group_cols, "v",
-            F.explode(
-                F.filter(
-                    F.sequence(F.lit(0), F.lit(n_probs - 1)),
-                    lambda j: (F.col("v") >= F.col("lo")[j]) & (F.col("v") <= F.col("hi")[j]),
-                )
-            ).alias("j"),
-        )
-        .groupBy(*group_cols, "j", "v")
+    counted = (
+        joined.select(*group_cols, "n", F.explode(marks).alias("e"))
+        .select(*group_cols, "n", "e.j", "e.v")
+        .groupBy(*group_cols, "n", "j", "v")
         .agg(F.count(F.lit(1)).alias("c"))
-        .groupBy(*group_cols, "j")
-        .agg(F.array_sort(F.collect_list(F.struct("v", "c"))).alias("pairs"))
+    )
+    per_q = counted.groupBy(*group_cols, "n", "j").agg(
+        F.sum(F.when(F.col("v").isNull(), F.col("c")).otherwise(0)).alias("start"),
+        F.array_sort(F.collect_list(F.when(F.col("v").isNotNull(), F.struct("v", "c")))).alias("pairs"),
     )
     probs_col = F.array(*[F.lit(float(p)) for p in probs])
-    per_q = below.select(
-        *group_cols, "n", "below",
-        F.posexplode(probs_col).alias("j", "p"),
-    ).join(inside, group_cols + ["j"], "left")
-    pos = F.col("p") * (F.col("n") - 1)
+    pos = probs_col[F.col("j")] * (F.col("n") - 1)
     lo_rank = F.floor(pos)
     hi_rank = F.ceil(pos)
-    start = F.col("below")[F.col("j")]
     walk = F.aggregate(
-        F.coalesce(F.col("pairs"), F.array().cast("array<struct<v:double,c:bigint>>")),
+        F.col("pairs"),
         F.struct(
-            start.alias("cum"),
+            F.col("start").alias("cum"),
             F.lit(None).cast("double").alias("lo"),
             F.lit(None).cast("double").alias("hi"),
         ),
@@ -114,7 +110,7 @@ def _bracket_pass(values: DataFrame, group_cols: list[str], probs: list[float],
             F.when(acc["hi"].isNull() & (acc["cum"] + x["c"] > hi_rank), x["v"]).otherwise(acc["hi"]).alias("hi"),
         ),
     )
-    picked = per_q.select(*group_cols, "j", "n", start.alias("start"), lo_rank.alias("lo_rank"), pos.alias("pos"), walk.alias("w"))
+    picked = per_q.select(*group_cols, "j", "start", lo_rank.alias("lo_rank"), pos.alias("pos"), walk.alias("w"))
     v_lo = F.col("w")["lo"]
     v_hi = F.col("w")["hi"]
     ok = (F.col("start") <= F.col("lo_rank")) & v_lo.isNotNull() & v_hi.isNotNull()

@@ -240,16 +240,13 @@ def cluster_profile(assigned: DataFrame) -> DataFrame:
 
 
 def label_thresholds(assigned: DataFrame) -> dict[str, float]:
-    """Quantiles over all customers used to name clusters."""
-    q = {}
-    for metric, probs in (
-        ("monetary", {"q80": 0.8, "q30": 0.3}),
-        ("frequency", {"q50": 0.5}),
-        ("recency", {"q80": 0.8, "q30": 0.3}),
-    ):
-        rows = exact_quantiles(assigned, metric, probs).collect()
-        for name in probs:
-            q[f"{metric}_{name}"] = rows[0][name] if rows else None
+    """Quantiles over all customers used to name clusters (one pass for
+    the three metrics)."""
+    rows = exact_quantiles(_rfm_long(assigned), "value", {"q30": 0.3, "q50": 0.5, "q80": 0.8}, ["metric"]).collect()
+    q = {f"{m}_{name}": None for m in RFM_FEATURES for name in ("q30", "q50", "q80")}
+    for r in rows:
+        for name in ("q30", "q50", "q80"):
+            q[f"{r['metric']}_{name}"] = r[name]
     return q
 
 

@@ -133,8 +133,12 @@ def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segments_of(valid: DataFrame, customers: DataFrame, model: G.SegmentModel, as_of) -> DataFrame:
     """The 15-column segment table from valid sales and a stored model."""
+    from tillroll.session import shared_dir
+
     ref = G.reference_date(valid)
-    assigned = G.assign_clusters(G.rfm(valid, ref), model)
+    shared_dir(valid.sparkSession)
+    # Used three times (profile, labels, table): computed once.
+    assigned = G.assign_clusters(G.rfm(valid, ref), model).checkpoint(eager=True)
     profile = G.customer_profile(valid, customers, ref)
     labels = G.label_clusters(G.cluster_profile(assigned), assigned)
     return G.customer_segments(assigned, profile, labels, as_of)
