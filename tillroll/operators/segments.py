@@ -466,10 +466,41 @@ def silhouette_sample(points: DataFrame, max_points: int = 2000) -> tuple[DataFr
     return ranked, total > max_points
 
 
+_SIL_SCHEMA = "silhouette double, points bigint, clusters int"
+
+
+def silhouette_of_points(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Exact mean silhouette of a small set of points, in NumPy."""
+    coords = pdf.iloc[:, 2:5].to_numpy(dtype=float)
+    labels = pdf["cluster_id"].to_numpy()
+    n = len(labels)
+    ids, sizes = np.unique(labels, return_counts=True)
+    if n == 0 or len(ids) < 2:
+        return pd.DataFrame({"silhouette": [None], "points": [n], "clusters": [len(ids)]})
+    d = np.sqrt(((coords[:, None, :] - coords[None, :, :]) ** 2).sum(axis=2))
+    sums = np.stack([d[:, labels == c].sum(axis=1) for c in ids], axis=1)
+    own = np.searchsorted(ids, labels)
+    own_size = sizes[own]
+    a = np.where(own_size > 1, sums[np.arange(n), own] / np.maximum(own_size - 1, 1), 0.0)
+    mean_other = sums / sizes[None, :]
+    mean_other[np.arange(n), own] = np.inf
+    b = mean_other.min(axis=1)
+    top = np.maximum(a, b)
+    s = np.where((own_size <= 1) | (top == 0), 0.0, (b - a) / np.where(top == 0, 1.0, top))
+    return pd.DataFrame({"silhouette": [float(s.mean())], "points": [n], "clusters": [len(ids)]})
+
+
 def sampled_silhouette(points: DataFrame, max_points: int = 2000) -> DataFrame:
-    """Silhouette over a repeatable sample; every distance uses sample points only."""
+    """Silhouette over a repeatable sample; every distance uses sample points only.
+
+    The sample holds at most ``max_points`` rows, so it is scored in one task.
+    """
     sample, sampled = silhouette_sample(points, max_points)
-    sil = silhouette(sample, tile_size=max_points)
+    one_group = sample.select(
+        F.lit(0).alias("_g"), F.col("customer_id").cast("long").alias("customer_id"),
+        F.col("cluster_id").cast("int").alias("cluster_id"), *[F.col(c).cast("double") for c in points.columns[2:5]],
+    )
+    sil = one_group.groupBy("_g").applyInPandas(lambda pdf: silhouette_of_points(pdf.drop(columns=["_g"])), _SIL_SCHEMA)
     return sil.select("silhouette", "points", F.lit(sampled).alias("sampled"))
 
 
@@ -496,7 +527,7 @@ def fit_kmeans(
     from pyspark.ml.feature import VectorAssembler
 
     vec = VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="features").transform(features)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vec)
     centers = sorted(tuple(float(x) for x in c) for c in model.clusterCenters())
     cents = [(i, c) for i, c in enumerate(centers)]
     for _ in range(polish_iter):
@@ -534,17 +565,20 @@ def select_k(
     """Fit k-means for each k and score it by silhouette (on a repeatable
     sample of ``max_points`` customers). The best score wins; ties take the
     smaller k. k at or above the number of distinct points is skipped."""
+    from tillroll.session import shared_dir
+
     spark = features.sparkSession
+    shared_dir(spark)
+    features = features.checkpoint(eager=True)
     distinct_points = features.select(*Z_COLUMNS).distinct().count()
     scores = []
     for k in ks:
         if k >= distinct_points:
             continue
         assigned, cents = fit_kmeans(features, k, seed)
-        assigned = assigned.persist()
+        assigned = assigned.checkpoint(eager=True)
         sil = sampled_silhouette(assigned.select("customer_id", "cluster_id", *Z_COLUMNS), max_points).first()
         sizes = {r["cluster_id"]: r["n"] for r in assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-        assigned.unpersist()
         scores.append({
             "k": k, "silhouette": sil["silhouette"], "points": sil["points"], "sampled": sil["sampled"],
             "centroids": cents, "cluster_sizes": [sizes.get(i, 0) for i in range(k)],

@@ -152,3 +152,43 @@ def fallback_backtest(spark: SparkSession, data_dir: str, cutoff: dt.date = BACK
     forecast = forecast.filter(F.col("forecast_month") <= F.lit(last_month))
     out = T.compare_with_actual(forecast, T.actual_units(fact))
     return out.select("stock_code", "forecast_month", "predicted_quantity", "actual_quantity", "abs_error", "pct_error")
+
+
+# ---------------------------------------------------------------- training
+
+
+def train_models(
+    arrays: DataFrame, key: str, target: str, model_dir: str, trained_at: dt.datetime | None = None,
+    max_fits: int = 5,
+) -> DataFrame:
+    """Fit the candidates of every key, append the run to the model store
+    and return each key's selected model (with its parameters)."""
+    from tillroll.operators.sarima import fit_seasonal_candidates
+    from tillroll.sources import model_store
+
+    candidates = fit_seasonal_candidates(arrays, key, target, trained_at, max_fits)
+    model_store.save_forecast_models(candidates, model_dir)
+    stored = model_store.read_forecast_models(arrays.sparkSession, model_dir)
+    chosen = T.select_model_rows(stored.filter(F.col("target") == target))
+    return chosen.select(
+        "target", "series_key", "model_id", "candidate", "seasonal_order", "params", "aic",
+        "trained_through", "trained_at",
+    )
+
+
+def train_product_forecast_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit seasonal candidates to every product's monthly units and store
+    one model per product."""
+    from tillroll.session import new_work_dir
+
+    arrays = T.series_arrays(monthly_units(I.valid(spark, data_dir)), "stock_code", "units")
+    return train_models(arrays, "stock_code", "product", model_dir or new_work_dir(spark, "forecast-models"))
+
+
+def train_customer_spend_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit seasonal candidates to every customer's monthly spend and store
+    one model per customer."""
+    from tillroll.session import new_work_dir
+
+    arrays = T.series_arrays(monthly_spend(I.valid(spark, data_dir)), "customer_id", "amount")
+    return train_models(arrays, "customer_id", "customer", model_dir or new_work_dir(spark, "forecast-models"))
