@@ -10,6 +10,7 @@ from tillroll.operators import basket as B
 from tillroll.operators import sales as S
 from tillroll.operators import star
 from tillroll.plans import inputs as I
+from tillroll.plans.sql_fragments import VALID_SALES
 from tillroll.sources import sinks
 
 MIN_SUPPORT = 0.01
@@ -100,3 +101,20 @@ def explore_top_item_rules(spark: SparkSession, data_dir: str, n_items: int = 10
         "rank", "antecedents", "consequents", "antecedent_descriptions", "consequent_descriptions",
         "support", "confidence", "lift",
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the jobs
+
+MULTI_LINE_BASKETS_SQL = f"""
+SELECT invoice, list_sort(list_distinct(list(stock_code))) AS items
+FROM ({VALID_SALES}) v GROUP BY invoice HAVING count(*) >= 2
+"""
+
+BASKET_SIZES_SQL = f"""
+WITH b AS ({MULTI_LINE_BASKETS_SQL})
+SELECT CAST(count(*) AS BIGINT) AS baskets,
+  CAST((SELECT count(DISTINCT i) FROM (SELECT unnest(items) AS i FROM b) u) AS BIGINT) AS distinct_items,
+  CAST(sum(len(items)) AS BIGINT) AS memberships,
+  sum(len(items)) / count(*) AS mean_size
+FROM b
+"""

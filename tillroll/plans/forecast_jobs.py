@@ -11,6 +11,7 @@ from tillroll.operators import forecast as T
 from tillroll.operators import sales as S
 from tillroll.operators import star
 from tillroll.plans import inputs as I
+from tillroll.plans.sql_fragments import MONTHLY_SPEND, MONTHLY_UNITS, SALES_FACT, VALID_SALES
 from tillroll.session import shared_dir
 
 HORIZON = 12
@@ -192,3 +193,92 @@ def train_customer_spend_models(spark: SparkSession, data_dir: str, model_dir: s
 
     arrays = T.series_arrays(monthly_spend(I.valid(spark, data_dir)), "customer_id", "amount")
     return train_models(arrays, "customer_id", "customer", model_dir or new_work_dir(spark, "forecast-models"))
+
+
+# ---------------------------------------------------------------- SQL statements of the jobs
+
+GAP_FILLED_UNITS_SQL = f"""
+WITH m AS ({MONTHLY_UNITS}),
+span AS (SELECT stock_code, min(month) AS f, max(month) AS l FROM m GROUP BY stock_code),
+grid AS (SELECT stock_code, CAST(unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS DATE) AS month FROM span)
+SELECT g.stock_code, g.month, CAST(coalesce(m.units, 0) AS BIGINT) AS units
+FROM grid g LEFT JOIN m ON g.stock_code = m.stock_code AND g.month = m.month
+"""
+
+
+def _trailing_mean_sql(monthly: str, key: str, value: str) -> str:
+    return f"""
+WITH m AS ({monthly}),
+r AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY month DESC) AS rn FROM m),
+a AS (
+  SELECT {key},
+    avg(CASE WHEN rn <= 6 THEN CAST({value} AS DOUBLE) END) AS m6,
+    count(CASE WHEN rn <= 6 THEN 1 END) AS n6,
+    avg(CAST({value} AS DOUBLE)) AS mall, count(*) AS nall, max(month) AS last_month
+  FROM r GROUP BY {key}
+)
+SELECT {key},
+  CASE WHEN isfinite(m6) AND m6 > 0 THEN m6 WHEN isfinite(mall) AND mall > 0 THEN mall END AS mean_value,
+  CAST(CASE WHEN isfinite(m6) AND m6 > 0 THEN n6 ELSE nall END AS INT) AS months_used,
+  last_month
+FROM a WHERE (isfinite(m6) AND m6 > 0) OR (isfinite(mall) AND mall > 0)
+"""
+
+
+TRAILING_MEAN_UNITS_SQL = f"""
+SELECT stock_code, mean_value AS mean_units, months_used, last_month
+FROM ({_trailing_mean_sql(MONTHLY_UNITS, "stock_code", "units")}) t
+"""
+
+
+def _md5_uniform(key: str) -> str:
+    return (
+        f"CAST(CAST('0x' || substr(md5('42:' || CAST({key} AS VARCHAR) || ':' || CAST(h AS VARCHAR)), 1, 8) AS UBIGINT) AS DOUBLE)"
+        " / CAST(4294967296 AS DOUBLE)"
+    )
+
+
+PRODUCT_FALLBACK_UNITS_SQL = f"""
+SELECT stock_code, CAST(last_month + to_months(CAST(h AS INT)) AS DATE) AS forecast_month,
+  CAST(greatest(0, round_even(mean_value * ((CAST(1 AS DOUBLE) - CAST(0.15 AS DOUBLE)) + (CAST(2 AS DOUBLE) * CAST(0.15 AS DOUBLE)) * {_md5_uniform("stock_code")}), 0)) AS BIGINT) AS predicted_quantity
+FROM ({_trailing_mean_sql(MONTHLY_UNITS, "stock_code", "units")}) t CROSS JOIN range(1, 13) AS steps(h)
+"""
+
+CUSTOMER_FALLBACK_SPEND_SQL = f"""
+SELECT customer_id, CAST(last_month + to_months(CAST(h AS INT)) AS DATE) AS forecast_month,
+  round_even(mean_value * (CAST(0.9 AS DOUBLE) + CAST(0.2 AS DOUBLE) * {_md5_uniform("customer_id")}), 2) AS predicted_amount
+FROM ({_trailing_mean_sql(MONTHLY_SPEND, "customer_id", "amount")}) t CROSS JOIN range(1, 13) AS steps(h)
+"""
+
+LATEST_RUN_BEST_MODEL_SQL = """
+WITH latest AS (SELECT target, series_key, max(trained_at) AS t FROM forecast_models GROUP BY target, series_key),
+usable AS (
+  SELECT m.* FROM forecast_models m
+  JOIN latest l ON m.target = l.target AND m.series_key = l.series_key AND m.trained_at = l.t
+  WHERE m.status = 'ok' AND m.params IS NOT NULL AND isfinite(m.aic)
+)
+SELECT target, series_key, model_id, candidate, seasonal_order, aic, trained_through
+FROM usable QUALIFY row_number() OVER (PARTITION BY target, series_key ORDER BY aic, candidate) = 1
+"""
+
+FALLBACK_BACKTEST_SQL = f"""
+WITH train AS (SELECT * FROM ({VALID_SALES}) v WHERE sale_date < DATE '2025-01-01'),
+monthly AS (SELECT stock_code, month, CAST(sum(quantity) AS BIGINT) AS units FROM train GROUP BY stock_code, month),
+tm AS ({_trailing_mean_sql("SELECT * FROM monthly", "stock_code", "units")}),
+fc AS (
+  SELECT stock_code, CAST(last_month + to_months(CAST(h AS INT)) AS DATE) AS forecast_month,
+    CAST(greatest(0, round_even(mean_value * 1.0, 0)) AS BIGINT) AS predicted_quantity
+  FROM tm CROSS JOIN range(1, 13) AS steps(h)
+),
+fact AS ({SALES_FACT}),
+actual AS (
+  SELECT stock_code, CAST(date_trunc('month', sale_date) AS DATE) AS month, CAST(sum(quantity) AS BIGINT) AS q
+  FROM fact GROUP BY ALL
+)
+SELECT fc.stock_code, fc.forecast_month, fc.predicted_quantity,
+  CAST(coalesce(a.q, 0) AS BIGINT) AS actual_quantity,
+  CAST(abs(fc.predicted_quantity - coalesce(a.q, 0)) AS BIGINT) AS abs_error,
+  CASE WHEN coalesce(a.q, 0) > 0 THEN CAST(abs(fc.predicted_quantity - a.q) AS DOUBLE) / a.q * 100 END AS pct_error
+FROM fc LEFT JOIN actual a ON fc.stock_code = a.stock_code AND fc.forecast_month = a.month
+WHERE fc.forecast_month <= (SELECT max(CAST(date_trunc('month', sale_date) AS DATE)) FROM fact)
+"""

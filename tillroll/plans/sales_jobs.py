@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import sales as S
 from tillroll.operators import star
 from tillroll.plans import inputs as I
+from tillroll.plans.sql_fragments import (
+    COMPLETE_LINES,
+    MONTHLY_UNITS,
+    NON_PRODUCT_LIST,
+    SALES_FACT,
+    VALID_SALES,
+)
 
 
 def clean_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +65,36 @@ def top_customers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 def top_items(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The item universe of exploratory basket mining."""
     return S.top_items(S.product_lines(I.fact(spark, data_dir)), n)
+
+
+# ---------------------------------------------------------------- SQL statements of the jobs
+
+COMPLETE_RAW_LINES_SQL = COMPLETE_LINES
+
+VALID_SALES_SQL = VALID_SALES
+
+PRODUCT_LINES_SQL = f"""
+SELECT invoice, sale_date, customer_id, stock_code, quantity, unit_price
+FROM ({SALES_FACT}) fact
+WHERE quantity > 0 AND stock_code NOT IN ({NON_PRODUCT_LIST})
+"""
+
+TOP_PRODUCTS_BY_UNITS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY units DESC, stock_code) AS INT) AS rank, stock_code, units
+FROM (SELECT stock_code, CAST(sum(quantity) AS BIGINT) AS units FROM ({VALID_SALES}) v GROUP BY stock_code)
+QUALIFY rank <= 30
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY amount DESC, customer_id) AS INT) AS rank, customer_id, amount
+FROM (SELECT customer_id, sum(amount) AS amount FROM ({VALID_SALES}) v GROUP BY customer_id)
+QUALIFY rank <= 20
+"""
+
+TOP_ITEMS_BY_LINES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY line_count DESC, stock_code) AS INT) AS rank, stock_code, line_count
+FROM (SELECT stock_code, CAST(count(*) AS BIGINT) AS line_count FROM ({PRODUCT_LINES_SQL}) p GROUP BY stock_code)
+QUALIFY rank <= 100
+"""
+
+MONTHLY_UNITS_SQL = MONTHLY_UNITS

@@ -22,7 +22,8 @@ from tillroll.operators import star
 from tillroll.operators.sales import valid_sales
 from tillroll.plans import forecast_jobs, inputs as I
 from tillroll.plans.basket_jobs import published_rules
-from tillroll.plans.segment_jobs import segments_of
+from tillroll.plans.segment_jobs import NAMED_SEGMENTS_SQL, segments_of
+from tillroll.plans.sql_fragments import SALES_FACT
 from tillroll.session import new_work_dir, shared_dir
 from tillroll.sources import sinks
 
@@ -287,3 +288,15 @@ def export_segment_csv(spark: SparkSession, data_dir: str, path: str | None = No
     sinks.export_csv(assign_clusters(spark, data_dir), path)
     schema = "customer_id bigint, recency int, frequency bigint, monetary double, cluster_id int"
     return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
+
+
+# ---------------------------------------------------------------- SQL statements of the jobs
+
+CLUSTER_MONTHLY_SALES_SQL = f"""
+SELECT CAST(date_trunc('month', f.sale_date) AS DATE) AS month, CAST(s.cluster_id AS INT) AS cluster_id,
+  any_value(s.cluster_name) AS cluster_name, CAST(count(DISTINCT f.customer_id) AS BIGINT) AS active_customers,
+  sum(f.quantity * f.unit_price) AS total_sales, avg(f.quantity * f.unit_price) AS avg_sale,
+  CAST(count(*) AS BIGINT) AS transactions
+FROM ({SALES_FACT}) f JOIN ({NAMED_SEGMENTS_SQL}) s ON f.customer_id = s.customer_id
+GROUP BY 1, 2
+"""

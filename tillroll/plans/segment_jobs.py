@@ -13,6 +13,13 @@ from tillroll.operators import segments as G
 from tillroll.operators import star
 from tillroll.operators.sales import valid_sales as _valid_sales
 from tillroll.plans import inputs as I
+from tillroll.plans.sql_fragments import (
+    ASSIGNED_POINTS,
+    CUSTOMER_RFM,
+    LATEST_SEGMENT_MODEL,
+    VALID_SALES,
+    silhouette_of,
+)
 from tillroll.sources import model_store
 
 
@@ -164,3 +171,123 @@ def cluster_summary(spark: SparkSession, data_dir: str, as_of: dt.date | None =
 def cluster_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures per cluster and metric."""
     return G.cluster_box_stats(assign_clusters(spark, data_dir))
+
+
+# ---------------------------------------------------------------- SQL statements of the jobs
+
+CUSTOMER_RFM_SQL = CUSTOMER_RFM
+
+RFM_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS feature, CAST(count({f}) AS BIGINT) AS count, avg(CAST({f} AS DOUBLE)) AS mean,
+  stddev_samp(CAST({f} AS DOUBLE)) AS std, CAST(min({f}) AS DOUBLE) AS min,
+  CAST(quantile_cont(CAST({f} AS DOUBLE), 0.25) AS DOUBLE) AS p25, CAST(quantile_cont(CAST({f} AS DOUBLE), 0.5) AS DOUBLE) AS p50,
+  CAST(quantile_cont(CAST({f} AS DOUBLE), 0.75) AS DOUBLE) AS p75, CAST(max({f}) AS DOUBLE) AS max
+FROM ({CUSTOMER_RFM}) r"""
+    for f in RFM_FEATURES
+)
+
+RFM_Z_SCORES_SQL = "SELECT customer_id, " + ", ".join(
+    f"""(CAST({f} AS DOUBLE) - avg(CAST({f} AS DOUBLE)) OVER ()) /
+  CASE WHEN stddev_pop(CAST({f} AS DOUBLE)) OVER () = 0 THEN 1 ELSE stddev_pop(CAST({f} AS DOUBLE)) OVER () END AS {f}_z"""
+    for f in RFM_FEATURES
+) + f" FROM ({CUSTOMER_RFM}) r"
+
+LATEST_MODEL_CENTROIDS_SQL = f"""
+SELECT DISTINCT c.version, CAST(c.cluster_id AS INT) AS cluster_id, c.recency_z, c.frequency_z, c.monetary_z,
+  m.feature_means, m.feature_stds
+FROM segment_centroids c JOIN ({LATEST_SEGMENT_MODEL}) m ON c.version = m.version
+"""
+
+NEAREST_CENTROID_SQL = f"""
+SELECT customer_id, recency, frequency, monetary, CAST(cluster_id AS INT) AS cluster_id FROM ({ASSIGNED_POINTS}) a
+"""
+
+CLUSTER_PROFILE_SQL = f"""
+SELECT CAST(cluster_id AS INT) AS cluster_id, CAST(count(*) AS BIGINT) AS customers,
+""" + ",\n".join(
+    f"round_even(avg(CAST({f} AS DOUBLE)), 2) AS mean_{f}, round_even(CAST(quantile_cont(CAST({f} AS DOUBLE), 0.5) AS DOUBLE), 2) AS median_{f}"
+    for f in RFM_FEATURES
+) + f"""
+FROM ({ASSIGNED_POINTS}) a GROUP BY cluster_id
+"""
+
+CLUSTER_NAMES_SQL = f"""
+WITH a AS ({ASSIGNED_POINTS}),
+q AS (
+  SELECT quantile_cont(monetary, 0.8) AS m80, quantile_cont(monetary, 0.3) AS m30,
+    quantile_cont(CAST(frequency AS DOUBLE), 0.5) AS f50,
+    quantile_cont(CAST(recency AS DOUBLE), 0.8) AS r80, quantile_cont(CAST(recency AS DOUBLE), 0.3) AS r30
+  FROM a
+),
+p AS ({CLUSTER_PROFILE_SQL})
+SELECT p.cluster_id, CASE
+  WHEN p.mean_monetary > q.m80 AND p.mean_frequency > q.f50 THEN 'VIP'
+  WHEN p.mean_recency > q.r80 THEN 'Lost'
+  WHEN p.mean_recency < q.r30 AND p.mean_frequency > q.f50 THEN 'Active'
+  WHEN p.mean_monetary < q.m30 THEN 'Low value'
+  ELSE 'Regular' END AS cluster_name
+FROM p CROSS JOIN q
+"""
+
+CLUSTER_BOX_STATS_SQL = f"""
+WITH a AS ({ASSIGNED_POINTS}),
+long AS (
+  SELECT cluster_id, 'recency' AS metric, CAST(recency AS DOUBLE) AS v FROM a
+  UNION ALL SELECT cluster_id, 'frequency', CAST(frequency AS DOUBLE) FROM a
+  UNION ALL SELECT cluster_id, 'monetary', monetary FROM a
+),
+q AS (
+  SELECT cluster_id, metric, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+  FROM long GROUP BY ALL
+)
+SELECT CAST(q.cluster_id AS INT) AS cluster_id, q.metric, q.q1, q.median, q.q3,
+  min(CASE WHEN l.v >= q.q1 - 1.5 * (q.q3 - q.q1) THEN l.v END) AS lower_whisker,
+  max(CASE WHEN l.v <= q.q3 + 1.5 * (q.q3 - q.q1) THEN l.v END) AS upper_whisker,
+  CAST(sum(CASE WHEN l.v < q.q1 - 1.5 * (q.q3 - q.q1) OR l.v > q.q3 + 1.5 * (q.q3 - q.q1) THEN 1 ELSE 0 END) AS BIGINT) AS outliers
+FROM q JOIN long l ON l.cluster_id = q.cluster_id AND l.metric = q.metric
+GROUP BY q.cluster_id, q.metric, q.q1, q.median, q.q3
+"""
+
+EXACT_SILHOUETTE_SQL = f"""
+SELECT s.silhouette, s.points, CAST((SELECT count(DISTINCT cluster_id) FROM ({ASSIGNED_POINTS}) a) AS INT) AS clusters
+FROM ({silhouette_of(f"SELECT customer_id, cluster_id, rz, fz, mz FROM ({ASSIGNED_POINTS}) a")}) s
+"""
+
+SAMPLED_SILHOUETTE_SQL = f"""
+WITH sample AS (
+  SELECT customer_id, cluster_id, rz, fz, mz FROM ({ASSIGNED_POINTS}) a
+  ORDER BY md5(CAST(customer_id AS VARCHAR)), customer_id LIMIT 2000
+)
+SELECT s.silhouette, s.points, (SELECT count(*) FROM ({ASSIGNED_POINTS}) a) > 2000 AS sampled
+FROM ({silhouette_of("SELECT * FROM sample")}) s
+"""
+
+NAMED_SEGMENTS_SQL = f"""
+SELECT a.customer_id, a.cluster_id, coalesce(n.cluster_name, 'Cluster ' || CAST(a.cluster_id AS VARCHAR)) AS cluster_name,
+  a.recency, a.frequency, round_even(a.monetary, 2) AS total_amount
+FROM ({ASSIGNED_POINTS}) a LEFT JOIN ({CLUSTER_NAMES_SQL}) n ON a.cluster_id = n.cluster_id
+"""
+
+SEGMENT_SHARES_SQL = f"""
+SELECT cluster_name, CAST(count(*) AS BIGINT) AS customers,
+  round_even(count(*) * 100.0 / sum(count(*)) OVER (), 1) AS pct
+FROM ({NAMED_SEGMENTS_SQL}) s GROUP BY cluster_name
+"""
+
+CLUSTER_SUMMARY_SQL = f"""
+WITH v AS ({VALID_SALES}),
+ref AS (SELECT max(sale_date) + 1 AS d FROM v),
+prof AS (
+  SELECT customer_id, CAST(count(DISTINCT invoice) AS BIGINT) AS total_orders,
+    CAST(datediff('day', min(sale_date), (SELECT d FROM ref)) AS INT) AS tenure_days
+  FROM v GROUP BY customer_id
+),
+seg AS (SELECT s.*, p.total_orders, p.tenure_days FROM ({NAMED_SEGMENTS_SQL}) s JOIN prof p ON s.customer_id = p.customer_id)
+SELECT CAST(cluster_id AS INT) AS cluster_id, any_value(cluster_name) AS cluster_name, CAST(count(*) AS BIGINT) AS customers,
+  round_even(avg(CAST(recency AS DOUBLE)), 2) AS avg_recency, round_even(avg(CAST(frequency AS DOUBLE)), 2) AS avg_frequency,
+  round_even(avg(total_amount), 2) AS avg_amount, round_even(sum(total_amount), 2) AS total_amount,
+  round_even(avg(CAST(total_orders AS DOUBLE)), 2) AS avg_orders, round_even(avg(CAST(tenure_days AS DOUBLE)), 2) AS avg_tenure_days,
+  current_date AS updated_on,
+  round_even(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS customer_pct
+FROM seg GROUP BY cluster_id
+"""

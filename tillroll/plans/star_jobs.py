@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import star
 from tillroll.plans import inputs as I
+from tillroll.plans.sql_fragments import SALES_FACT
 from tillroll.session import new_work_dir
 from tillroll.sources import sinks
 from tillroll.sources.tables import table_path
@@ -154,3 +155,12 @@ def merge_product_dimension(spark: SparkSession, data_dir: str, target: str | No
 
 def raw_table_path(data_dir: str, name: str = I.RAW_LINES) -> str:
     return table_path(data_dir, name)
+
+
+# ---------------------------------------------------------------- SQL statements of the jobs
+
+CALENDAR_DATES_SQL = f"""
+SELECT DISTINCT sale_date, CAST(year(sale_date) AS INT) AS year, CAST(month(sale_date) AS INT) AS month,
+       CAST(day(sale_date) AS INT) AS day
+FROM ({SALES_FACT}) fact
+"""
