@@ -41,6 +41,7 @@ CASES = [
     ("segment_distribution", GJ.segment_distribution, GJ.SEGMENT_SHARES_SQL),
     ("cluster_summary", GJ.cluster_summary, GJ.CLUSTER_SUMMARY_SQL),
     ("cluster_monthly_sales", RUN.cluster_monthly_sales, RUN.CLUSTER_MONTHLY_SALES_SQL),
+    ("customer_forecast_vs_actual", RUN.customer_forecast_vs_actual, RUN.CUSTOMER_FORECAST_ACCURACY_SQL),
 ]
 
 

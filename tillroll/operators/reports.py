@@ -203,3 +203,21 @@ def run_summary(
         "product_forecast_rows bigint, products_forecast bigint, customer_forecast_rows bigint, "
         "customers_forecast bigint, rules bigint, segmented_customers bigint, clusters bigint, horizon int",
     )
+
+
+def customer_forecast_vs_actual(forecasts: DataFrame, fact: DataFrame) -> DataFrame:
+    """Stored spend forecasts against actual spend of their month (all fact
+    lines, returns subtract). Identical forecast rows merge; actuals are
+    aggregated by customer and month before the join."""
+    distinct = forecasts.select("customer_id", "forecast_month", "predicted_amount").distinct()
+    actual = fact.groupBy("customer_id", F.trunc("sale_date", "month").alias("forecast_month")).agg(
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("actual")
+    )
+    joined = distinct.join(actual, ["customer_id", "forecast_month"], "left")
+    act = F.coalesce(F.col("actual"), F.lit(0.0))
+    abs_err = F.abs(F.col("predicted_amount") - act)
+    pct = F.when(act > 0, abs_err / act * 100.0)
+    return joined.select(
+        "customer_id", "forecast_month", "predicted_amount",
+        act.alias("actual_amount"), abs_err.alias("abs_error"), pct.alias("pct_error"),
+    )

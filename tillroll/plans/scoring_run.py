@@ -280,6 +280,11 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.forecast_vs_actual(I.table(spark, data_dir, "prior_product_forecasts"), fact, star.dim_product(lines))
 
 
+def customer_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored customer spend forecasts against actual monthly spend."""
+    return R.customer_forecast_vs_actual(I.table(spark, data_dir, "prior_customer_forecasts"), I.fact(spark, data_dir))
+
+
 def export_segment_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write each customer's RFM and cluster as CSV; return the file read back."""
     from tillroll.plans.segment_jobs import assign_clusters
@@ -300,3 +305,16 @@ SELECT CAST(date_trunc('month', f.sale_date) AS DATE) AS month, CAST(s.cluster_i
 FROM ({SALES_FACT}) f JOIN ({NAMED_SEGMENTS_SQL}) s ON f.customer_id = s.customer_id
 GROUP BY 1, 2
 """
+
+CUSTOMER_FORECAST_ACCURACY_SQL = f"""
+WITH fc AS (SELECT DISTINCT customer_id, forecast_month, predicted_amount FROM prior_customer_forecasts),
+actual AS (
+  SELECT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, sum(quantity * unit_price) AS amount
+  FROM ({SALES_FACT}) f GROUP BY ALL
+)
+SELECT fc.customer_id, fc.forecast_month, fc.predicted_amount,
+  coalesce(a.amount, 0.0) AS actual_amount,
+  abs(fc.predicted_amount - coalesce(a.amount, 0.0)) AS abs_error,
+  CASE WHEN coalesce(a.amount, 0.0) > 0 THEN abs(fc.predicted_amount - a.amount) / a.amount * 100 END AS pct_error
+FROM fc LEFT JOIN actual a ON fc.customer_id = a.customer_id AND fc.forecast_month = a.month
+"""
