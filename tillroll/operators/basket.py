@@ -84,8 +84,12 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, n_baskets:
     # FP-growth keeps itemsets with freq >= ceil(minSupport * N); half a
     # basket below the exact count avoids float rounding either way.
     fp_support = min(1.0, (min_count - 0.5) / n)
-    model = FPGrowth(itemsCol="items", minSupport=fp_support, minConfidence=1.0).fit(
-        baskets.select("items").filter(F.size("items") > 0)
+    # Baskets come out of a shuffle that adaptive execution may coalesce to
+    # a few partitions; FP-growth's conditional trees are spread over the
+    # whole cluster instead.
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    model = FPGrowth(itemsCol="items", minSupport=fp_support, minConfidence=1.0, numPartitions=parts).fit(
+        baskets.select("items").filter(F.size("items") > 0).repartition(parts)
     )
     sets = model.freqItemsets.filter(F.col("freq") >= min_count).select(
         F.array_sort("items").alias("items"),

@@ -264,11 +264,10 @@ def next_month_forecast(
         models.select(F.col("series_key").alias(key), "seasonal_order", "params", "trained_through"),
         key, "left",
     )
+    joined = joined.withColumn("_all", F.col("values")).withColumn("_last", F.col("last_month"))
     hist = truncate_history(joined, F.col("trained_through"))
     # A model trained before the key's first month leaves no history: use all of it.
     hist = hist.withColumn("use_model", F.col("seasonal_order").isNotNull() & (F.col("n") >= 1))
-    full = arrays.select(key, F.col("values").alias("_all"), F.col("last_month").alias("_last"))
-    hist = hist.join(full, key)
     hist = hist.withColumn("values", F.when(F.col("n") >= 1, F.col("values")).otherwise(F.col("_all")))
     hist = hist.withColumn("history_end", F.when(F.col("n") >= 1, F.col("history_end")).otherwise(F.col("_last")))
     hist = hist.withColumn("n", F.size("values"))

@@ -36,44 +36,60 @@ Z_COLUMNS = tuple(f"{f}_z" for f in RFM_FEATURES)
 # ---------------------------------------------------------------- RFM
 
 
+def customer_aggregates(valid: DataFrame) -> DataFrame:
+    """One row per customer with everything RFM and the profile need: one
+    aggregation of the sales, with partial aggregation before the shuffle."""
+    return valid.groupBy("customer_id").agg(
+        F.min("sale_date").alias("first_purchase"),
+        F.max("sale_date").alias("last_purchase"),
+        F.countDistinct("invoice").cast("bigint").alias("total_orders"),
+        F.sum("quantity").cast("bigint").alias("total_units"),
+        F.sum("amount").alias("total_amount"),
+        F.avg("amount").alias("avg_line_amount"),
+        F.stddev_samp("amount").alias("std_line_amount"),
+    )
+
+
+def materialized_aggregates(valid: DataFrame) -> DataFrame:
+    """``customer_aggregates`` checkpointed to the shared folder, so the
+    reference date and the derived tables read it instead of the sales."""
+    from tillroll.session import shared_dir
+
+    shared_dir(valid.sparkSession)
+    return customer_aggregates(valid).checkpoint(eager=True)
+
+
+def reference_date_of(aggregates: DataFrame) -> dt.date | None:
+    """The day after the latest sale, read from the customer aggregates."""
+    last = aggregates.agg(F.max("last_purchase").alias("d")).first()["d"]
+    return None if last is None else last + dt.timedelta(days=1)
+
+
 def reference_date(valid: DataFrame) -> dt.date | None:
     """The day after the latest valid sale (one scalar)."""
     last = valid.agg(F.max("sale_date").alias("d")).first()["d"]
     return None if last is None else last + dt.timedelta(days=1)
 
 
-def rfm(valid: DataFrame, ref_date: dt.date | None = None) -> DataFrame:
-    """Recency (days since last sale, at least 1), frequency (distinct
-    invoices) and monetary (total amount) of every customer."""
-    ref_date = ref_date or reference_date(valid)
-    per_customer = valid.groupBy("customer_id").agg(
-        F.max("sale_date").alias("last_sale"),
-        F.countDistinct("invoice").alias("frequency"),
-        F.sum("amount").alias("monetary"),
-    )
-    recency = F.greatest(F.lit(1), F.datediff(F.lit(ref_date), F.col("last_sale")))
-    return per_customer.select(
+def rfm_of(aggregates: DataFrame, ref_date: dt.date) -> DataFrame:
+    recency = F.greatest(F.lit(1), F.datediff(F.lit(ref_date), F.col("last_purchase")))
+    return aggregates.select(
         "customer_id",
         recency.cast("int").alias("recency"),
-        F.col("frequency").cast("bigint").alias("frequency"),
-        "monetary",
+        F.col("total_orders").alias("frequency"),
+        F.col("total_amount").alias("monetary"),
     )
 
 
-def customer_profile(valid: DataFrame, customers: DataFrame, ref_date: dt.date | None = None) -> DataFrame:
-    """First and last purchase, orders, units, line-amount statistics,
-    tenure (days from first purchase to the reference date) and country."""
-    ref_date = ref_date or reference_date(valid)
-    per_customer = valid.groupBy("customer_id").agg(
-        F.min("sale_date").alias("first_purchase"),
-        F.max("sale_date").alias("last_purchase"),
-        F.countDistinct("invoice").cast("bigint").alias("total_orders"),
-        F.sum("quantity").cast("bigint").alias("total_units"),
-        F.sum("amount").alias("total_amount"),
-        F.avg("amount").alias("avg_line_amount"),
-        F.stddev_samp("amount").alias("std_line_amount"),
-    )
-    out = per_customer.withColumn(
+def rfm(valid: DataFrame, ref_date: dt.date | None = None) -> DataFrame:
+    """Recency (days since last sale, at least 1), frequency (distinct
+    invoices) and monetary (total amount) of every customer."""
+    aggregates = materialized_aggregates(valid)
+    return rfm_of(aggregates, ref_date or reference_date_of(aggregates))
+
+
+def profile_of(aggregates: DataFrame, customers: DataFrame, ref_date: dt.date) -> DataFrame:
+    out = aggregates.withColumn(
         "tenure_days", F.datediff(F.lit(ref_date), F.col("first_purchase")).cast("int")
     )
     out = enrich(out, customers, "customer_id", "country", F.lit("Unknown"))
@@ -83,6 +99,13 @@ def customer_profile(valid: DataFrame, customers: DataFrame, ref_date: dt.date |
     )
 
 
+def customer_profile(valid: DataFrame, customers: DataFrame, ref_date: dt.date | None = None) -> DataFrame:
+    """First and last purchase, orders, units, line-amount statistics,
+    tenure (days from first purchase to the reference date) and country."""
+    aggregates = materialized_aggregates(valid)
+    return profile_of(aggregates, customers, ref_date or reference_date_of(aggregates))
+
+
 def describe_columns(df: DataFrame, cols: tuple[str, ...] | list[str]) -> DataFrame:
     """count, mean, sample deviation, min, exact quartiles and max per column."""
     long = df.select(

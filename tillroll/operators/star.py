@@ -117,6 +117,39 @@ def dim_product(lines: DataFrame) -> DataFrame:
     return _first_in_source_order(lines, "stockcode", "description", "stock_code", "description")
 
 
+def dimensions(lines: DataFrame) -> DataFrame:
+    """The three dimensions from one pass over the lines.
+
+    One aggregation with grouping sets (customer, product, date) replaces
+    three scans of the lines; its result is dimension-sized. Split it with
+    ``split_dimensions``.
+    """
+    order = F.struct(F.col(SOURCE_FILE), F.col(SOURCE_ROW))
+    keyed = lines.select(
+        "customer_id", F.col("stockcode").alias("stock_code"),
+        F.to_date("invoicedate").alias("sale_date"), "country", "description", SOURCE_FILE, SOURCE_ROW,
+    )
+    agg = keyed.groupingSets(
+        [["customer_id"], ["stock_code"], ["sale_date"]], "customer_id", "stock_code", "sale_date"
+    ).agg(
+        F.min_by("country", order).alias("country"),
+        F.min_by("description", order).alias("description"),
+        F.grouping_id().alias("gid"),
+    )
+    return agg
+
+
+def split_dimensions(agg: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Dates, customers and products from the grouping-sets aggregate."""
+    customers = agg.filter(F.col("gid") == 3).select("customer_id", "country")
+    products = agg.filter(F.col("gid") == 5).select("stock_code", "description")
+    dates = agg.filter(F.col("gid") == 6).select(
+        "sale_date", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
+        F.dayofmonth("sale_date").alias("day"),
+    )
+    return dates, customers, products
+
+
 def check_star_keys(
     dates: DataFrame, customers: DataFrame, products: DataFrame, fact: DataFrame
 ) -> DataFrame:

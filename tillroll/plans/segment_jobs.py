@@ -73,9 +73,9 @@ def train_segment_model(
     rows in the same layout as ``latest_segment_model``."""
     from tillroll.session import new_work_dir
 
-    valid = I.valid(spark, data_dir)
-    ref = G.reference_date(valid)
-    r = G.rfm(valid, ref)
+    aggregates = G.materialized_aggregates(I.valid(spark, data_dir))
+    ref = G.reference_date_of(aggregates)
+    r = G.rfm_of(aggregates, ref)
     scaler = G.fit_scaler(r)
     z = G.standardize(r, scaler)
     _, scores = G.select_k(z, range(2, 10), seed)
@@ -140,13 +140,12 @@ def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segments_of(valid: DataFrame, customers: DataFrame, model: G.SegmentModel, as_of) -> DataFrame:
     """The 15-column segment table from valid sales and a stored model."""
-    from tillroll.session import shared_dir
-
-    ref = G.reference_date(valid)
-    shared_dir(valid.sparkSession)
-    # Used three times (profile, labels, table): computed once.
-    assigned = G.assign_clusters(G.rfm(valid, ref), model).checkpoint(eager=True)
-    profile = G.customer_profile(valid, customers, ref)
+    # One customer-grain aggregation feeds RFM, the profile and the
+    # reference date; the assignment is used three times, so it is kept.
+    aggregates = G.materialized_aggregates(valid)
+    ref = G.reference_date_of(aggregates)
+    assigned = G.assign_clusters(G.rfm_of(aggregates, ref), model).checkpoint(eager=True)
+    profile = G.profile_of(aggregates, customers, ref)
     labels = G.label_clusters(G.cluster_profile(assigned), assigned)
     return G.customer_segments(assigned, profile, labels, as_of)
 

@@ -1,7 +1,9 @@
 """Loading the star schema: full refresh, incremental batches and checks.
 
 Layout of a star folder: ``dim_date``, ``dim_customer``, ``dim_product`` and
-``fact_sales``, each a Parquet table partitioned by ``load_batch``. A full
+``fact_sales``, each a Parquet table partitioned by ``load_batch``, plus
+``load_log`` (one row per batch: the line-id range it used, so the next
+batch starts above it without scanning the fact). A full
 load replaces all four tables; an incremental load adds one batch partition
 to each. The fact partition of a batch is written last, so its presence
 means the batch is complete: a repeated run is a no-op and a resumed run
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import star
 from tillroll.plans import inputs as I
 from tillroll.plans.sql_fragments import SALES_FACT
-from tillroll.session import new_work_dir
+from tillroll.session import new_work_dir, shared_dir
 from tillroll.sources import sinks
 from tillroll.sources.tables import table_path
 
@@ -26,7 +28,10 @@ DIM_DATE = "dim_date"
 DIM_CUSTOMER = "dim_customer"
 DIM_PRODUCT = "dim_product"
 FACT = "fact_sales"
+LOAD_LOG = "load_log"
 FULL_BATCH = "full"
+# monotonically_increasing_id puts the partition index above bit 33.
+ID_SLOT = 1 << 33
 
 
 def star_path(target: str, name: str) -> str:
@@ -56,8 +61,14 @@ def load_star(lines: DataFrame, target: str) -> I.Star:
     """Full refresh: replace all four star tables from clean lines, then
     check the keys of what was written."""
     spark = lines.sparkSession
-    built = I.star_from_lines(lines)
-    for name, df in ((DIM_DATE, built.dates), (DIM_CUSTOMER, built.customers), (DIM_PRODUCT, built.products), (FACT, built.fact)):
+    shared_dir(spark)
+    # The dimensions come from one grouping-sets pass, checkpointed (it is
+    # dimension-sized); the fact is a second, narrow pass.
+    agg = star.dimensions(lines)
+    dates, customers, products = star.split_dimensions(agg.checkpoint(eager=True))
+    fact = star.fact_sales(lines)
+    log = _log_row(spark, 0, lines)
+    for name, df in ((DIM_DATE, dates), (DIM_CUSTOMER, customers), (DIM_PRODUCT, products), (FACT, fact), (LOAD_LOG, log)):
         sinks.replace_table(
             df.withColumn(sinks.BATCH_COLUMN, F.lit(FULL_BATCH)), star_path(target, name),
             partition_by=[sinks.BATCH_COLUMN],
@@ -67,6 +78,26 @@ def load_star(lines: DataFrame, target: str) -> I.Star:
     return written
 
 
+def _log_row(spark: SparkSession, first_id: int, lines: DataFrame) -> DataFrame:
+    """The id range a batch uses: ids are below first_id + partitions * 2^33."""
+    partitions = max(1, lines.rdd.getNumPartitions())
+    return spark.createDataFrame([(first_id, first_id + partitions * ID_SLOT)], "first_id bigint, next_id bigint")
+
+
+def next_line_id(spark: SparkSession, target: str, exclude_batch: str | None = None) -> int:
+    """The first id a new batch may use: above every stored batch's range
+    (from the load log; a star without one is scanned once)."""
+    log = sinks.read_batches(spark, star_path(target, LOAD_LOG), exclude_batch=exclude_batch)
+    if log is not None:
+        top = log.agg(F.max("next_id").alias("m")).first()["m"]
+        return 0 if top is None else int(top)
+    stored = sinks.read_batches(spark, star_path(target, FACT), exclude_batch=exclude_batch)
+    if stored is None:
+        return 0
+    top = stored.agg(F.max("line_id").alias("m")).first()["m"]
+    return 0 if top is None else int(top) + 1
+
+
 def batch_id_of(lines: DataFrame) -> str:
     """A name for a batch: a digest of the files it reads."""
     files = sorted(lines.inputFiles())
@@ -88,11 +119,8 @@ def load_batch(lines: DataFrame, target: str, batch_id: str | None = None) -> I.
     sinks.insert_if_absent(star.dim_date(lines), star_path(target, DIM_DATE), ["sale_date"], batch_id)
     sinks.insert_if_absent(star.dim_customer(lines), star_path(target, DIM_CUSTOMER), ["customer_id"], batch_id)
     sinks.insert_if_absent(star.dim_product(lines), star_path(target, DIM_PRODUCT), ["stock_code"], batch_id)
-    stored = sinks.read_batches(spark, fact_path, exclude_batch=batch_id)
-    first_id = 0
-    if stored is not None:
-        top = stored.agg(F.max("line_id").alias("m")).first()["m"]
-        first_id = 0 if top is None else top + 1
+    first_id = next_line_id(spark, target, exclude_batch=batch_id)
+    sinks.write_batch(_log_row(spark, first_id, lines), star_path(target, LOAD_LOG), batch_id)
     sinks.write_batch(star.fact_sales(lines, first_id=first_id), fact_path, batch_id)
     return read_star(spark, target)
 
