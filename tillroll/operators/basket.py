@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import round_half_even
 from tillroll.operators.sales import keep_keys
+from tillroll.sources.stage import materialize
 
 RULE_ORDER = ("lift", "confidence", "antecedents", "consequents")
 MAX_ITEMSET_SIZE = 62
@@ -68,14 +69,15 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, n_baskets:
     """All itemsets contained in at least ``min_support`` of the baskets.
 
     Returns (itemsets, N) with itemsets ``items`` (sorted), ``size``,
-    ``count``, ``support``. The result is checkpointed to the shared folder:
+    ``count``, ``support``. The result is written to the shared folder:
     rules, reports and counts read it without mining again.
     """
     from pyspark.ml.fpm import FPGrowth
 
-    from tillroll.session import shared_dir
-
     spark = baskets.sparkSession
+    # FP-growth reads its input twice (item counts, then conditional
+    # baskets); the baskets are computed once.
+    baskets = materialize(baskets.select("items"), "baskets")
     n = baskets.count() if n_baskets is None else n_baskets
     schema = "items array<string>, size int, count bigint, support double"
     if n == 0:
@@ -84,12 +86,11 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, n_baskets:
     # FP-growth keeps itemsets with freq >= ceil(minSupport * N); half a
     # basket below the exact count avoids float rounding either way.
     fp_support = min(1.0, (min_count - 0.5) / n)
-    # Baskets come out of a shuffle that adaptive execution may coalesce to
-    # a few partitions; FP-growth's conditional trees are spread over the
-    # whole cluster instead.
+    # Conditional trees are spread over the cluster's parallelism, not over
+    # the (possibly coalesced) partitions of the basket shuffle.
     parts = max(spark.sparkContext.defaultParallelism, 1)
     model = FPGrowth(itemsCol="items", minSupport=fp_support, minConfidence=1.0, numPartitions=parts).fit(
-        baskets.select("items").filter(F.size("items") > 0).repartition(parts)
+        baskets.filter(F.size("items") > 0)
     )
     sets = model.freqItemsets.filter(F.col("freq") >= min_count).select(
         F.array_sort("items").alias("items"),
@@ -97,8 +98,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, n_baskets:
         F.col("freq").cast("bigint").alias("count"),
         (F.col("freq") / F.lit(float(n))).alias("support"),
     )
-    shared_dir(spark)
-    return sets.checkpoint(eager=True), n
+    return materialize(sets, "itemsets"), n
 
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0) -> DataFrame:
@@ -239,7 +239,7 @@ def mine_rules(
         rules = rules.limit(0)
         n_rules = 0
     else:
-        rules = rules.checkpoint(eager=True)
+        rules = materialize(rules)
         n_rules = rules.count()
     summary = spark.createDataFrame(
         [(float(min_support), float(min_lift), int(n), int(n_sets), int(n_rules))],

@@ -367,6 +367,21 @@ def customer_fallback_forecast(monthly: DataFrame, horizon: int = 12, jitter: fl
     return f.select("customer_id", "forecast_month", round_half_even(F.col("raw"), 2).alias("predicted_amount"))
 
 
+def log_series(series: DataFrame, value: str, out: str = "y") -> DataFrame:
+    """Add ``log1p(value)``, the scale the models are fitted and scored on."""
+    return series.withColumn(out, F.log1p(F.col(value).cast("double")))
+
+
+def unlog(c: Column | str) -> Column:
+    """Back from the model scale: ``expm1``."""
+    return F.expm1(c)
+
+
+def keys_without_model(ranked: DataFrame, modelled: DataFrame, key: str) -> DataFrame:
+    """Ranked keys that have no model forecast, in rank order."""
+    return ranked.join(modelled.select(key).distinct(), key, "left_anti").orderBy("rank")
+
+
 def top_up_forecasts(
     modelled: DataFrame, fallback: DataFrame, ranked: DataFrame, key: str, min_keys: int = 5
 ) -> DataFrame:
@@ -377,10 +392,7 @@ def top_up_forecasts(
     missing = min_keys - covered
     result = modelled
     if missing > 0:
-        extra = (
-            ranked.join(modelled.select(key).distinct(), key, "left_anti")
-            .orderBy("rank").limit(missing).select(key)
-        )
+        extra = keys_without_model(ranked, modelled, key).limit(missing).select(key)
         # At most ``min_keys`` keys: a bounded broadcast.
         rows = fallback.join(F.broadcast(extra), key, "left_semi").withColumn("source", F.lit(SOURCE_FALLBACK))
         result = modelled.unionByName(rows.select(*modelled.columns))

@@ -29,6 +29,7 @@ from tillroll.functions.constants import (
 )
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.sales import enrich
+from tillroll.sources.stage import materialize
 
 Z_COLUMNS = tuple(f"{f}_z" for f in RFM_FEATURES)
 
@@ -51,12 +52,12 @@ def customer_aggregates(valid: DataFrame) -> DataFrame:
 
 
 def materialized_aggregates(valid: DataFrame) -> DataFrame:
-    """``customer_aggregates`` checkpointed to the shared folder, so the
+    """``customer_aggregates`` written to the shared folder, so the
     reference date and the derived tables read it instead of the sales."""
     from tillroll.session import shared_dir
 
     shared_dir(valid.sparkSession)
-    return customer_aggregates(valid).checkpoint(eager=True)
+    return materialize(customer_aggregates(valid))
 
 
 def reference_date_of(aggregates: DataFrame) -> dt.date | None:
@@ -592,14 +593,14 @@ def select_k(
 
     spark = features.sparkSession
     shared_dir(spark)
-    features = features.checkpoint(eager=True)
+    features = materialize(features)
     distinct_points = features.select(*Z_COLUMNS).distinct().count()
     scores = []
     for k in ks:
         if k >= distinct_points:
             continue
         assigned, cents = fit_kmeans(features, k, seed)
-        assigned = assigned.checkpoint(eager=True)
+        assigned = materialize(assigned)
         sil = sampled_silhouette(assigned.select("customer_id", "cluster_id", *Z_COLUMNS), max_points).first()
         sizes = {r["cluster_id"]: r["n"] for r in assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")).collect()}
         scores.append({

@@ -13,6 +13,7 @@ from tillroll.operators import star
 from tillroll.plans import inputs as I
 from tillroll.plans.sql_fragments import MONTHLY_SPEND, MONTHLY_UNITS, SALES_FACT, VALID_SALES
 from tillroll.session import shared_dir
+from tillroll.sources.stage import materialize
 
 HORIZON = 12
 MIN_KEYS = 5
@@ -47,7 +48,7 @@ def product_forecasts(valid: DataFrame, models: DataFrame, horizon: int = HORIZO
     monthly = monthly_units(valid)
     arrays = T.series_arrays(monthly, "stock_code", "units")
     shared_dir(valid.sparkSession)
-    modelled = T.product_model_forecast(arrays, product_models(models), horizon).checkpoint(eager=True)
+    modelled = materialize(T.product_model_forecast(arrays, product_models(models), horizon))
     fallback = T.product_fallback_forecast(monthly, horizon).withColumn("source", F.lit("fallback"))
     ranked = S.top_products(valid, PRODUCT_POOL)
     return T.top_up_forecasts(modelled, fallback, ranked, "stock_code", min_keys)
@@ -58,7 +59,7 @@ def customer_forecasts(valid: DataFrame, models: DataFrame, horizon: int = HORIZ
     monthly = monthly_spend(valid)
     arrays = T.series_arrays(monthly, "customer_id", "amount")
     shared_dir(valid.sparkSession)
-    modelled = T.customer_model_forecast(arrays, customer_models(models), horizon).checkpoint(eager=True)
+    modelled = materialize(T.customer_model_forecast(arrays, customer_models(models), horizon))
     fallback = T.customer_fallback_forecast(monthly, horizon).withColumn("source", F.lit("fallback"))
     ranked = S.top_customers(valid, CUSTOMER_POOL)
     return T.top_up_forecasts(modelled, fallback, ranked, "customer_id", min_keys)

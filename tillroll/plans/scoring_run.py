@@ -1,6 +1,6 @@
 """The nightly scoring run and the jobs that publish its results.
 
-Every chosen analysis is computed in full (and checkpointed to the shared
+Every chosen analysis is computed in full (and written to the shared
 folder) before any stored table is touched, so a failing analysis fails the
 run and leaves the stored tables as they were. Each result table is then
 swapped in whole (rows dated from the cutoff on replaced), the dashboard
@@ -21,11 +21,12 @@ from tillroll.operators import segments as G
 from tillroll.operators import star
 from tillroll.operators.sales import valid_sales
 from tillroll.plans import forecast_jobs, inputs as I
-from tillroll.plans.basket_jobs import published_rules
+from tillroll.plans.basket_jobs import load_or_mine_rules, published_rules
 from tillroll.plans.segment_jobs import NAMED_SEGMENTS_SQL, segments_of
 from tillroll.plans.sql_fragments import SALES_FACT
 from tillroll.session import new_work_dir, shared_dir
 from tillroll.sources import sinks
+from tillroll.sources.stage import materialize
 
 PRODUCT_FORECASTS = "product_forecasts"
 CUSTOMER_FORECASTS = "customer_forecasts"
@@ -100,8 +101,12 @@ def run_scoring(
     analyses: tuple[str, ...] = ALL_ANALYSES,
     as_of: dt.date | None = None,
     cutoff: dt.date = CUTOFF,
+    stored_rules: str | None = None,
 ) -> RunResult:
-    """Run the chosen analyses over a star and publish their results."""
+    """Run the chosen analyses over a star and publish their results.
+
+    ``stored_rules`` names a rule table to reuse instead of mining, when it
+    exists."""
     unknown = set(analyses) - set(ALL_ANALYSES)
     if unknown:
         raise ValueError(f"unknown analyses: {sorted(unknown)}")
@@ -111,14 +116,14 @@ def run_scoring(
     out = RunResult()
     # 1. Compute everything; nothing stored changes yet.
     if "product_forecasts" in analyses:
-        out.product_forecasts = forecast_jobs.product_forecasts(valid, forecast_models).checkpoint(eager=True)
+        out.product_forecasts = materialize(forecast_jobs.product_forecasts(valid, forecast_models))
     if "customer_forecasts" in analyses:
-        out.customer_forecasts = forecast_jobs.customer_forecasts(valid, forecast_models).checkpoint(eager=True)
+        out.customer_forecasts = materialize(forecast_jobs.customer_forecasts(valid, forecast_models))
     if "association_rules" in analyses:
-        out.rules = published_rules(valid, as_of).checkpoint(eager=True)
+        out.rules = materialize(load_or_mine_rules(valid, stored_rules, as_of))
     if "segmentation" in analyses and segment_model is not None:
-        out.segments = segments_of(valid, s.customers, segment_model, as_of).checkpoint(eager=True)
-        out.cluster_summary = G.cluster_summary(out.segments, as_of).checkpoint(eager=True)
+        out.segments = materialize(segments_of(valid, s.customers, segment_model, as_of))
+        out.cluster_summary = materialize(G.cluster_summary(out.segments, as_of))
     kpis = R.dashboard_kpis(valid, out.product_forecasts, out.customer_forecasts, out.segments, out.rules, as_of)
     # 2. Swap in the result tables.
     if out.product_forecasts is not None:
@@ -201,10 +206,10 @@ def _all_results(spark: SparkSession, data_dir: str, as_of: dt.date):
     s, models, seg = _star_and_models(spark, data_dir)
     valid = valid_sales(s.fact)
     shared_dir(spark)
-    pf = forecast_jobs.product_forecasts(valid, models).checkpoint(eager=True)
-    cf = forecast_jobs.customer_forecasts(valid, models).checkpoint(eager=True)
-    rules = published_rules(valid, as_of).checkpoint(eager=True)
-    segs = segments_of(valid, s.customers, seg, as_of).checkpoint(eager=True) if seg is not None else None
+    pf = materialize(forecast_jobs.product_forecasts(valid, models))
+    cf = materialize(forecast_jobs.customer_forecasts(valid, models))
+    rules = materialize(published_rules(valid, as_of))
+    segs = materialize(segments_of(valid, s.customers, seg, as_of)) if seg is not None else None
     return valid, pf, cf, rules, segs
 
 
@@ -239,7 +244,7 @@ def _segments(spark: SparkSession, data_dir: str) -> tuple[I.Star, DataFrame]:
     if seg is None:
         raise LookupError("no segmentation model is stored")
     shared_dir(spark)
-    segs = segments_of(valid_sales(s.fact), s.customers, seg, dt.date.today()).checkpoint(eager=True)
+    segs = materialize(segments_of(valid_sales(s.fact), s.customers, seg, dt.date.today()))
     return s, segs
 
 

@@ -21,6 +21,7 @@ from tillroll.plans.sql_fragments import (
     silhouette_of,
 )
 from tillroll.sources import model_store
+from tillroll.sources.stage import materialize
 
 
 def _valid_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -144,7 +145,7 @@ def segments_of(valid: DataFrame, customers: DataFrame, model: G.SegmentModel, a
     # reference date; the assignment is used three times, so it is kept.
     aggregates = G.materialized_aggregates(valid)
     ref = G.reference_date_of(aggregates)
-    assigned = G.assign_clusters(G.rfm_of(aggregates, ref), model).checkpoint(eager=True)
+    assigned = materialize(G.assign_clusters(G.rfm_of(aggregates, ref), model))
     profile = G.profile_of(aggregates, customers, ref)
     labels = G.label_clusters(G.cluster_profile(assigned), assigned)
     return G.customer_segments(assigned, profile, labels, as_of)

@@ -23,6 +23,7 @@ from tillroll.plans.sql_fragments import SALES_FACT
 from tillroll.session import new_work_dir, shared_dir
 from tillroll.sources import sinks
 from tillroll.sources.tables import table_path
+from tillroll.sources.stage import materialize
 
 DIM_DATE = "dim_date"
 DIM_CUSTOMER = "dim_customer"
@@ -62,10 +63,10 @@ def load_star(lines: DataFrame, target: str) -> I.Star:
     check the keys of what was written."""
     spark = lines.sparkSession
     shared_dir(spark)
-    # The dimensions come from one grouping-sets pass, checkpointed (it is
+    # The dimensions come from one grouping-sets pass, staged (it is
     # dimension-sized); the fact is a second, narrow pass.
     agg = star.dimensions(lines)
-    dates, customers, products = star.split_dimensions(agg.checkpoint(eager=True))
+    dates, customers, products = star.split_dimensions(materialize(agg))
     fact = star.fact_sales(lines)
     log = _log_row(spark, 0, lines)
     for name, df in ((DIM_DATE, dates), (DIM_CUSTOMER, customers), (DIM_PRODUCT, products), (FACT, fact), (LOAD_LOG, log)):
