@@ -120,30 +120,33 @@ def dim_product(lines: DataFrame) -> DataFrame:
 def dimensions(lines: DataFrame) -> DataFrame:
     """The three dimensions from one pass over the lines.
 
-    One aggregation with grouping sets (customer, product, date) replaces
-    three scans of the lines; its result is dimension-sized. Split it with
-    ``split_dimensions``.
+    Each line is expanded into three narrow rows (kind, key, value): the
+    customer with its country, the product with its description, the date.
+    One aggregation of those rows replaces three scans of the lines, and
+    each row carries only the value its dimension needs. The result is
+    dimension-sized; split it with ``split_dimensions``.
     """
     order = F.struct(F.col(SOURCE_FILE), F.col(SOURCE_ROW))
-    keyed = lines.select(
-        "customer_id", F.col("stockcode").alias("stock_code"),
-        F.to_date("invoicedate").alias("sale_date"), "country", "description", SOURCE_FILE, SOURCE_ROW,
+    parts = F.array(
+        F.struct(F.lit(0).alias("kind"), F.col("customer_id").cast("string").alias("key"), F.col("country").alias("value")),
+        F.struct(F.lit(1).alias("kind"), F.col("stockcode").alias("key"), F.col("description").alias("value")),
+        F.struct(F.lit(2).alias("kind"), F.to_date("invoicedate").cast("string").alias("key"), F.lit(None).cast("string").alias("value")),
     )
-    agg = keyed.groupingSets(
-        [["customer_id"], ["stock_code"], ["sale_date"]], "customer_id", "stock_code", "sale_date"
-    ).agg(
-        F.min_by("country", order).alias("country"),
-        F.min_by("description", order).alias("description"),
-        F.grouping_id().alias("gid"),
+    rows = lines.select(SOURCE_FILE, SOURCE_ROW, F.explode(parts).alias("e")).select(
+        "e.kind", "e.key", "e.value", SOURCE_FILE, SOURCE_ROW
     )
-    return agg
+    return rows.groupBy("kind", "key").agg(F.min_by("value", order).alias("value"))
 
 
 def split_dimensions(agg: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Dates, customers and products from the grouping-sets aggregate."""
-    customers = agg.filter(F.col("gid") == 3).select("customer_id", "country")
-    products = agg.filter(F.col("gid") == 5).select("stock_code", "description")
-    dates = agg.filter(F.col("gid") == 6).select(
+    """Dates, customers and products from the expanded aggregate."""
+    customers = agg.filter(F.col("kind") == 0).select(
+        F.col("key").cast("bigint").alias("customer_id"), F.col("value").alias("country")
+    )
+    products = agg.filter(F.col("kind") == 1).select(
+        F.col("key").alias("stock_code"), F.col("value").alias("description")
+    )
+    dates = agg.filter(F.col("kind") == 2).select(F.col("key").cast("date").alias("sale_date")).select(
         "sale_date", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
         F.dayofmonth("sale_date").alias("day"),
     )

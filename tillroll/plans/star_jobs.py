@@ -63,7 +63,7 @@ def load_star(lines: DataFrame, target: str) -> I.Star:
     check the keys of what was written."""
     spark = lines.sparkSession
     shared_dir(spark)
-    # The dimensions come from one grouping-sets pass, staged (it is
+    # The dimensions come from one expanded pass, staged (it is
     # dimension-sized); the fact is a second, narrow pass.
     agg = star.dimensions(lines)
     dates, customers, products = star.split_dimensions(materialize(agg))
