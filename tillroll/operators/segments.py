@@ -9,11 +9,13 @@ a projection, with no join and no shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import math
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,10 @@ from tillroll.sources.stage import materialize
 
 Z_COLUMNS = tuple(f"{f}_z" for f in RFM_FEATURES)
 
+# Python tasks receive this module's functions by value, so executors need
+# NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 # ---------------------------------------------------------------- RFM
 
