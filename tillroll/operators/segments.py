@@ -248,16 +248,29 @@ def _rfm_long(assigned: DataFrame) -> DataFrame:
     ).select("customer_id", "cluster_id", "kv.metric", "kv.value")
 
 
-def cluster_profile(assigned: DataFrame) -> DataFrame:
+ALL_CUSTOMERS = -1
+
+
+def rfm_quantiles(assigned: DataFrame) -> DataFrame:
+    """Exact 30th, 50th and 80th percentiles of R, F and M, per cluster and
+    over all customers (cluster_id = -1), in one pass. Small: a row per
+    cluster (and the whole) and metric."""
+    long = _rfm_long(assigned)
+    both = long.unionByName(long.withColumn("cluster_id", F.lit(ALL_CUSTOMERS)))
+    return exact_quantiles(both, "value", {"q30": 0.3, "q50": 0.5, "q80": 0.8}, ["cluster_id", "metric"])
+
+
+def cluster_profile(assigned: DataFrame, quantiles: DataFrame | None = None) -> DataFrame:
     """Per cluster: members, mean and exact median of R, F and M (2 places)."""
     means = assigned.groupBy("cluster_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         *[round_half_even(F.avg(m), 2).alias(f"mean_{m}") for m in RFM_FEATURES],
     )
-    medians = exact_quantiles(_rfm_long(assigned), "value", {"median": 0.5}, ["cluster_id", "metric"])
-    wide = medians.groupBy("cluster_id").pivot("metric", list(RFM_FEATURES)).agg(
-        F.first("median")
-    )
+    if quantiles is None:
+        medians = exact_quantiles(_rfm_long(assigned), "value", {"q50": 0.5}, ["cluster_id", "metric"])
+    else:
+        medians = quantiles.filter(F.col("cluster_id") != ALL_CUSTOMERS)
+    wide = medians.groupBy("cluster_id").pivot("metric", list(RFM_FEATURES)).agg(F.first("q50"))
     wide = wide.select(
         "cluster_id", *[round_half_even(F.col(m), 2).alias(f"median_{m}") for m in RFM_FEATURES]
     )
@@ -269,10 +282,12 @@ def cluster_profile(assigned: DataFrame) -> DataFrame:
     )
 
 
-def label_thresholds(assigned: DataFrame) -> dict[str, float]:
-    """Quantiles over all customers used to name clusters (one pass for
-    the three metrics)."""
-    rows = exact_quantiles(_rfm_long(assigned), "value", {"q30": 0.3, "q50": 0.5, "q80": 0.8}, ["metric"]).collect()
+def label_thresholds(assigned: DataFrame, quantiles: DataFrame | None = None) -> dict[str, float]:
+    """Quantiles over all customers used to name clusters."""
+    if quantiles is None:
+        rows = exact_quantiles(_rfm_long(assigned), "value", {"q30": 0.3, "q50": 0.5, "q80": 0.8}, ["metric"]).collect()
+    else:
+        rows = quantiles.filter(F.col("cluster_id") == ALL_CUSTOMERS).collect()
     q = {f"{m}_{name}": None for m in RFM_FEATURES for name in ("q30", "q50", "q80")}
     for r in rows:
         for name in ("q30", "q50", "q80"):
@@ -280,10 +295,10 @@ def label_thresholds(assigned: DataFrame) -> dict[str, float]:
     return q
 
 
-def label_clusters(profile: DataFrame, assigned: DataFrame) -> DataFrame:
+def label_clusters(profile: DataFrame, assigned: DataFrame, quantiles: DataFrame | None = None) -> DataFrame:
     """Name each cluster by comparing its rounded means with quantiles over
     all customers; the first matching rule wins, comparisons are strict."""
-    q = label_thresholds(assigned)
+    q = label_thresholds(assigned, quantiles)
 
     def lit(name: str) -> Column:
         return F.lit(q[name]).cast("double")

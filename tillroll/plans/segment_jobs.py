@@ -135,8 +135,9 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster names from means against quantiles over all customers."""
-    assigned = assign_clusters(spark, data_dir)
-    return G.label_clusters(G.cluster_profile(assigned), assigned)
+    assigned = materialize(assign_clusters(spark, data_dir), "assigned")
+    quantiles = G.rfm_quantiles(assigned)
+    return G.label_clusters(G.cluster_profile(assigned, quantiles), assigned, quantiles)
 
 
 def segments_of(valid: DataFrame, customers: DataFrame, model: G.SegmentModel, as_of) -> DataFrame:
@@ -147,7 +148,8 @@ def segments_of(valid: DataFrame, customers: DataFrame, model: G.SegmentModel, a
     ref = G.reference_date_of(aggregates)
     assigned = materialize(G.assign_clusters(G.rfm_of(aggregates, ref), model))
     profile = G.profile_of(aggregates, customers, ref)
-    labels = G.label_clusters(G.cluster_profile(assigned), assigned)
+    quantiles = G.rfm_quantiles(assigned)
+    labels = G.label_clusters(G.cluster_profile(assigned, quantiles), assigned, quantiles)
     return G.customer_segments(assigned, profile, labels, as_of)
 
 

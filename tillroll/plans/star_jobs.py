@@ -117,9 +117,10 @@ def load_batch(lines: DataFrame, target: str, batch_id: str | None = None) -> I.
     fact_path = star_path(target, FACT)
     if sinks.path_exists(spark, f"{fact_path}/{sinks.BATCH_COLUMN}={batch_id}"):
         return read_star(spark, target)
-    sinks.insert_if_absent(star.dim_date(lines), star_path(target, DIM_DATE), ["sale_date"], batch_id)
-    sinks.insert_if_absent(star.dim_customer(lines), star_path(target, DIM_CUSTOMER), ["customer_id"], batch_id)
-    sinks.insert_if_absent(star.dim_product(lines), star_path(target, DIM_PRODUCT), ["stock_code"], batch_id)
+    dates, customers, products = star.split_dimensions(materialize(star.dimensions(lines), "batch-dims"))
+    sinks.insert_if_absent(dates, star_path(target, DIM_DATE), ["sale_date"], batch_id)
+    sinks.insert_if_absent(customers, star_path(target, DIM_CUSTOMER), ["customer_id"], batch_id)
+    sinks.insert_if_absent(products, star_path(target, DIM_PRODUCT), ["stock_code"], batch_id)
     first_id = next_line_id(spark, target, exclude_batch=batch_id)
     sinks.write_batch(_log_row(spark, first_id, lines), star_path(target, LOAD_LOG), batch_id)
     sinks.write_batch(star.fact_sales(lines, first_id=first_id), fact_path, batch_id)
