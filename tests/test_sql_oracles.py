@@ -27,6 +27,7 @@ CASES = [
     ("select_models", FJ.select_models, FJ.LATEST_RUN_BEST_MODEL_SQL),
     ("fallback_backtest", FJ.fallback_backtest, FJ.FALLBACK_BACKTEST_SQL),
     ("multi_line_baskets", BJ.multi_line_baskets, BJ.MULTI_LINE_BASKETS_SQL),
+    ("top_item_baskets", BJ.top_item_baskets, BJ.TOP_ITEM_BASKETS_SQL),
     ("basket_stats", BJ.basket_stats, BJ.BASKET_SIZES_SQL),
     ("rfm", GJ.rfm, GJ.CUSTOMER_RFM_SQL),
     ("describe_rfm", GJ.describe_rfm, GJ.RFM_SUMMARY_SQL),
@@ -57,7 +58,7 @@ def test_job_matches_sql(spark, sf01, con, name, job, sql):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ("rfm", "assign_clusters", "multi_line_baskets", "fill_months")], ids=lambda c: c if isinstance(c, str) else "")
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ("rfm", "assign_clusters", "multi_line_baskets", "top_item_baskets", "fill_months")], ids=lambda c: c if isinstance(c, str) else "")
 def test_job_matches_sql_on_odd_rows(spark, data_root, name, job, sql):
     """The copy with nulls, repeated rows and repeated keys."""
     import os

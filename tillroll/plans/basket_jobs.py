@@ -10,6 +10,7 @@ from tillroll.operators import basket as B
 from tillroll.operators import sales as S
 from tillroll.operators import star
 from tillroll.plans import inputs as I
+from tillroll.plans.sales_jobs import PRODUCT_LINES_SQL, TOP_ITEMS_BY_LINES_SQL
 from tillroll.plans.sql_fragments import VALID_SALES
 from tillroll.sources import sinks
 
@@ -110,6 +111,14 @@ SELECT invoice, list_sort(list_distinct(list(stock_code))) AS items
 FROM ({VALID_SALES}) v GROUP BY invoice HAVING count(*) >= 2
 """
 
+TOP_ITEM_BASKETS_SQL = f"""
+SELECT invoice, list_sort(list(stock_code)) AS items FROM (
+  SELECT p.invoice, p.stock_code
+  FROM ({PRODUCT_LINES_SQL}) p JOIN ({TOP_ITEMS_BY_LINES_SQL}) t ON p.stock_code = t.stock_code
+  GROUP BY p.invoice, p.stock_code HAVING sum(p.quantity) >= 1
+) GROUP BY invoice
+"""
+
 BASKET_SIZES_SQL = f"""
 WITH b AS ({MULTI_LINE_BASKETS_SQL})
 SELECT CAST(count(*) AS BIGINT) AS baskets,
