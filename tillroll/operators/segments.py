@@ -157,13 +157,17 @@ def fit_scaler(df: DataFrame, cols: tuple[str, ...] = RFM_FEATURES) -> Scaler:
     return Scaler(tuple(cols), [row[f"m_{c}"] for c in cols], [row[f"s_{c}"] for c in cols])
 
 
-def z_columns(scaler: Scaler) -> list[Column]:
+def z_values(scaler: Scaler) -> list[Column]:
     return [
-        ((F.col(c).cast("double") - F.lit(scaler.means[i])) / F.lit(scaler.scale(i))).alias(f"{c}_z")
+        (F.col(c).cast("double") - F.lit(scaler.means[i])) / F.lit(scaler.scale(i))
         for i, c in enumerate(scaler.features)
     ]
 
 
+def z_columns(scaler: Scaler) -> list[Column]:
+    return [z.alias(f"{c}_z") for z, c in zip(z_values(scaler), scaler.features)]
+
+
 def standardize(df: DataFrame, scaler: Scaler, key: str = "customer_id") -> DataFrame:
     """Z-scores with the given moments."""
     return df.select(key, *z_columns(scaler))
@@ -182,12 +186,26 @@ class SegmentModel:
     metadata: dict = field(default_factory=dict)
 
 
-def latest_model_rows(models: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Centroid rows of the latest version (greatest trained_at, then version)."""
-    latest = models.orderBy(F.col("trained_at").desc(), F.col("version").desc()).limit(1)
+def _version_rows(models: DataFrame, version: str | None) -> DataFrame:
+    """The row of one stored version, or of the latest (greatest trained_at,
+    then version) when none is named."""
+    if version is not None:
+        return models.filter(F.col("version") == F.lit(version)).limit(1)
+    return models.orderBy(F.col("trained_at").desc(), F.col("version").desc()).limit(1)
+
+
+def stored_versions(models: DataFrame, n: int = 2) -> list[str]:
+    """The n latest stored versions, newest first."""
+    rows = models.orderBy(F.col("trained_at").desc(), F.col("version").desc()).select("version").limit(n)
+    return [r["version"] for r in rows.collect()]
+
+
+def latest_model_rows(models: DataFrame, centroids: DataFrame, version: str | None = None) -> DataFrame:
+    """Centroid rows of one version, the latest unless one is named."""
+    chosen = _version_rows(models, version)
     cents = centroids.dropDuplicates(["version", "cluster_id"])
     out = cents.join(
-        F.broadcast(latest.select("version", "feature_means", "feature_stds")), "version"
+        F.broadcast(chosen.select("version", "feature_means", "feature_stds")), "version"
     )
     return out.select(
         "version", F.col("cluster_id").cast("int").alias("cluster_id"),
@@ -195,13 +213,14 @@ def latest_model_rows(models: DataFrame, centroids: DataFrame) -> DataFrame:
     )
 
 
-def load_segment_model(models: DataFrame, centroids: DataFrame) -> SegmentModel | None:
-    """Collect the latest model (k rows); None when no model is stored."""
-    latest = models.orderBy(F.col("trained_at").desc(), F.col("version").desc()).limit(1).collect()
-    if not latest:
+def load_segment_model(models: DataFrame, centroids: DataFrame, version: str | None = None) -> SegmentModel | None:
+    """Collect one stored model (k rows), the latest unless a version is
+    named; None when there is no such model."""
+    chosen = _version_rows(models, version).collect()
+    if not chosen:
         return None
-    meta = latest[0].asDict()
-    rows = latest_model_rows(models, centroids).orderBy("cluster_id").collect()
+    meta = chosen[0].asDict()
+    rows = latest_model_rows(models, centroids, meta["version"]).orderBy("cluster_id").collect()
     scaler = Scaler(RFM_FEATURES, list(meta["feature_means"]), list(meta["feature_stds"]))
     cents = [(r["cluster_id"], (r["recency_z"], r["frequency_z"], r["monetary_z"])) for r in rows]
     return SegmentModel(meta["version"], scaler, cents, meta)
@@ -229,6 +248,48 @@ def assign_clusters(rfm_df: DataFrame, model: SegmentModel) -> DataFrame:
     )
 
 
+def assign_under_two(rfm_df: DataFrame, before: SegmentModel, after: SegmentModel) -> DataFrame:
+    """Each customer's cluster under two stored models, in one projection:
+    (customer_id, recency, frequency, monetary, from_cluster, to_cluster)."""
+
+    def cluster_under(model: SegmentModel) -> Column:
+        return nearest_centroid(z_values(model.scaler), model.centroids).cast("int")
+
+    return rfm_df.select(
+        "customer_id", "recency", "frequency", "monetary",
+        cluster_under(before).alias("from_cluster"), cluster_under(after).alias("to_cluster"),
+    )
+
+
+def segment_migration(
+    both: DataFrame, from_names: DataFrame, to_names: DataFrame, from_version: str, to_version: str
+) -> DataFrame:
+    """Customers per pair of segment names between two model versions, with
+    their share (1 place) and whether the name changed."""
+
+    def names(labels: DataFrame, side: str) -> DataFrame:
+        return labels.select(F.col("cluster_id").alias(f"{side}_cluster"), F.col("cluster_name").alias(f"{side}_segment"))
+
+    def named(side: str) -> Column:
+        return F.coalesce(F.col(f"{side}_segment"), F.concat(F.lit("Cluster "), F.col(f"{side}_cluster").cast("string")))
+
+    # Each name table has a row per cluster of its model (k rows): bounded broadcasts.
+    pairs = (
+        both.join(F.broadcast(names(from_names, "from")), "from_cluster", "left")
+        .join(F.broadcast(names(to_names, "to")), "to_cluster", "left")
+        .select(named("from").alias("from_segment"), named("to").alias("to_segment"))
+    )
+    counts = pairs.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+    # At most one row per pair of names: a window over all of them is tiny.
+    total = F.sum("customers").over(Window.partitionBy(F.lit(1)))
+    return counts.select(
+        F.lit(from_version).alias("from_version"), F.lit(to_version).alias("to_version"),
+        "from_segment", "to_segment", "customers",
+        round_half_even(F.col("customers") * 100.0 / total, 1).alias("pct"),
+        (F.col("from_segment") != F.col("to_segment")).alias("changed"),
+    )
+
+
 def scaled_points(assigned: DataFrame, scaler: Scaler) -> DataFrame:
     return assigned.select("customer_id", "cluster_id", *z_columns(scaler))
 

@@ -140,6 +140,37 @@ def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.label_clusters(G.cluster_profile(assigned, quantiles), assigned, quantiles)
 
 
+def segment_migration(
+    spark: SparkSession, data_dir: str, from_version: str | None = None, to_version: str | None = None
+) -> DataFrame:
+    """How customers move between segment names from one stored model version
+    to another (by default the previous and the latest), on current RFM.
+
+    Both models score every customer in one projection; each version's
+    clusters are named by the same rules as the published segments.
+    """
+    models = I.table(spark, data_dir, "segment_models")
+    centroids = I.table(spark, data_dir, "segment_centroids")
+    if from_version is None or to_version is None:
+        latest = G.stored_versions(models, 2)
+        if len(latest) < 2:
+            raise LookupError("two stored segmentation model versions are needed")
+        to_version = to_version or latest[0]
+        from_version = from_version or latest[1]
+    before = G.load_segment_model(models, centroids, from_version)
+    after = G.load_segment_model(models, centroids, to_version)
+    if before is None or after is None:
+        raise LookupError(f"no stored segmentation model {from_version if before is None else to_version}")
+    # Customer-grain, read four times (two namings, the pair counts): kept.
+    both = materialize(G.assign_under_two(rfm(spark, data_dir), before, after), "two-models")
+    names = []
+    for side in ("from_cluster", "to_cluster"):
+        assigned = both.select("customer_id", "recency", "frequency", "monetary", F.col(side).alias("cluster_id"))
+        quantiles = G.rfm_quantiles(assigned)
+        names.append(G.label_clusters(G.cluster_profile(assigned, quantiles), assigned, quantiles))
+    return G.segment_migration(both, names[0], names[1], before.version, after.version)
+
+
 def segments_of(valid: DataFrame, customers: DataFrame, model: G.SegmentModel, as_of) -> DataFrame:
     """The 15-column segment table from valid sales and a stored model."""
     # One customer-grain aggregation feeds RFM, the profile and the
