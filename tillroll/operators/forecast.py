@@ -419,3 +419,25 @@ def compare_with_actual(forecasts: DataFrame, actual: DataFrame) -> DataFrame:
     out = out.withColumn("abs_error", abs_err)
     pct = F.when(F.col("actual_quantity") > 0, F.col("abs_error").cast("double") / F.col("actual_quantity").cast("double") * 100.0)
     return out.withColumn("pct_error", pct)
+
+
+def backtest_by_kind(points: DataFrame) -> DataFrame:
+    """Accuracy per model kind from compared forecast points (model_kind,
+    stock_code, predicted_quantity, actual_quantity, abs_error, pct_error):
+    products, points, unit totals, mean absolute error, weighted absolute
+    percentage error (null when no actual units) and mean percentage error
+    over points with actual units."""
+    per = points.groupBy("model_kind").agg(
+        F.countDistinct("stock_code").cast("bigint").alias("products"),
+        F.count(F.lit(1)).cast("bigint").alias("points"),
+        F.sum("actual_quantity").cast("bigint").alias("actual_units"),
+        F.sum("predicted_quantity").cast("bigint").alias("predicted_units"),
+        F.avg("abs_error").alias("mae"),
+        F.sum("abs_error").cast("bigint").alias("_abs"),
+        F.avg("pct_error").alias("mean_pct_error"),
+    )
+    wape = F.when(F.col("actual_units") > 0, F.col("_abs").cast("double") / F.col("actual_units").cast("double") * 100.0)
+    return per.select(
+        "model_kind", "products", "points", "actual_units", "predicted_units", "mae",
+        wape.alias("wape"), "mean_pct_error",
+    )

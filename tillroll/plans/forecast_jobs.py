@@ -156,6 +156,30 @@ def fallback_backtest(spark: SparkSession, data_dir: str, cutoff: dt.date = BACK
     return out.select("stock_code", "forecast_month", "predicted_quantity", "actual_quantity", "abs_error", "pct_error")
 
 
+def product_model_backtest(spark: SparkSession, data_dir: str, cutoff: dt.date = BACKTEST_CUTOFF) -> DataFrame:
+    """Holdout check of the stored product models, per model kind.
+
+    Each product's model is chosen as in scoring, among runs trained
+    through a month before ``cutoff``; it forecasts from its own history
+    up to its trained_through. Points from the cutoff month to the last
+    month of the fact are compared with actual net units (returns
+    subtract), the window of ``fallback_backtest``.
+    """
+    fact = I.fact(spark, data_dir)
+    valid = S.valid_sales(fact)
+    models = I.table(spark, data_dir, "forecast_models")
+    chosen = product_models(models.filter(F.col("trained_through") < F.lit(cutoff)))
+    arrays = T.series_arrays(monthly_units(valid), "stock_code", "units")
+    forecast = T.product_model_forecast(arrays, chosen, HORIZON)
+    last_month = fact.agg(F.max(F.trunc("sale_date", "month")).alias("m")).first()["m"]
+    window = forecast.filter(
+        (F.col("forecast_month") >= F.trunc(F.lit(cutoff), "month")) & (F.col("forecast_month") <= F.lit(last_month))
+    )
+    kinds = chosen.select(F.col("series_key").alias("stock_code"), T.model_kind(F.col("seasonal_order")).alias("model_kind"))
+    points = T.compare_with_actual(window, T.actual_units(fact)).join(kinds, "stock_code")
+    return T.backtest_by_kind(points)
+
+
 # ---------------------------------------------------------------- training
 
 
