@@ -37,6 +37,7 @@ CASES = [
     ("cluster_profile", GJ.cluster_profile, GJ.CLUSTER_PROFILE_SQL),
     ("label_clusters", GJ.label_clusters, GJ.CLUSTER_NAMES_SQL),
     ("cluster_box_stats", GJ.cluster_box_stats, GJ.CLUSTER_BOX_STATS_SQL),
+    ("segment_migration", GJ.segment_migration, GJ.SEGMENT_MIGRATION_SQL),
     ("silhouette", GJ.silhouette, GJ.EXACT_SILHOUETTE_SQL),
     ("sampled_silhouette", GJ.sampled_silhouette, GJ.SAMPLED_SILHOUETTE_SQL),
     ("segment_distribution", GJ.segment_distribution, GJ.SEGMENT_SHARES_SQL),
@@ -58,7 +59,7 @@ def test_job_matches_sql(spark, sf01, con, name, job, sql):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ("rfm", "assign_clusters", "multi_line_baskets", "top_item_baskets", "fill_months")], ids=lambda c: c if isinstance(c, str) else "")
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ("rfm", "assign_clusters", "multi_line_baskets", "top_item_baskets", "fill_months", "segment_migration")], ids=lambda c: c if isinstance(c, str) else "")
 def test_job_matches_sql_on_odd_rows(spark, data_root, name, job, sql):
     """The copy with nulls, repeated rows and repeated keys."""
     import os

@@ -17,7 +17,9 @@ from tillroll.plans.sql_fragments import (
     ASSIGNED_POINTS,
     CUSTOMER_RFM,
     LATEST_SEGMENT_MODEL,
+    PREVIOUS_SEGMENT_MODEL,
     VALID_SALES,
+    assigned_points,
     silhouette_of,
 )
 from tillroll.sources import model_store
@@ -235,24 +237,30 @@ NEAREST_CENTROID_SQL = f"""
 SELECT customer_id, recency, frequency, monetary, CAST(cluster_id AS INT) AS cluster_id FROM ({ASSIGNED_POINTS}) a
 """
 
-CLUSTER_PROFILE_SQL = f"""
+def cluster_profile_sql(assigned_sql: str) -> str:
+    """Per cluster of an assignment: size, rounded means and medians."""
+    return """
 SELECT CAST(cluster_id AS INT) AS cluster_id, CAST(count(*) AS BIGINT) AS customers,
 """ + ",\n".join(
-    f"round_even(avg(CAST({f} AS DOUBLE)), 2) AS mean_{f}, round_even(CAST(quantile_cont(CAST({f} AS DOUBLE), 0.5) AS DOUBLE), 2) AS median_{f}"
-    for f in RFM_FEATURES
-) + f"""
-FROM ({ASSIGNED_POINTS}) a GROUP BY cluster_id
+        f"round_even(avg(CAST({f} AS DOUBLE)), 2) AS mean_{f}, round_even(CAST(quantile_cont(CAST({f} AS DOUBLE), 0.5) AS DOUBLE), 2) AS median_{f}"
+        for f in RFM_FEATURES
+    ) + f"""
+FROM ({assigned_sql}) a GROUP BY cluster_id
 """
 
-CLUSTER_NAMES_SQL = f"""
-WITH a AS ({ASSIGNED_POINTS}),
+
+def cluster_names_sql(assigned_sql: str) -> str:
+    """Name of each cluster of an assignment: its rounded means against
+    quantiles over all customers, first matching rule wins."""
+    return f"""
+WITH a AS ({assigned_sql}),
 q AS (
   SELECT quantile_cont(monetary, 0.8) AS m80, quantile_cont(monetary, 0.3) AS m30,
     quantile_cont(CAST(frequency AS DOUBLE), 0.5) AS f50,
     quantile_cont(CAST(recency AS DOUBLE), 0.8) AS r80, quantile_cont(CAST(recency AS DOUBLE), 0.3) AS r30
   FROM a
 ),
-p AS ({CLUSTER_PROFILE_SQL})
+p AS ({cluster_profile_sql(assigned_sql)})
 SELECT p.cluster_id, CASE
   WHEN p.mean_monetary > q.m80 AND p.mean_frequency > q.f50 THEN 'VIP'
   WHEN p.mean_recency > q.r80 THEN 'Lost'
@@ -262,6 +270,11 @@ SELECT p.cluster_id, CASE
 FROM p CROSS JOIN q
 """
 
+
+CLUSTER_PROFILE_SQL = cluster_profile_sql(ASSIGNED_POINTS)
+
+CLUSTER_NAMES_SQL = cluster_names_sql(ASSIGNED_POINTS)
+
 CLUSTER_BOX_STATS_SQL = f"""
 WITH a AS ({ASSIGNED_POINTS}),
 long AS (
@@ -307,6 +320,25 @@ SELECT cluster_name, CAST(count(*) AS BIGINT) AS customers,
 FROM ({NAMED_SEGMENTS_SQL}) s GROUP BY cluster_name
 """
 
+SEGMENT_MIGRATION_SQL = f"""
+WITH a AS ({assigned_points(PREVIOUS_SEGMENT_MODEL)}),
+b AS ({ASSIGNED_POINTS}),
+na AS ({cluster_names_sql(assigned_points(PREVIOUS_SEGMENT_MODEL))}),
+nb AS ({CLUSTER_NAMES_SQL}),
+pairs AS (
+  SELECT coalesce(na.cluster_name, 'Cluster ' || CAST(a.cluster_id AS VARCHAR)) AS from_segment,
+    coalesce(nb.cluster_name, 'Cluster ' || CAST(b.cluster_id AS VARCHAR)) AS to_segment
+  FROM a JOIN b ON a.customer_id = b.customer_id
+  LEFT JOIN na ON na.cluster_id = a.cluster_id LEFT JOIN nb ON nb.cluster_id = b.cluster_id
+)
+SELECT (SELECT version FROM ({PREVIOUS_SEGMENT_MODEL}) v) AS from_version,
+  (SELECT version FROM ({LATEST_SEGMENT_MODEL}) v) AS to_version,
+  from_segment, to_segment, CAST(count(*) AS BIGINT) AS customers,
+  round_even(count(*) * 100.0 / sum(count(*)) OVER (), 1) AS pct,
+  from_segment <> to_segment AS changed
+FROM pairs GROUP BY from_segment, to_segment
+"""
+
 CLUSTER_SUMMARY_SQL = f"""
 WITH v AS ({VALID_SALES}),
 ref AS (SELECT max(sale_date) + 1 AS d FROM v),

@@ -50,8 +50,16 @@ LATEST_SEGMENT_MODEL = """
 SELECT * FROM segment_models ORDER BY trained_at DESC, version DESC LIMIT 1
 """
 
-ASSIGNED_POINTS = f"""
-WITH model AS ({LATEST_SEGMENT_MODEL}),
+PREVIOUS_SEGMENT_MODEL = """
+SELECT * FROM segment_models ORDER BY trained_at DESC, version DESC LIMIT 1 OFFSET 1
+"""
+
+
+def assigned_points(model_sql: str) -> str:
+    """Every customer's RFM, z-scores and nearest centroid under the one
+    stored model that ``model_sql`` selects."""
+    return f"""
+WITH model AS ({model_sql}),
 cents AS (
   SELECT DISTINCT c.version, c.cluster_id, c.recency_z, c.frequency_z, c.monetary_z
   FROM segment_centroids c JOIN model m ON c.version = m.version
@@ -72,6 +80,9 @@ SELECT customer_id, recency, frequency, monetary, cluster_id, rz, fz, mz FROM (
 """
 
 
+ASSIGNED_POINTS = assigned_points(LATEST_SEGMENT_MODEL)
+
+
 def silhouette_of(points_sql: str) -> str:
     """Mean plain-Euclidean silhouette of (customer_id, cluster_id, rz, fz, mz)."""
     return f"""
