@@ -29,6 +29,10 @@ CASES = [
     ("multi_line_baskets", BJ.multi_line_baskets, BJ.MULTI_LINE_BASKETS_SQL),
     ("top_item_baskets", BJ.top_item_baskets, BJ.TOP_ITEM_BASKETS_SQL),
     ("basket_stats", BJ.basket_stats, BJ.BASKET_SIZES_SQL),
+    ("frequent_itemsets", BJ.frequent_itemsets, BJ.FREQUENT_ITEMSETS_SQL),
+    ("association_rules", BJ.association_rules, BJ.ASSOCIATION_RULES_SQL),
+    ("top_rules", BJ.top_rules, BJ.TOP_RULES_SQL),
+    ("rule_mining_summary", BJ.rule_mining_summary, BJ.RULE_MINING_SUMMARY_SQL),
     ("rfm", GJ.rfm, GJ.CUSTOMER_RFM_SQL),
     ("describe_rfm", GJ.describe_rfm, GJ.RFM_SUMMARY_SQL),
     ("standardize_rfm", GJ.standardize_rfm, GJ.RFM_Z_SCORES_SQL),
@@ -59,7 +63,7 @@ def test_job_matches_sql(spark, sf01, con, name, job, sql):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ("rfm", "assign_clusters", "multi_line_baskets", "top_item_baskets", "fill_months", "segment_migration")], ids=lambda c: c if isinstance(c, str) else "")
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ("rfm", "assign_clusters", "multi_line_baskets", "top_item_baskets", "fill_months", "segment_migration", "association_rules")], ids=lambda c: c if isinstance(c, str) else "")
 def test_job_matches_sql_on_odd_rows(spark, data_root, name, job, sql):
     """The copy with nulls, repeated rows and repeated keys."""
     import os

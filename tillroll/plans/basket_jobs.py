@@ -119,6 +119,76 @@ SELECT invoice, list_sort(list(stock_code)) AS items FROM (
 ) GROUP BY invoice
 """
 
+FREQUENT_ITEMSETS_SQL = f"""
+WITH RECURSIVE
+b AS ({MULTI_LINE_BASKETS_SQL}),
+nb AS (SELECT count(*) AS n FROM b),
+bi AS (SELECT invoice, unnest(items) AS item FROM b),
+lv(invoice, items) AS (
+  SELECT invoice, [item] FROM bi
+  QUALIFY count(*) OVER (PARTITION BY item) * 100 >= (SELECT n FROM nb)
+  UNION ALL
+  SELECT l.invoice, list_append(l.items, x.item)
+  FROM lv l JOIN bi x ON x.invoice = l.invoice AND x.item > l.items[-1]
+  QUALIFY count(*) OVER (PARTITION BY list_append(l.items, x.item)) * 100 >= (SELECT n FROM nb)
+)
+SELECT items, CAST(len(items) AS INT) AS size, CAST(count(*) AS BIGINT) AS count,
+  CAST(count(*) AS DOUBLE) / (SELECT n FROM nb) AS support
+FROM lv GROUP BY items
+"""
+
+ASSOCIATION_RULES_SQL = f"""
+WITH f AS ({FREQUENT_ITEMSETS_SQL}),
+nb AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM ({MULTI_LINE_BASKETS_SQL}) b),
+masks AS (
+  SELECT items, count AS c_s, unnest(range(1, (1 << len(items)) - 1)) AS mask FROM f WHERE size >= 2
+),
+splits AS (
+  SELECT c_s,
+    list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS antecedents,
+    list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS consequents
+  FROM masks
+),
+r AS (
+  SELECT s.antecedents, s.consequents, CAST(s.c_s AS DOUBLE) AS c_s, CAST(a.count AS DOUBLE) AS c_a,
+    CAST(c.count AS DOUBLE) AS c_c, nb.n
+  FROM splits s JOIN f a ON a.items = s.antecedents JOIN f c ON c.items = s.consequents CROSS JOIN nb
+  WHERE CAST(s.c_s AS HUGEINT) * CAST(nb.n AS HUGEINT) >= CAST(a.count AS HUGEINT) * CAST(c.count AS HUGEINT)
+),
+m AS (
+  SELECT antecedents, consequents, c_a / n AS antecedent_support, c_c / n AS consequent_support,
+    c_s / n AS support, c_s / c_a AS confidence, (c_s * n) / (c_a * c_c) AS lift
+  FROM r
+)
+SELECT antecedents, consequents, antecedent_support, consequent_support, support, confidence, lift,
+  support - antecedent_support * consequent_support AS leverage,
+  CASE WHEN confidence = 1.0 THEN CAST('inf' AS DOUBLE)
+       ELSE (1.0 - consequent_support) / (1.0 - confidence) END AS conviction,
+  CASE WHEN greatest(support * (1.0 - antecedent_support), antecedent_support * (consequent_support - support)) = 0 THEN 0.0
+       ELSE (support - antecedent_support * consequent_support)
+            / greatest(support * (1.0 - antecedent_support), antecedent_support * (consequent_support - support)) END AS zhang
+FROM m
+"""
+
+TOP_RULES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY lift DESC, confidence DESC, antecedents, consequents) AS INT) AS rank,
+  antecedents, consequents, support, confidence, lift
+FROM ({ASSOCIATION_RULES_SQL}) r
+QUALIFY rank <= 15
+"""
+
+RULE_MINING_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT (SELECT count(*) FROM ({MULTI_LINE_BASKETS_SQL}) b) AS baskets,
+    (SELECT count(*) FROM ({FREQUENT_ITEMSETS_SQL}) f) AS itemsets,
+    (SELECT count(*) FROM ({ASSOCIATION_RULES_SQL}) r) AS rules
+)
+SELECT CAST(0.01 AS DOUBLE) AS min_support, CAST(1.0 AS DOUBLE) AS min_lift, CAST(baskets AS BIGINT) AS baskets,
+  CAST(itemsets AS BIGINT) AS itemsets,
+  CAST(CASE WHEN baskets < 100 OR itemsets < 2 THEN 0 ELSE rules END AS BIGINT) AS rules
+FROM c
+"""
+
 BASKET_SIZES_SQL = f"""
 WITH b AS ({MULTI_LINE_BASKETS_SQL})
 SELECT CAST(count(*) AS BIGINT) AS baskets,
