@@ -106,3 +106,20 @@ def test_exact_quantiles_match_numpy(spark, seed):
             assert got[g][name] == pytest.approx(float(np.percentile(vals, p * 100)), rel=1e-12, abs=1e-12)
     whole = exact_quantiles(df, "v", {"q50": 0.5}).first()["q50"]
     assert whole == pytest.approx(float(np.percentile([v for _, v in rows if v is not None], 50)))
+
+
+
+def test_splits_of_one_itemset_spread_over_ranges(spark):
+    # Eight items bought together in all ten baskets: every subset is an
+    # itemset of count 10 and every split has lift 1. Ranges of 2^4 masks
+    # cut the 254 splits into sixteen ranges.
+    items = [f"i{k}" for k in range(8)]
+    subsets = [list(c) for size in range(1, 9) for c in itertools.combinations(items, size)]
+    sets = spark.createDataFrame(
+        [(s, len(s), 10, 1.0) for s in subsets], "items array<string>, size int, count bigint, support double"
+    )
+    got = {(tuple(r["antecedents"]), tuple(r["consequents"])): r["lift"]
+           for r in B.association_rules(sets, 10, split_range_bits=4).collect()}
+    want = {(a, tuple(x for x in s if x not in a))
+            for s in map(tuple, subsets) if len(s) >= 2 for r in range(1, len(s)) for a in itertools.combinations(s, r)}
+    assert set(got) == want and set(got.values()) == {1.0}

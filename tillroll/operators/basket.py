@@ -21,7 +21,11 @@ from tillroll.operators.sales import keep_keys
 from tillroll.sources.stage import materialize
 
 RULE_ORDER = ("lift", "confidence", "antecedents", "consequents")
+# Splits are bit masks in a 64-bit integer.
 MAX_ITEMSET_SIZE = 62
+# A large itemset's masks are cut into ranges of this many bits, spread over
+# tasks before they are expanded: no task expands more than 2^16 splits.
+SPLIT_RANGE_BITS = 16
 
 
 def multi_line_baskets(valid: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -101,7 +105,9 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, n_baskets:
     return materialize(sets, "itemsets"), n
 
 
-def association_rules(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0) -> DataFrame:
+def association_rules(
+    itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0, split_range_bits: int = SPLIT_RANGE_BITS
+) -> DataFrame:
     """Every rule A -> C from a frequent itemset S = A ∪ C with lift >= min_lift.
 
     Splits are the bit masks 1 .. 2^|S|-2 over the sorted items. Subset
@@ -115,8 +121,16 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0
         .otherwise(F.col("items")).alias("items"),
         F.col("count").alias("c_s"),
     )
-    masks = F.expr("sequence(1L, shiftleft(1L, size(items)) - 2L)")
-    splits = sets.select("items", "c_s", F.explode(masks).alias("mask"))
+    last = F.expr("shiftleft(1L, size(items)) - 2L")
+    ranges = sets.select(
+        "items", "c_s", last.alias("last"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.shiftright(last, split_range_bits))).alias("r"),
+    )
+    # Round-robin: the ranges of one large itemset land on different tasks.
+    ranges = ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism)
+    first_mask = F.greatest(F.lit(1).cast("bigint"), F.shiftleft(F.col("r"), split_range_bits))
+    last_mask = F.least(F.col("last"), F.shiftleft(F.col("r") + 1, split_range_bits) - 1)
+    splits = ranges.select("items", "c_s", F.explode(F.sequence(first_mask, last_mask)).alias("mask"))
     splits = splits.select(
         "c_s",
         F.expr("filter(items, (x, i) -> (shiftright(mask, i) & 1) = 1)").alias("antecedents"),
