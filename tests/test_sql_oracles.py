@@ -20,6 +20,7 @@ CASES = [
     ("top_customers", SJ.top_customers, SJ.TOP_CUSTOMERS_BY_SPEND_SQL),
     ("top_items", SJ.top_items, SJ.TOP_ITEMS_BY_LINES_SQL),
     ("dim_date", TJ.dim_date, TJ.CALENDAR_DATES_SQL),
+    ("check_star_keys", TJ.check_star_keys, TJ.STAR_KEY_CHECKS_SQL),
     ("fill_months", FJ.fill_months, FJ.GAP_FILLED_UNITS_SQL),
     ("trailing_mean", FJ.trailing_mean, FJ.TRAILING_MEAN_UNITS_SQL),
     ("product_fallback_forecast", FJ.product_fallback_forecast, FJ.PRODUCT_FALLBACK_UNITS_SQL),

@@ -194,3 +194,20 @@ SELECT DISTINCT sale_date, CAST(year(sale_date) AS INT) AS year, CAST(month(sale
        CAST(day(sale_date) AS INT) AS day
 FROM ({SALES_FACT}) fact
 """
+
+STAR_KEY_CHECKS_SQL = f"""
+WITH fact AS (SELECT row_number() OVER () AS line_id, * FROM ({SALES_FACT}) f),
+dd AS (SELECT DISTINCT sale_date FROM fact),
+dc AS (SELECT DISTINCT customer_id FROM fact),
+dp AS (SELECT DISTINCT stock_code FROM fact)
+SELECT 'dim_date.sale_date' AS check_name, CAST(count(*) - count(DISTINCT sale_date) AS BIGINT) AS violations FROM dd
+UNION ALL SELECT 'dim_customer.customer_id', CAST(count(*) - count(DISTINCT customer_id) AS BIGINT) FROM dc
+UNION ALL SELECT 'dim_product.stock_code', CAST(count(*) - count(DISTINCT stock_code) AS BIGINT) FROM dp
+UNION ALL SELECT 'fact_sales.line_id', CAST(count(*) - count(DISTINCT line_id) AS BIGINT) FROM fact
+UNION ALL SELECT 'fact_sales.sale_date', CAST(count(*) AS BIGINT) FROM fact f
+  WHERE NOT EXISTS (SELECT 1 FROM dd WHERE dd.sale_date = f.sale_date)
+UNION ALL SELECT 'fact_sales.customer_id', CAST(count(*) AS BIGINT) FROM fact f
+  WHERE NOT EXISTS (SELECT 1 FROM dc WHERE dc.customer_id = f.customer_id)
+UNION ALL SELECT 'fact_sales.stock_code', CAST(count(*) AS BIGINT) FROM fact f
+  WHERE NOT EXISTS (SELECT 1 FROM dp WHERE dp.stock_code = f.stock_code)
+"""
