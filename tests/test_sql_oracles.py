@@ -47,6 +47,7 @@ CASES = [
     ("sampled_silhouette", GJ.sampled_silhouette, GJ.SAMPLED_SILHOUETTE_SQL),
     ("segment_distribution", GJ.segment_distribution, GJ.SEGMENT_SHARES_SQL),
     ("cluster_summary", GJ.cluster_summary, GJ.CLUSTER_SUMMARY_SQL),
+    ("export_segment_csv", RUN.export_segment_csv, RUN.EXPORTED_SEGMENT_ROWS_SQL),
     ("cluster_monthly_sales", RUN.cluster_monthly_sales, RUN.CLUSTER_MONTHLY_SALES_SQL),
     ("customer_forecast_vs_actual", RUN.customer_forecast_vs_actual, RUN.CUSTOMER_FORECAST_ACCURACY_SQL),
 ]

@@ -23,7 +23,7 @@ from tillroll.operators.sales import valid_sales
 from tillroll.plans import forecast_jobs, inputs as I
 from tillroll.plans.basket_jobs import load_or_mine_rules, published_rules
 from tillroll.plans.segment_jobs import NAMED_SEGMENTS_SQL, segments_of
-from tillroll.plans.sql_fragments import SALES_FACT
+from tillroll.plans.sql_fragments import ASSIGNED_POINTS, SALES_FACT
 from tillroll.session import new_work_dir, shared_dir
 from tillroll.sources import sinks
 from tillroll.sources.stage import materialize
@@ -302,6 +302,10 @@ def export_segment_csv(spark: SparkSession, data_dir: str, path: str | None = No
 
 # ---------------------------------------------------------------- SQL statements of the jobs
 
+EXPORTED_SEGMENT_ROWS_SQL = f"""
+SELECT customer_id, recency, frequency, monetary, CAST(cluster_id AS INT) AS cluster_id FROM ({ASSIGNED_POINTS}) a
+"""
+
 CLUSTER_MONTHLY_SALES_SQL = f"""
 SELECT CAST(date_trunc('month', f.sale_date) AS DATE) AS month, CAST(s.cluster_id AS INT) AS cluster_id,
   any_value(s.cluster_name) AS cluster_name, CAST(count(DISTINCT f.customer_id) AS BIGINT) AS active_customers,
