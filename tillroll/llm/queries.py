@@ -16,6 +16,8 @@ from tillroll.llm.expressions import word_count
 from tillroll.llm.license_scan import scan_licenses
 from tillroll.llm.mixing import mix_to_weights
 from tillroll.llm.ngram_join import link_similar_texts
+from tillroll.llm.page_text import extract_main_text
+from tillroll.llm.private_data import find_private_data
 from tillroll.llm.quality import judge_documents
 from tillroll.llm.sharding import shuffle_into_shards
 from tillroll.llm.url_filters import judge_urls
@@ -69,3 +71,14 @@ def speaker_dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return find_benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and telling words in every document."""
+    return find_private_data(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(_table(spark, data_dir, "pages"))
