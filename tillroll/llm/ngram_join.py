@@ -97,8 +97,8 @@ def _with_partner(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``(id, n, centrality, ahead, prefix, other_prefix)`` of sets that can
-    still have a partner. Orders: rare shingles first; and by a second hash
+    """``(id, n, rest, centrality, prefix, other_prefix)`` of sets that can
+    still have a partner; ``rest`` counts elements that others share. Orders: rare shingles first; and by a second hash
     within coarse classes of frequency."""
     rows = sets.select("id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
     common = rows.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
@@ -114,11 +114,17 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         .where("length > 0"))
     length = F.col("length").cast("int")
     return ranked.select(
-        "id", "n", "alone", "centrality",
+        "id", "n", (F.col("n") - F.col("alone")).alias("rest"), "centrality",
         F.slice("by_df", 1, length)["shingle"].alias("prefix"),
         F.slice("by_level", 1, length)["shingle"].alias("other_prefix"))
 
 
+def _by_shingle(prefixes: DataFrame) -> DataFrame:
+    """One row per prefix shingle; ``ahead``: elements from it on that others share."""
+    return (prefixes.select("*", F.posexplode("prefix").alias("at", "shingle")).drop("prefix", "other_prefix")
+            .withColumn("ahead", F.col("rest") - F.col("at")))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose prefixes meet under the second order too and whose full
     sets reach the threshold."""
@@ -138,21 +144,35 @@ def _star_pairs(buckets: DataFrame) -> DataFrame:
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
-def _pairs_between(buckets: DataFrame, percent: int) -> DataFrame:
-    """Pairs in one bucket but in different components. Components that meet
-    in a bucket are paired first, so members of one are never paired."""
+def _pairs_between(buckets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share prefixes but lie in different components.
+
+    Components that meet in a bucket are paired first, so members of one are
+    never paired with each other. Their members are then compared by whole
+    prefixes, from the smaller component's side: a pair comes up once, however
+    many shingles its prefixes share.
+    """
     groups = buckets.groupBy("shingle", "component").agg(F.max("ahead").alias("ahead"), F.min("n").alias("n"))
     several = groups.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
-    groups = groups.join(several, "shingle")
-    a, b = (groups.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("component", "ahead", "n"))) for k in "ab")
-    met = (a.join(b, "shingle").where("component_a < component_b")
+    sizes = members.groupBy("component").agg(F.count("*").alias("members"))
+    groups = groups.join(several, "shingle").join(sizes, "component").withColumn("rank", F.struct("members", "component"))
+    a, b = (groups.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("component", "ahead", "n", "rank"))) for k in "ab")
+    met = (a.join(b, "shingle").where("rank_a < rank_b")
            .where(_possible_overlap(F.col("ahead_a"), F.col("ahead_b"), F.col("n_a"), F.col("n_b"), percent))
-           .select("shingle", "component_a", "component_b"))
-    x, y = (buckets.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in ("component", "id", "ahead", "n")))
+           .select("component_a", "component_b").distinct())
+    x, y = (members.select(*(F.col(c).alias(f"{c}_{k}") for c in ("component", "id", "n", "rest", "prefix", "other_prefix")))
             for k in "ab")
-    return (met.join(x, ["shingle", "component_a"]).join(y, ["shingle", "component_b"])
-            .where(_possible_overlap(F.col("ahead_a"), F.col("ahead_b"), F.col("n_a"), F.col("n_b"), percent))
-            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
+    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+
+    def front(prefix: str, side: str) -> Column:
+        """The prefix that these two sizes leave."""
+        return F.slice(f"{prefix}_{side}", F.lit(1), F.greatest(F.lit(0), F.col(f"rest_{side}") - needed + 1).cast("int"))
+
+    return (met.join(x, "component_a").join(y, "component_b")
+            .where(_possible_overlap(F.col("rest_a"), F.col("rest_b"), F.col("n_a"), F.col("n_b"), percent))
+            .where(F.arrays_overlap(front("prefix", "a"), front("prefix", "b")))
+            .where(F.arrays_overlap(front("other_prefix", "a"), front("other_prefix", "b")))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
 
 
 def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -178,14 +198,12 @@ def link_similar_texts(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     sets = materialize(members.mapInPandas(_all_shingles(width), "id long, shingles array<long>")
                        .where("size(shingles) > 0"), "sets")
     prefixes = materialize(_prefixes(sets, percent), "prefixes")
-    buckets = prefixes.select(
-        "id", "n", "centrality", F.posexplode("prefix").alias("at", "shingle"),
-        (F.col("n") - F.col("alone")).alias("rest")).withColumn("ahead", F.col("rest") - F.col("at"))
+    buckets = _by_shingle(prefixes)
     links = materialize(_verified(_star_pairs(buckets), sets, prefixes, percent), "links")
-    found = materialize(connected_components(links), "components")
-    placed = (buckets.join(found, F.col("id") == F.col("node"), "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    more = _verified(_pairs_between(placed, percent), sets, prefixes, percent)
+    found = connected_components(links)
+    members = materialize(prefixes.join(found, F.col("id") == F.col("node"), "left")
+                          .withColumn("component", F.coalesce("component", "id")).drop("node"), "members")
+    more = _verified(_pairs_between(_by_shingle(members), members, percent), sets, prefixes, percent)
     joined = connected_components(links.union(more))
 
     named = classes.join(joined, F.col("id") == F.col("node"), "left").select(
