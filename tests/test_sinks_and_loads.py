@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import shutil
 
-from pyspark.sql import functions as F
+import pytest
 
 from tillroll.operators import star
 from tillroll.plans import star_jobs
@@ -76,7 +76,7 @@ def test_batch_load_is_safe_to_repeat_and_resume(spark, scratch):
     star_jobs.load_star(star.clean_lines(read_raw_lines(spark, base)), twice)
     batch = star.clean_lines(read_raw_lines(spark, late))
     bid = star_jobs.batch_id_of(batch)
-    sinks.insert_if_absent(star.dim_customer(batch), star_jobs.star_path(twice, star_jobs.DIM_CUSTOMER), ["customer_id"], bid)
+    sinks.insert_if_absent(star.dim_customer(batch), star_jobs.star_path(spark, twice, star_jobs.DIM_CUSTOMER), ["customer_id"], bid)
     resumed = star_jobs.load_batch(batch, twice)
     assert sorted(tuple(r) for r in resumed.fact.collect()) == want
     assert resumed.fact.count() == 60
@@ -120,4 +120,67 @@ def test_csv_export_round_trip(spark, scratch):
     sinks.export_csv(df, path)
     back = spark.read.option("header", True).schema(df.schema).csv(path)
     assert sorted(back.collect()) == sorted(df.collect())
-    assert F is not None
+
+
+def test_a_new_file_under_a_used_path_is_a_new_batch(spark, scratch):
+    star_dir, path = os.path.join(scratch, "star"), os.path.join(scratch, "daily")
+    for rows in (_rows(0, 7), _rows(20, 9)):
+        spark.createDataFrame(rows, RAW).coalesce(1).write.mode("overwrite").parquet(path)
+        spark.catalog.refreshByPath(path)
+        loaded = star_jobs.load_batch(star.clean_lines(read_raw_lines(spark, path)), star_dir)
+    assert loaded.fact.count() == 16
+    assert all(r["violations"] == 0 for r in star_jobs.check_keys(loaded).collect())
+
+
+def test_loads_without_a_complete_line(spark, scratch):
+    incomplete = [(None, "A1", "MUG", 1, dt.datetime(2024, 1, 1), 1.0, 1, "France")]
+    empty = star.clean_lines(read_raw_lines(spark, _lines_file(spark, os.path.join(scratch, "none"), incomplete)))
+    some = star.clean_lines(read_raw_lines(spark, _lines_file(spark, os.path.join(scratch, "some"), _rows(0, 5))))
+    star_dir = os.path.join(scratch, "star")
+    assert star_jobs.load_batch(empty, star_dir).fact.count() == 0
+    assert star_jobs.load_batch(some, star_dir).fact.count() == 5
+    assert star_jobs.load_batch(empty, star_dir).fact.count() == 5
+    full = star_jobs.load_star(empty, star_dir)
+    assert (full.fact.count(), full.dates.count()) == (0, 0)
+
+
+def test_a_stopped_run_leaves_stored_tables(spark, scratch, monkeypatch):
+    star_dir = os.path.join(scratch, "star")
+    lines = [star.clean_lines(read_raw_lines(spark, _lines_file(spark, os.path.join(scratch, f"l{n}"), _rows(0, n)))) for n in (6, 9)]
+    star_jobs.load_star(lines[0], star_dir)
+    written = []
+    stage = sinks.stage_version
+
+    def stop_after(limit):
+        def staged(df, target, partition_by=None):
+            if len(written) == limit:
+                raise OSError("the run is stopped here by the test")
+            written.append(target)
+            return stage(df, target, partition_by)
+        return staged
+
+    for limit in range(5):
+        written.clear()
+        monkeypatch.setattr(sinks, "stage_version", stop_after(limit))
+        with pytest.raises(OSError):
+            star_jobs.load_star(lines[1], star_dir)
+        assert star_jobs.read_star(spark, star_dir).fact.count() == 6
+    monkeypatch.setattr(sinks, "stage_version", stage)
+    monkeypatch.setattr(star_jobs, "assert_keys", lambda s: (_ for _ in ()).throw(ValueError("keys fail, by the test")))
+    with pytest.raises(ValueError):
+        star_jobs.load_star(lines[1], star_dir)
+    assert star_jobs.read_star(spark, star_dir).fact.count() == 6
+
+
+def test_a_rerun_over_its_own_result_changes_nothing(spark, scratch):
+    schema = "stock_code string, forecast_month date, predicted_quantity bigint"
+    new = spark.createDataFrame([("a", dt.date(2024, 11, 1), 5), ("a", dt.date(2025, 1, 1), 6)], schema)
+    stored = spark.createDataFrame([("a", dt.date(2024, 11, 1), 1), ("b", None, 2), ("b", None, 2)], schema)
+    target = os.path.join(scratch, "results", "forecasts")
+
+    def run():
+        out = sinks.replace_from(new, target, "forecast_month", dt.date(2025, 1, 1), stored, ["stock_code"])
+        return sorted(map(str, out.collect()))
+
+    first = run()
+    assert len(first) == 4 and run() == first

@@ -126,10 +126,10 @@ def forecast_vs_actual(forecasts: DataFrame, fact: DataFrame, products: DataFram
     and month before the join.
     """
     distinct = forecasts.select("stock_code", "forecast_month", "predicted_quantity").distinct()
-    actual = fact.groupBy("stock_code", F.trunc("sale_date", "month").alias("forecast_month")).agg(
+    actual = fact.groupBy("stock_code", F.trunc("sale_date", "month").alias("month")).agg(
         F.sum("quantity").cast("bigint").alias("actual")
     )
-    joined = distinct.join(actual, ["stock_code", "forecast_month"], "left").join(
+    joined = distinct.withColumn("month", F.trunc("forecast_month", "month")).join(actual, ["stock_code", "month"], "left").join(
         products.select("stock_code", "description"), "stock_code", "left"
     )
     act = F.coalesce(F.col("actual"), F.lit(0).cast("bigint"))
@@ -210,10 +210,10 @@ def customer_forecast_vs_actual(forecasts: DataFrame, fact: DataFrame) -> DataFr
     lines, returns subtract). Identical forecast rows merge; actuals are
     aggregated by customer and month before the join."""
     distinct = forecasts.select("customer_id", "forecast_month", "predicted_amount").distinct()
-    actual = fact.groupBy("customer_id", F.trunc("sale_date", "month").alias("forecast_month")).agg(
+    actual = fact.groupBy("customer_id", F.trunc("sale_date", "month").alias("month")).agg(
         F.sum(F.col("quantity") * F.col("unit_price")).alias("actual")
     )
-    joined = distinct.join(actual, ["customer_id", "forecast_month"], "left")
+    joined = distinct.withColumn("month", F.trunc("forecast_month", "month")).join(actual, ["customer_id", "month"], "left")
     act = F.coalesce(F.col("actual"), F.lit(0.0))
     abs_err = F.abs(F.col("predicted_amount") - act)
     pct = F.when(act > 0, abs_err / act * 100.0)

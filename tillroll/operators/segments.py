@@ -16,6 +16,8 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -618,12 +620,12 @@ def _assign_expr(centroids: list[tuple[int, tuple[float, float, float]]]) -> Col
 
 
 def fit_kmeans(
-    features: DataFrame, k: int, seed: int = 42, max_iter: int = 100, polish_iter: int = 50
+    features: DataFrame, k: int, seed: int = 42, max_iter: int = 100
 ) -> tuple[DataFrame, list[tuple[int, tuple[float, float, float]]]]:
     """Euclidean k-means on the three z columns.
 
     MLlib's k-means|| initialisation and Lloyd iterations run on the
-    executors; a few more Lloyd steps with DataFrame aggregates then reach a
+    executors; Lloyd steps with DataFrame aggregates then go on until they reach a
     fixed point: every centroid is the mean of its members and every member
     is nearest to its own centroid. Clusters are numbered by ascending
     centroid (recency, frequency, monetary); ties go to the smaller id.
@@ -636,7 +638,7 @@ def fit_kmeans(
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vec)
     centers = sorted(tuple(float(x) for x in c) for c in model.clusterCenters())
     cents = [(i, c) for i, c in enumerate(centers)]
-    for _ in range(polish_iter):
+    while True:
         assigned = features.withColumn("cluster_id", _assign_expr(cents).cast("int"))
         rows = assigned.groupBy("cluster_id").agg(*[F.avg(c).alias(c) for c in Z_COLUMNS]).collect()
         means = {r["cluster_id"]: tuple(r[c] for c in Z_COLUMNS) for r in rows}
@@ -666,10 +668,10 @@ def with_centroids(assigned: DataFrame, cents: list[tuple[int, tuple[float, floa
 
 
 def select_k(
-    features: DataFrame, ks: range = range(2, 10), seed: int = 42, max_points: int = 2000
+    features: DataFrame, ks: range = range(2, 10), seed: int = 42
 ) -> tuple[DataFrame, list[dict]]:
-    """Fit k-means for each k and score it by silhouette (on a repeatable
-    sample of ``max_points`` customers). The best score wins; ties take the
+    """Fit k-means for each k and score it over all customers by the silhouette
+    of squared distances, whose cost is linear in customers. The best score wins; ties take the
     smaller k. k at or above the number of distinct points is skipped."""
     from tillroll.session import shared_dir
 
@@ -683,10 +685,10 @@ def select_k(
             continue
         assigned, cents = fit_kmeans(features, k, seed)
         assigned = materialize(assigned)
-        sil = sampled_silhouette(assigned.select("customer_id", "cluster_id", *Z_COLUMNS), max_points).first()
+        points = assigned.select(array_to_vector(F.array(*Z_COLUMNS)).alias("features"), F.col("cluster_id").alias("prediction"))
         sizes = {r["cluster_id"]: r["n"] for r in assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")).collect()}
         scores.append({
-            "k": k, "silhouette": sil["silhouette"], "points": sil["points"], "sampled": sil["sampled"],
+            "k": k, "silhouette": ClusteringEvaluator().evaluate(points), "points": sum(sizes.values()), "sampled": False,
             "centroids": cents, "cluster_sizes": [sizes.get(i, 0) for i in range(k)],
         })
     schema = "k int, silhouette double, points bigint, sampled boolean, chosen boolean"

@@ -1,11 +1,8 @@
 """The nightly scoring run and the jobs that publish its results.
 
-Every chosen analysis is computed in full (and written to the shared
-folder) before any stored table is touched, so a failing analysis fails the
-run and leaves the stored tables as they were. Each result table is then
-swapped in whole (rows dated from the cutoff on replaced), the dashboard
-views are created over the new tables, and the day's KPI snapshot replaces
-any earlier one of the same day.
+Every chosen analysis is computed in full, and every result table, the day's KPIs
+included, is written as a new version that no reader sees yet. One switch then makes all of them
+current. A run that fails or stops before it leaves the stored tables as they were.
 """
 
 from __future__ import annotations
@@ -66,10 +63,8 @@ class RunResult:
 
 
 def _stored(spark: SparkSession, stored: StoredTables, name: str) -> DataFrame | None:
-    path = stored.path(name)
-    if sinks.path_exists(spark, path):
-        return spark.read.parquet(path)
-    return stored.seeds.get(name)
+    current = sinks.read_current(spark, stored.path(name))
+    return stored.seeds.get(name) if current is None else current
 
 
 def publish_views(
@@ -112,7 +107,7 @@ def run_scoring(
         raise ValueError(f"unknown analyses: {sorted(unknown)}")
     as_of = as_of or dt.date.today()
     shared_dir(spark)
-    valid = valid_sales(s.fact).persist()
+    valid = valid_sales(s.fact)
     out = RunResult()
     # 1. Compute everything; nothing stored changes yet.
     if "product_forecasts" in analyses:
@@ -125,29 +120,33 @@ def run_scoring(
         out.segments = materialize(segments_of(valid, s.customers, segment_model, as_of))
         out.cluster_summary = materialize(G.cluster_summary(out.segments, as_of))
     kpis = R.dashboard_kpis(valid, out.product_forecasts, out.customer_forecasts, out.segments, out.rules, as_of)
-    # 2. Swap in the result tables.
+    # 2. Write new versions beside the stored tables.
+    new: dict[str, DataFrame] = {}
+
+    def merge(name: str, rows: DataFrame, date_col: str, keys: list[str] | None = None) -> None:
+        new[name] = sinks.merge_from(rows, _stored(spark, stored, name), date_col, cutoff, keys)
+
     if out.product_forecasts is not None:
-        new = out.product_forecasts.select("stock_code", "forecast_month", "predicted_quantity")
-        out.tables[PRODUCT_FORECASTS] = sinks.replace_from(
-            new, stored.path(PRODUCT_FORECASTS), "forecast_month", cutoff, _stored(spark, stored, PRODUCT_FORECASTS)
-        )
+        rows = out.product_forecasts.select("stock_code", "forecast_month", "predicted_quantity")
+        merge(PRODUCT_FORECASTS, rows, "forecast_month", ["stock_code"])
     if out.customer_forecasts is not None:
-        new = out.customer_forecasts.select("customer_id", "forecast_month", "predicted_amount")
-        out.tables[CUSTOMER_FORECASTS] = sinks.replace_from(
-            new, stored.path(CUSTOMER_FORECASTS), "forecast_month", cutoff, _stored(spark, stored, CUSTOMER_FORECASTS)
-        )
+        rows = out.customer_forecasts.select("customer_id", "forecast_month", "predicted_amount")
+        merge(CUSTOMER_FORECASTS, rows, "forecast_month", ["customer_id"])
     if out.rules is not None:
-        out.tables[RULES] = sinks.replace_from(out.rules, stored.path(RULES), "generated_on", cutoff, _stored(spark, stored, RULES))
+        merge(RULES, out.rules, "generated_on")
     if out.segments is not None:
-        out.tables[SEGMENTS] = sinks.replace_from(out.segments, stored.path(SEGMENTS), "updated_on", cutoff, _stored(spark, stored, SEGMENTS))
-        out.tables[CLUSTER_SUMMARY] = sinks.replace_table(out.cluster_summary, stored.path(CLUSTER_SUMMARY))
-    # 3. Views over the new tables, then the day's KPIs.
+        merge(SEGMENTS, out.segments, "updated_on")
+        new[CLUSTER_SUMMARY] = out.cluster_summary
+    new[KPIS] = sinks.merge_day(kpis, _stored(spark, stored, KPIS), "updated_on", as_of)
+    staged = {name: sinks.stage_version(rows, stored.path(name)) for name, rows in new.items()}
+    out.tables = {name: spark.read.schema(new[name].schema).parquet(path) for name, path in staged.items()}
+    out.kpis = out.tables.pop(KPIS)
+    out.summary = R.run_summary(spark, out.product_forecasts, out.customer_forecasts, out.rules, out.segments)
+    # 3. Switch to all of them at once, then renew the views over them.
+    sinks.switch_versions(spark, stored.results_dir.rstrip("/"), staged)
     out.views = publish_views(
         spark, s.fact, s.customers, s.products, out.segments, out.tables.get(PRODUCT_FORECASTS)
     )
-    out.kpis = sinks.replace_day(kpis, stored.path(KPIS), "updated_on", as_of, _stored(spark, stored, KPIS))
-    out.summary = R.run_summary(spark, out.product_forecasts, out.customer_forecasts, out.rules, out.segments)
-    valid.unpersist()
     return out
 
 
@@ -188,18 +187,24 @@ def publish_dashboard_views(spark: SparkSession, data_dir: str, as_of: dt.date |
     return result.views
 
 
-def replace_product_forecasts(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+def replace_product_forecasts(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, results_dir: str | None = None,
+) -> DataFrame:
     """Stored product forecasts before the cutoff plus the new run's rows."""
     new = forecast_jobs.score_product_forecasts(spark, data_dir).select("stock_code", "forecast_month", "predicted_quantity")
-    target = f"{new_work_dir(spark, 'results')}/{PRODUCT_FORECASTS}"
-    return sinks.replace_from(new, target, "forecast_month", cutoff, I.table(spark, data_dir, "prior_product_forecasts"))
+    target = f"{results_dir or new_work_dir(spark, 'results')}/{PRODUCT_FORECASTS}"
+    prior = I.table(spark, data_dir, "prior_product_forecasts")
+    return sinks.replace_from(materialize(new), target, "forecast_month", cutoff, prior, ["stock_code"])
 
 
-def replace_customer_forecasts(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+def replace_customer_forecasts(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, results_dir: str | None = None,
+) -> DataFrame:
     """Stored customer forecasts before the cutoff plus the new run's rows."""
     new = forecast_jobs.score_customer_forecasts(spark, data_dir).select("customer_id", "forecast_month", "predicted_amount")
-    target = f"{new_work_dir(spark, 'results')}/{CUSTOMER_FORECASTS}"
-    return sinks.replace_from(new, target, "forecast_month", cutoff, I.table(spark, data_dir, "prior_customer_forecasts"))
+    target = f"{results_dir or new_work_dir(spark, 'results')}/{CUSTOMER_FORECASTS}"
+    prior = I.table(spark, data_dir, "prior_customer_forecasts")
+    return sinks.replace_from(materialize(new), target, "forecast_month", cutoff, prior, ["customer_id"])
 
 
 def _all_results(spark: SparkSession, data_dir: str, as_of: dt.date):
@@ -220,7 +225,9 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | None = N
     return R.dashboard_kpis(valid, pf, cf, segs, rules, as_of)
 
 
-def refresh_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def refresh_kpis(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, results_dir: str | None = None,
+) -> DataFrame:
     """Replace the run day's snapshot in the KPI history (default day: the
     history's latest)."""
     history = I.table(spark, data_dir, "kpi_history")
@@ -228,7 +235,7 @@ def refresh_kpis(spark: SparkSession, data_dir: str, as_of: dt.date | None = Non
         as_of = history.agg(F.max("updated_on").alias("d")).first()["d"] or dt.date.today()
     valid, pf, cf, rules, segs = _all_results(spark, data_dir, as_of)
     kpis = R.dashboard_kpis(valid, pf, cf, segs, rules, as_of)
-    target = f"{new_work_dir(spark, 'results')}/{KPIS}"
+    target = f"{results_dir or new_work_dir(spark, 'results')}/{KPIS}"
     return sinks.replace_day(kpis, target, "updated_on", as_of, history)
 
 

@@ -3,11 +3,12 @@
 Layout of a star folder: ``dim_date``, ``dim_customer``, ``dim_product`` and
 ``fact_sales``, each a Parquet table partitioned by ``load_batch``, plus
 ``load_log`` (one row per batch: the line-id range it used, so the next
-batch starts above it without scanning the fact). A full
-load replaces all four tables; an incremental load adds one batch partition
-to each. The fact partition of a batch is written last, so its presence
-means the batch is complete: a repeated run is a no-op and a resumed run
-rewrites exactly its own partitions.
+batch starts above it without scanning the fact). A full load writes new versions
+of all tables, checks their keys and then switches to them in one step. An
+incremental load adds one batch partition to each current version. The fact
+partition of a batch is written last, so its presence means the batch is
+complete: a repeated run is a no-op and a resumed run rewrites exactly its own
+partitions.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from pyspark.sql import functions as F
 from tillroll.operators import star
 from tillroll.plans import inputs as I
 from tillroll.plans.sql_fragments import SALES_FACT
-from tillroll.session import new_work_dir, shared_dir
+from tillroll.session import new_work_dir
 from tillroll.sources import sinks
-from tillroll.sources.tables import table_path
 from tillroll.sources.stage import materialize
 
 DIM_DATE = "dim_date"
@@ -35,16 +35,46 @@ FULL_BATCH = "full"
 ID_SLOT = 1 << 33
 
 
-def star_path(target: str, name: str) -> str:
-    return f"{target.rstrip('/')}/{name}"
+# What a star holds, also while it has no row.
+SCHEMAS = {
+    DIM_DATE: "sale_date date, year int, month int, day int",
+    DIM_CUSTOMER: "customer_id bigint, country string",
+    DIM_PRODUCT: "stock_code string, description string",
+    FACT: "line_id bigint, invoice string, sale_date date, customer_id bigint, stock_code string, "
+          "quantity int, unit_price double",
+    LOAD_LOG: "first_id bigint, next_id bigint",
+}
 
 
-def read_star(spark: SparkSession, target: str) -> I.Star:
-    """The four tables of a star folder (batch column dropped)."""
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(star_path(target, name)).drop(sinks.BATCH_COLUMN)
+def star_path(spark: SparkSession, target: str, name: str) -> str:
+    """The current version of one star table. A new star gets empty tables."""
+    target = target.rstrip("/")
+    current = sinks.published(spark, target)
+    if not current:
+        empty = {t: spark.createDataFrame([], schema) for t, schema in SCHEMAS.items()}
+        _switch(spark, target, _stage(empty, target))
+        current = sinks.published(spark, target)
+    return current[name]
 
-    return I.Star(read(DIM_DATE), read(DIM_CUSTOMER), read(DIM_PRODUCT), read(FACT))
+
+def _stage(tables: dict[str, DataFrame], target: str) -> dict[str, str]:
+    return {name: sinks.stage_version(df.withColumn(sinks.BATCH_COLUMN, F.lit(FULL_BATCH)), f"{target}/{name}",
+                                      [sinks.BATCH_COLUMN]) for name, df in tables.items()}
+
+
+def _switch(spark: SparkSession, target: str, staged: dict[str, str]) -> None:
+    sinks.switch_versions(spark, target, staged)
+
+
+def _read(spark: SparkSession, path: str, name: str, exclude_batch: str | None = None) -> DataFrame:
+    schema = spark.createDataFrame([], SCHEMAS[name]).schema
+    return sinks.read_batches(spark, path, schema, exclude_batch).drop(sinks.BATCH_COLUMN)
+
+
+def read_star(spark: SparkSession, target: str, paths: dict[str, str] | None = None) -> I.Star:
+    """The four tables of a star folder, or of versions at ``paths``."""
+    paths = paths or {name: star_path(spark, target, name) for name in SCHEMAS}
+    return I.Star(*(_read(spark, paths[name], name) for name in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT)))
 
 
 def check_keys(s: I.Star) -> DataFrame:
@@ -59,23 +89,18 @@ def assert_keys(s: I.Star) -> None:
 
 
 def load_star(lines: DataFrame, target: str) -> I.Star:
-    """Full refresh: replace all four star tables from clean lines, then
-    check the keys of what was written."""
+    """Full refresh from clean lines. A star that fails its key checks is never
+    switched to, and the stored one stays."""
     spark = lines.sparkSession
-    shared_dir(spark)
+    target = target.rstrip("/")
     # The dimensions come from one expanded pass, staged (it is
     # dimension-sized); the fact is a second, narrow pass.
-    agg = star.dimensions(lines)
-    dates, customers, products = star.split_dimensions(materialize(agg))
-    fact = star.fact_sales(lines)
-    log = _log_row(spark, 0, lines)
-    for name, df in ((DIM_DATE, dates), (DIM_CUSTOMER, customers), (DIM_PRODUCT, products), (FACT, fact), (LOAD_LOG, log)):
-        sinks.replace_table(
-            df.withColumn(sinks.BATCH_COLUMN, F.lit(FULL_BATCH)), star_path(target, name),
-            partition_by=[sinks.BATCH_COLUMN],
-        )
-    written = read_star(spark, target)
+    dates, customers, products = star.split_dimensions(materialize(star.dimensions(lines)))
+    staged = _stage({DIM_DATE: dates, DIM_CUSTOMER: customers, DIM_PRODUCT: products, FACT: star.fact_sales(lines),
+                     LOAD_LOG: _log_row(spark, 0, lines)}, target)
+    written = read_star(spark, target, staged)
     assert_keys(written)
+    _switch(spark, target, staged)
     return written
 
 
@@ -86,23 +111,21 @@ def _log_row(spark: SparkSession, first_id: int, lines: DataFrame) -> DataFrame:
 
 
 def next_line_id(spark: SparkSession, target: str, exclude_batch: str | None = None) -> int:
-    """The first id a new batch may use: above every stored batch's range
-    (from the load log; a star without one is scanned once)."""
-    log = sinks.read_batches(spark, star_path(target, LOAD_LOG), exclude_batch=exclude_batch)
-    if log is not None:
-        top = log.agg(F.max("next_id").alias("m")).first()["m"]
-        return 0 if top is None else int(top)
-    stored = sinks.read_batches(spark, star_path(target, FACT), exclude_batch=exclude_batch)
-    if stored is None:
-        return 0
-    top = stored.agg(F.max("line_id").alias("m")).first()["m"]
-    return 0 if top is None else int(top) + 1
+    """The first id a new batch may use: above every stored batch's range."""
+    log = _read(spark, star_path(spark, target, LOAD_LOG), LOAD_LOG, exclude_batch)
+    return int(log.agg(F.max("next_id")).first()[0] or 0)
 
 
 def batch_id_of(lines: DataFrame) -> str:
-    """A name for a batch: a digest of the files it reads."""
-    files = sorted(lines.inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    """A name for a batch: a digest of the path, size and modification time of
+    its files. A new file under a used path is a new batch."""
+    spark = lines.sparkSession
+    found = []
+    for path in sorted(lines.inputFiles()):
+        file = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(path))
+        status = file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file)
+        found.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(found).encode()).hexdigest()[:16]
 
 
 def load_batch(lines: DataFrame, target: str, batch_id: str | None = None) -> I.Star:
@@ -110,21 +133,21 @@ def load_batch(lines: DataFrame, target: str, batch_id: str | None = None) -> I.
 
     Dimensions get only unseen keys (first line in source order wins);
     every batch line is appended to the fact with new line ids above the
-    stored ones. Safe to repeat or resume.
+    stored ones. Safe to repeat or resume. A batch without lines adds nothing.
     """
     spark = lines.sparkSession
     batch_id = batch_id or batch_id_of(lines)
-    fact_path = star_path(target, FACT)
-    if sinks.path_exists(spark, f"{fact_path}/{sinks.BATCH_COLUMN}={batch_id}"):
-        return read_star(spark, target)
+    paths = {name: star_path(spark, target, name) for name in SCHEMAS}
+    if sinks.path_exists(spark, f"{paths[FACT]}/{sinks.BATCH_COLUMN}={batch_id}"):
+        return read_star(spark, target, paths)
     dates, customers, products = star.split_dimensions(materialize(star.dimensions(lines), "batch-dims"))
-    sinks.insert_if_absent(dates, star_path(target, DIM_DATE), ["sale_date"], batch_id)
-    sinks.insert_if_absent(customers, star_path(target, DIM_CUSTOMER), ["customer_id"], batch_id)
-    sinks.insert_if_absent(products, star_path(target, DIM_PRODUCT), ["stock_code"], batch_id)
+    sinks.insert_if_absent(dates, paths[DIM_DATE], ["sale_date"], batch_id)
+    sinks.insert_if_absent(customers, paths[DIM_CUSTOMER], ["customer_id"], batch_id)
+    sinks.insert_if_absent(products, paths[DIM_PRODUCT], ["stock_code"], batch_id)
     first_id = next_line_id(spark, target, exclude_batch=batch_id)
-    sinks.write_batch(_log_row(spark, first_id, lines), star_path(target, LOAD_LOG), batch_id)
-    sinks.write_batch(star.fact_sales(lines, first_id=first_id), fact_path, batch_id)
-    return read_star(spark, target)
+    sinks.write_batch(_log_row(spark, first_id, lines), paths[LOAD_LOG], batch_id)
+    sinks.write_batch(star.fact_sales(lines, first_id=first_id), paths[FACT], batch_id)
+    return read_star(spark, target, paths)
 
 
 # ---------------------------------------------------------------- jobs
@@ -166,11 +189,11 @@ def incremental_star_load(spark: SparkSession, data_dir: str, target: str | None
 
 
 def _merge_dimension(spark: SparkSession, data_dir: str, name: str, build, keys: list[str], target: str | None) -> DataFrame:
-    target = target or new_work_dir(spark, name)
+    target = target or f"{new_work_dir(spark, 'dimension')}/{name}"
     stored = build(I.clean_lines(spark, data_dir))
     sinks.replace_table(stored.withColumn(sinks.BATCH_COLUMN, F.lit(FULL_BATCH)), target, [sinks.BATCH_COLUMN])
     batch_lines = I.clean_lines(spark, data_dir, I.LATE_LINES)
-    return sinks.insert_if_absent(build(batch_lines), target, keys, batch_id_of(batch_lines))
+    return sinks.insert_if_absent(build(batch_lines), sinks.current_path(spark, target), keys, batch_id_of(batch_lines))
 
 
 def merge_customer_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -183,10 +206,6 @@ def merge_product_dimension(spark: SparkSession, data_dir: str, target: str | No
     return _merge_dimension(spark, data_dir, DIM_PRODUCT, star.dim_product, ["stock_code"], target).select("stock_code", "description")
 
 
-def raw_table_path(data_dir: str, name: str = I.RAW_LINES) -> str:
-    return table_path(data_dir, name)
-
-
 # ---------------------------------------------------------------- SQL statements of the jobs
 
 CALENDAR_DATES_SQL = f"""

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.constants import RAW_COLUMNS
 from tillroll.operators import star
-from tillroll.plans.star_jobs import FACT, load_batch, read_star
+from tillroll.plans.star_jobs import load_batch, read_star
 from tillroll.sources import sinks
 from tillroll.sources.tables import SOURCE_FILE, SOURCE_ROW
 
@@ -83,8 +83,6 @@ def stream_star_load(spark: SparkSession, landing_dir: str, star_dir: str, check
     """Load everything landed so far, then return the fact."""
     query = start_star_load(spark, landing_dir, star_dir, checkpoint_dir)
     query.awaitTermination()
-    if not sinks.path_exists(spark, f"{star_dir.rstrip('/')}/{FACT}"):
-        return spark.createDataFrame([], star.fact_sales(spark.createDataFrame([], RAW_SCHEMA)).schema)
     return read_star(spark, star_dir).fact.select(*star.FACT_COLUMNS)
 
 
