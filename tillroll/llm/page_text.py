@@ -247,7 +247,7 @@ def fit_page_model(spark: SparkSession, pages: int = TRAINING_PAGES, seed: int =
             label[tree.parent[i]] = max(label[tree.parent[i]], label[i])
         features.append(node_features(tree))
         labels += label
-    rows = pd.DataFrame({"features": list(np.concatenate(features)), "label": labels})
+    rows = list(zip(np.concatenate(features).tolist(), labels, strict=True))
     nodes = spark.createDataFrame(rows, "features array<double>, label double").coalesce(2)
     model = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.3, seed=seed).fit(
         nodes.select(array_to_vector("features").alias("features"), "label"))
