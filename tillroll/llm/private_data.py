@@ -124,11 +124,12 @@ def telling_words(beside: DataFrame, docs: DataFrame) -> DataFrame:
     passage are one piece of evidence, so a pair needs ``MIN_CONTEXTS`` different
     surroundings.
     """
-    pairs = (beside.groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts"),
+    pairs = materialize(beside.groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts"),
                                                   F.count_distinct("row").alias("both"))
-             .where(F.col("contexts") >= MIN_CONTEXTS))
+             .where(F.col("contexts") >= MIN_CONTEXTS), "pairs")
     entities = beside.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    wanted = pairs.select("word").distinct()
+    # Written first: Spark then knows its size, and texts are not shuffled for a short list.
+    wanted = materialize(pairs.select("word").distinct(), "wanted")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     corpus = (docs.select(F.explode(words).alias("word")).join(wanted, "word")
               .groupBy("word").agg(F.count("*").alias("with_word")))
