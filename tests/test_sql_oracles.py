@@ -21,6 +21,11 @@ CASES = [
     ("top_items", SJ.top_items, SJ.TOP_ITEMS_BY_LINES_SQL),
     ("dim_date", TJ.dim_date, TJ.CALENDAR_DATES_SQL),
     ("check_star_keys", TJ.check_star_keys, TJ.STAR_KEY_CHECKS_SQL),
+    ("audit_star_load", TJ.audit_star_load, TJ.LOAD_AUDIT_SQL),
+    ("match_returns", SJ.match_returns, SJ.RETURNS_WITH_PURCHASES_SQL),
+    ("kpi_trend", RUN.kpi_trend, RUN.KPI_CHANGES_SQL),
+    ("recommend_products", lambda spark, folder: BJ.recommend_products(spark, folder).drop("description"),
+     BJ.SUGGESTED_PRODUCTS_SQL),
     ("fill_months", FJ.fill_months, FJ.GAP_FILLED_UNITS_SQL),
     ("trailing_mean", FJ.trailing_mean, FJ.TRAILING_MEAN_UNITS_SQL),
     ("product_fallback_forecast", FJ.product_fallback_forecast, FJ.PRODUCT_FALLBACK_UNITS_SQL),
@@ -65,7 +70,7 @@ def test_job_matches_sql(spark, sf01, con, name, job, sql):
     assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ("rfm", "assign_clusters", "multi_line_baskets", "top_item_baskets", "fill_months", "segment_migration", "association_rules")], ids=lambda c: c if isinstance(c, str) else "")
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ("rfm", "assign_clusters", "multi_line_baskets", "top_item_baskets", "fill_months", "segment_migration", "association_rules", "audit_star_load", "match_returns", "kpi_trend")], ids=lambda c: c if isinstance(c, str) else "")
 def test_job_matches_sql_on_odd_rows(spark, data_root, name, job, sql):
     """The copy with nulls, repeated rows and repeated keys."""
     import os

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import round_half_even
+from tillroll.functions.constants import NON_PRODUCT_CODES
 from tillroll.operators.sales import keep_keys
 from tillroll.sources.stage import materialize
 
@@ -52,11 +53,13 @@ def top_item_baskets(lines: DataFrame, top: DataFrame) -> DataFrame:
 
 def basket_stats(baskets: DataFrame) -> DataFrame:
     """Basket count, distinct items, total memberships and mean size."""
-    members = baskets.select("invoice", F.explode_outer("items").alias("item"))
-    one_row = members.agg(
-        F.countDistinct("invoice").cast("bigint").alias("baskets"),
-        F.countDistinct("item").cast("bigint").alias("distinct_items"),
-        F.count("item").cast("bigint").alias("memberships"),
+    members = baskets.select(F.posexplode_outer("items").alias("at", "item"))
+    per_item = members.groupBy("item").agg(
+        F.count("item").alias("n"), F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("first"))
+    one_row = per_item.agg(
+        F.coalesce(F.sum("first"), F.lit(0)).cast("bigint").alias("baskets"),
+        F.count("item").cast("bigint").alias("distinct_items"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("memberships"),
     )
     return one_row.select(
         "baskets", "distinct_items", "memberships",
@@ -260,3 +263,28 @@ def mine_rules(
         "min_support double, min_lift double, baskets bigint, itemsets bigint, rules bigint",
     )
     return rules, summary
+
+
+def recommend_products(
+    rules: DataFrame, valid: DataFrame, products: DataFrame, excluded: tuple[str, ...] = NON_PRODUCT_CODES
+) -> DataFrame:
+    """Products that rules suggest to each customer and the customer never bought.
+
+    A rule applies if the customer bought all its antecedents, over all
+    invoices. Rules collapse first to the best one per antecedent set and
+    product, and lines to one row per customer and product.
+    """
+    bought = materialize(valid.select("customer_id", "stock_code").distinct(), "bought")
+    best = materialize(
+        rules.select("antecedents", F.struct("lift", "confidence").alias("best"), F.explode("consequents").alias("stock_code"))
+        .filter(~F.col("stock_code").isin(list(excluded)))
+        .groupBy("antecedents", "stock_code").agg(F.max("best").alias("best")), "best-rules")
+    needed = best.select("antecedents").distinct().select("antecedents", F.explode("antecedents").alias("stock_code"))
+    applies = (bought.join(needed, "stock_code").groupBy("customer_id", "antecedents").agg(F.count(F.lit(1)).alias("n"))
+               .filter(F.col("n") == F.size("antecedents")))
+    offered = (applies.join(best, "antecedents").groupBy("customer_id", "stock_code").agg(F.max("best").alias("best"))
+               .join(bought, ["customer_id", "stock_code"], "left_anti"))
+    order = Window.partitionBy("customer_id").orderBy(F.col("best").desc(), "stock_code")
+    return (offered.withColumn("position", F.row_number().over(order))
+            .join(products.select("stock_code", "description"), "stock_code", "left")
+            .select("customer_id", "position", "stock_code", "description", "best.lift", "best.confidence"))

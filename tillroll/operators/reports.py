@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import round_half_even
@@ -86,14 +86,14 @@ def cluster_monthly_sales(fact: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def approx_cluster_monthly_buyers(fact: DataFrame, segments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per month and cluster: buyers estimated by HyperLogLog++, exact lines."""
-    per_customer = fact.groupBy("customer_id", F.trunc("sale_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-    joined = per_customer.join(_active_clusters(segments), "customer_id")
-    return joined.groupBy("month", "cluster_id").agg(
+    """Per month and cluster: buyers estimated by HyperLogLog++, exact lines.
+
+    Lines go straight into the sketches; customers are never made distinct.
+    """
+    lines = fact.select("customer_id", F.trunc("sale_date", "month").alias("month"))
+    return lines.join(_active_clusters(segments), "customer_id").groupBy("month", "cluster_id").agg(
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("active_customers"),
-        F.sum("lines").cast("bigint").alias("transactions"),
+        F.count(F.lit(1)).cast("bigint").alias("transactions"),
     )
 
 
@@ -105,17 +105,14 @@ def cluster_product_sales(fact: DataFrame, segments: DataFrame, products: DataFr
         F.sum("unit_price").alias("price_sum"),
         F.count(F.lit(1)).alias("lines"),
     )
-    joined = per_customer.join(_active_clusters(segments), "customer_id").join(
-        products.select("stock_code", "description"), "stock_code"
-    )
+    joined = per_customer.join(_active_clusters(segments), "customer_id")
     out = joined.groupBy("cluster_id", "stock_code").agg(
         F.first("cluster_name").alias("cluster_name"),
-        F.first("description").alias("description"),
         F.sum("units").cast("bigint").alias("total_units"),
         F.sum("sales").alias("total_sales"),
         F.count(F.lit(1)).cast("bigint").alias("buyers"),
         (F.sum("price_sum") / F.sum("lines")).alias("avg_price"),
-    )
+    ).join(products.select("stock_code", "description"), "stock_code")
     return out.select("cluster_id", "cluster_name", "stock_code", "description", "total_units", "total_sales", "buyers", "avg_price")
 
 
@@ -221,3 +218,18 @@ def customer_forecast_vs_actual(forecasts: DataFrame, fact: DataFrame) -> DataFr
         "customer_id", "forecast_month", "predicted_amount",
         act.alias("actual_amount"), abs_err.alias("abs_error"), pct.alias("pct_error"),
     )
+
+
+def kpi_trend(snapshots: DataFrame) -> DataFrame:
+    """Change of every KPI since the last earlier day that has it.
+
+    Of a day written more than once, only the latest write counts, as a whole.
+    """
+    latest = snapshots.groupBy("updated_on").agg(F.max("written_at").alias("written_at"))
+    days = snapshots.join(latest, ["updated_on", "written_at"]).select("kpi_name", "category", "updated_on", "value").distinct()
+    by_day = Window.partitionBy("kpi_name").orderBy("updated_on")
+    change = F.col("value") - F.col("previous_value")
+    return (days.withColumn("previous_on", F.lag("updated_on").over(by_day))
+            .withColumn("previous_value", F.lag("value").over(by_day))
+            .select("kpi_name", "category", "updated_on", "value", "previous_on", "previous_value", change.alias("change"),
+                    F.when(F.col("previous_value") != 0, 100 * change / F.col("previous_value")).alias("pct_change")))

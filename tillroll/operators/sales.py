@@ -121,3 +121,28 @@ def keep_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     safe and avoids shuffling ``df``.
     """
     return df.join(F.broadcast(keys.select(key)), key, "left_semi")
+
+
+def match_returns(fact: DataFrame) -> DataFrame:
+    """Every returned line with the customer's latest earlier purchase of the
+    same product.
+
+    Purchases collapse to one row per customer, product and day (the greatest
+    invoice). Returns then look back over them in date order, in one pass that
+    holds a single row: no customer or product has to fit in memory.
+    """
+    keys = ["customer_id", "stock_code"]
+    bought = valid_sales(fact).groupBy(*keys, "sale_date").agg(F.max("invoice").alias("invoice")).select(
+        *keys, "sale_date", F.struct("invoice", "sale_date").alias("purchase"))
+    returned = fact.filter((F.col("quantity") < 0) & F.col("invoice").startswith("C")).select(
+        *keys, "sale_date", F.struct("invoice", "quantity", "unit_price").alias("back"))
+    # Purchases come before returns of the same day.
+    in_order = Window.partitionBy(*keys).orderBy("sale_date", F.col("back").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    matched = bought.unionByName(returned, allowMissingColumns=True).withColumn(
+        "purchase", F.last("purchase", ignorenulls=True).over(in_order))
+    return matched.filter(F.col("back").isNotNull()).select(
+        F.col("back.invoice").alias("return_invoice"), F.col("sale_date").alias("return_date"), *keys,
+        (-F.col("back.quantity").cast("bigint")).alias("returned_units"), F.col("back.unit_price").alias("unit_price"),
+        F.col("purchase.invoice").alias("purchase_invoice"), F.col("purchase.sale_date").alias("purchase_date"),
+        F.datediff("sale_date", "purchase.sale_date").alias("days_to_return"))

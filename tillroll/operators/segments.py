@@ -383,6 +383,12 @@ SEGMENT_COLUMNS = (
 )
 
 
+NO_SEGMENTS = (
+    "customer_id bigint, cluster_id int, cluster_name string, recency int, frequency bigint, total_amount double, "
+    "first_purchase date, last_purchase date, total_orders bigint, total_units bigint, avg_line_amount double, "
+    "tenure_days int, country string, updated_on date, active boolean")
+
+
 def customer_segments(
     assigned: DataFrame, profile: DataFrame, labels: DataFrame, as_of: dt.date | Column
 ) -> DataFrame:

@@ -9,7 +9,9 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.constants import RAW_COLUMNS
@@ -38,8 +40,16 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, subset: list[str] | tuple[str, ...] | None = None) -> DataFrame:
-    """Drop rows with a null in any column of ``subset`` (default: the raw columns)."""
-    return df.na.drop("any", subset=list(subset or RAW_COLUMNS))
+    """Drop rows with a null in any column of ``subset`` (default: the raw
+    columns). NaN counts as missing. The null tests reach the Parquet scan."""
+    return df.filter(is_complete(df, subset))
+
+
+def is_complete(df: DataFrame, subset: list[str] | tuple[str, ...] | None = None) -> Column:
+    """True for rows that ``drop_incomplete`` keeps."""
+    tests = [F.col(c).isNotNull() for c in subset or RAW_COLUMNS]
+    tests += [~F.isnan(c) for c, kind in df.dtypes if c in (subset or RAW_COLUMNS) and kind in ("double", "float")]
+    return reduce(lambda a, b: a & b, tests)
 
 
 def cast_sales(df: DataFrame) -> DataFrame:
@@ -89,11 +99,15 @@ def fact_sales(lines: DataFrame, with_line_id: bool = True, first_id: int | None
     return lines.select(*cols)
 
 
-def _first_in_source_order(lines: DataFrame, key: str, value: str, key_alias: str, value_alias: str) -> DataFrame:
-    order = F.struct(F.col(SOURCE_FILE), F.col(SOURCE_ROW))
-    return lines.groupBy(F.col(key).alias(key_alias)).agg(
-        F.min_by(F.col(value), order).alias(value_alias)
-    )
+def _first_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The first ``value`` in source order per key.
+
+    Lines first collapse to one row per key, value and file, with the smallest
+    row number. That is a hash aggregation; picking a text by its order
+    directly would sort all lines.
+    """
+    firsts = rows.groupBy(*keys, value, SOURCE_FILE).agg(F.min(SOURCE_ROW).alias(SOURCE_ROW))
+    return firsts.groupBy(*keys).agg(F.min_by(value, F.struct(SOURCE_FILE, SOURCE_ROW)).alias(value))
 
 
 def dim_date(lines: DataFrame) -> DataFrame:
@@ -109,12 +123,12 @@ def dim_date(lines: DataFrame) -> DataFrame:
 
 def dim_customer(lines: DataFrame) -> DataFrame:
     """One row per customer; the country of its first line in source order."""
-    return _first_in_source_order(lines, "customer_id", "country", "customer_id", "country")
+    return _first_values(lines, ["customer_id"], "country")
 
 
 def dim_product(lines: DataFrame) -> DataFrame:
     """One row per stock code (exact, case-sensitive); the first description."""
-    return _first_in_source_order(lines, "stockcode", "description", "stock_code", "description")
+    return _first_values(lines.withColumnRenamed("stockcode", "stock_code"), ["stock_code"], "description")
 
 
 def dimensions(lines: DataFrame) -> DataFrame:
@@ -126,7 +140,6 @@ def dimensions(lines: DataFrame) -> DataFrame:
     each row carries only the value its dimension needs. The result is
     dimension-sized; split it with ``split_dimensions``.
     """
-    order = F.struct(F.col(SOURCE_FILE), F.col(SOURCE_ROW))
     parts = F.array(
         F.struct(F.lit(0).alias("kind"), F.col("customer_id").cast("string").alias("key"), F.col("country").alias("value")),
         F.struct(F.lit(1).alias("kind"), F.col("stockcode").alias("key"), F.col("description").alias("value")),
@@ -135,7 +148,7 @@ def dimensions(lines: DataFrame) -> DataFrame:
     rows = lines.select(SOURCE_FILE, SOURCE_ROW, F.explode(parts).alias("e")).select(
         "e.kind", "e.key", "e.value", SOURCE_FILE, SOURCE_ROW
     )
-    return rows.groupBy("kind", "key").agg(F.min_by("value", order).alias("value"))
+    return _first_values(rows, ["kind", "key"], "value")
 
 
 def split_dimensions(agg: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -168,8 +181,10 @@ def check_star_keys(
         ).select(F.lit(name).alias("check_name"), "violations")
 
     def fk(dim: DataFrame, key: str, name: str) -> DataFrame:
-        orphans = fact.select(key).join(dim.select(key), key, "left_anti")
-        return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+        # One row per key before the join, so a hot key costs no more than others.
+        used = fact.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+        orphans = used.join(dim.select(key), key, "left_anti")
+        return orphans.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("violations")).select(
             F.lit(name).alias("check_name"), "violations"
         )
 
@@ -186,3 +201,30 @@ def check_star_keys(
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def audit_load(raw: DataFrame) -> DataFrame:
+    """Per month of typed raw lines: lines that a load keeps and leaves out, with
+    their amounts, and exact repeats among the kept ones.
+
+    Equal lines collapse first, so later steps carry one row for any number
+    of repeats. Lines without a date form the month null; a missing quantity
+    or price makes the amount 0.
+    """
+    lines = raw.groupBy(*RAW_TYPES).agg(F.count(F.lit(1)).alias("n"))
+    loaded, n = is_complete(raw), F.col("n")
+    amount = F.coalesce(F.col("quantity") * F.col("price"), F.lit(0.0))
+
+    def count(test: Column) -> Column:
+        return F.sum(F.when(test, n).otherwise(0))
+
+    def total(test: Column, value: Column) -> Column:
+        return F.sum(F.when(test, value).otherwise(0.0))
+
+    return lines.groupBy(F.trunc("invoicedate", "month").alias("month")).agg(
+        F.sum("n").alias("raw_lines"), count(loaded).alias("loaded_lines"), count(~loaded).alias("rejected_lines"),
+        count(F.col("customer_id").isNull()).alias("no_customer"),
+        count(F.col("description").isNull()).alias("no_description"),
+        total(~loaded, n * amount).alias("rejected_amount"),
+        (count(loaded) - F.count(F.when(loaded, 1))).alias("repeated_lines"),
+        total(loaded, (n - 1) * amount).alias("repeated_amount"))

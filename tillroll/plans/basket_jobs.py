@@ -11,7 +11,7 @@ from tillroll.operators import sales as S
 from tillroll.operators import star
 from tillroll.plans import inputs as I
 from tillroll.plans.sales_jobs import PRODUCT_LINES_SQL, TOP_ITEMS_BY_LINES_SQL
-from tillroll.plans.sql_fragments import VALID_SALES
+from tillroll.plans.sql_fragments import NON_PRODUCT_LIST, VALID_SALES
 from tillroll.sources import sinks
 
 MIN_SUPPORT = 0.01
@@ -88,6 +88,13 @@ def mine_association_rules(spark: SparkSession, data_dir: str, as_of: dt.date |
     return published_rules(I.valid(spark, data_dir), as_of or dt.date.today())
 
 
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the mined rules suggest to every customer, best first."""
+    lines = I.clean_lines(spark, data_dir)
+    valid = S.valid_sales(star.fact_sales(lines, with_line_id=False))
+    return B.recommend_products(association_rules(spark, data_dir), valid, star.dim_product(lines))
+
+
 def explore_top_item_rules(spark: SparkSession, data_dir: str, n_items: int = 100, n: int = 15) -> DataFrame:
     """Best rules over baskets of the most common products, described."""
     lines = I.clean_lines(spark, data_dir)
@@ -170,6 +177,23 @@ SELECT antecedents, consequents, antecedent_support, consequent_support, support
 FROM m
 """
 
+SUGGESTED_PRODUCTS_SQL = f"""
+WITH r AS ({ASSOCIATION_RULES_SQL}),
+owned AS (SELECT customer_id, list(DISTINCT stock_code) AS codes FROM ({VALID_SALES}) v GROUP BY customer_id),
+offered AS (
+  SELECT o.customer_id, unnest(r.consequents) AS stock_code, o.codes, r.lift, r.confidence
+  FROM owned o JOIN r ON list_has_all(o.codes, r.antecedents)
+),
+best AS (
+  SELECT customer_id, stock_code, lift, confidence FROM offered
+  WHERE NOT list_contains(codes, stock_code) AND stock_code NOT IN ({NON_PRODUCT_LIST})
+  QUALIFY row_number() OVER (PARTITION BY customer_id, stock_code ORDER BY lift DESC, confidence DESC) = 1
+)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY lift DESC, confidence DESC, stock_code) AS INT)
+  AS position, stock_code, lift, confidence
+FROM best
+"""
+
 TOP_RULES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY lift DESC, confidence DESC, antecedents, consequents) AS INT) AS rank,
   antecedents, consequents, support, confidence, lift

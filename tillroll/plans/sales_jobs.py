@@ -67,8 +67,26 @@ def top_items(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     return S.top_items(S.product_lines(I.fact(spark, data_dir)), n)
 
 
+def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned lines with the purchase that they most likely undo: what comes
+    back, and how soon."""
+    return S.match_returns(I.fact(spark, data_dir))
+
+
 # ---------------------------------------------------------------- SQL statements of the jobs
 
+RETURNS_WITH_PURCHASES_SQL = f"""
+WITH back AS (SELECT * FROM ({SALES_FACT}) f WHERE quantity < 0 AND invoice LIKE 'C%'),
+bought AS (
+  SELECT customer_id, stock_code, sale_date, max(invoice) AS invoice FROM ({VALID_SALES}) v GROUP BY ALL
+)
+SELECT r.invoice AS return_invoice, r.sale_date AS return_date, r.customer_id, r.stock_code,
+  -CAST(r.quantity AS BIGINT) AS returned_units, r.unit_price, b.invoice AS purchase_invoice,
+  b.sale_date AS purchase_date, CAST(r.sale_date - b.sale_date AS INT) AS days_to_return
+FROM back r ASOF LEFT JOIN bought b
+  ON r.customer_id = b.customer_id AND r.stock_code = b.stock_code AND r.sale_date >= b.sale_date
+"""
+
 COMPLETE_RAW_LINES_SQL = COMPLETE_LINES
 
 VALID_SALES_SQL = VALID_SALES

@@ -17,7 +17,7 @@ from tillroll.operators import reports as R
 from tillroll.operators import segments as G
 from tillroll.operators import star
 from tillroll.operators.sales import valid_sales
-from tillroll.plans import forecast_jobs, inputs as I
+from tillroll.plans import forecast_jobs, inputs as I, star_jobs
 from tillroll.plans.basket_jobs import load_or_mine_rules, published_rules
 from tillroll.plans.segment_jobs import NAMED_SEGMENTS_SQL, segments_of
 from tillroll.plans.sql_fragments import ASSIGNED_POINTS, SALES_FACT
@@ -67,23 +67,34 @@ def _stored(spark: SparkSession, stored: StoredTables, name: str) -> DataFrame |
     return stored.seeds.get(name) if current is None else current
 
 
-def publish_views(
-    spark: SparkSession, fact: DataFrame, customers: DataFrame, products: DataFrame,
-    segments: DataFrame | None, forecasts: DataFrame | None,
-) -> DataFrame:
-    """Create or replace the dashboard views that the run can back, and
-    report their sizes. Cluster views need segments of this run; the
-    accuracy view needs the product forecast table."""
-    made = []
+def dashboard_tables(
+    s: I.Star, segments: DataFrame | None, stored_segments: DataFrame | None, forecasts: DataFrame | None,
+) -> dict[str, DataFrame]:
+    """What the dashboard views show, as far as the run can back them.
+
+    The two cluster views need segments of this run. Customer metrics also come
+    from stored segments (of their latest day), the accuracy view from the
+    product forecast table of this run."""
+    made = {}
     if segments is not None:
-        R.customer_metrics(segments, customers).createOrReplaceTempView("customer_metrics")
-        R.cluster_monthly_sales(fact, segments).createOrReplaceTempView("cluster_monthly_sales")
-        R.cluster_product_sales(fact, segments, products).createOrReplaceTempView("cluster_product_sales")
-        made += ["customer_metrics", "cluster_monthly_sales", "cluster_product_sales"]
+        made["cluster_monthly_sales"] = R.cluster_monthly_sales(s.fact, segments)
+        made["cluster_product_sales"] = R.cluster_product_sales(s.fact, segments, s.products)
+    elif stored_segments is not None:
+        latest = stored_segments.agg(F.max("updated_on")).first()[0]
+        segments = stored_segments.filter(F.col("updated_on") == F.lit(latest))
+    if segments is not None:
+        made["customer_metrics"] = R.customer_metrics(segments, s.customers)
     if forecasts is not None:
-        R.forecast_vs_actual(forecasts, fact, products).createOrReplaceTempView("forecast_vs_actual")
-        made.append("forecast_vs_actual")
-    rows = [(name, spark.table(name).count()) for name in made]
+        made["forecast_vs_actual"] = R.forecast_vs_actual(forecasts, s.fact, s.products)
+    return made
+
+
+def publish_views(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Create or replace a catalog view over each written table, which later
+    sessions on the same catalog can read, and report their sizes."""
+    for name, path in paths.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    rows = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, "view_name string, row_count bigint")
 
 
@@ -138,23 +149,26 @@ def run_scoring(
         merge(SEGMENTS, out.segments, "updated_on")
         new[CLUSTER_SUMMARY] = out.cluster_summary
     new[KPIS] = sinks.merge_day(kpis, _stored(spark, stored, KPIS), "updated_on", as_of)
+    stored_segments = None if SEGMENTS in new else _stored(spark, stored, SEGMENTS)
     staged = {name: sinks.stage_version(rows, stored.path(name)) for name, rows in new.items()}
     out.tables = {name: spark.read.schema(new[name].schema).parquet(path) for name, path in staged.items()}
     out.kpis = out.tables.pop(KPIS)
     out.summary = R.run_summary(spark, out.product_forecasts, out.customer_forecasts, out.rules, out.segments)
-    # 3. Switch to all of them at once, then renew the views over them.
-    sinks.switch_versions(spark, stored.results_dir.rstrip("/"), staged)
-    out.views = publish_views(
-        spark, s.fact, s.customers, s.products, out.segments, out.tables.get(PRODUCT_FORECASTS)
-    )
+    shown = dashboard_tables(s, out.segments, stored_segments, out.tables.get(PRODUCT_FORECASTS))
+    views = {name: sinks.stage_version(rows, stored.path(name)) for name, rows in shown.items()}
+    # 3. Switch to all of them at once, then point the views to them.
+    sinks.switch_versions(spark, stored.results_dir.rstrip("/"), staged | views)
+    out.views = publish_views(spark, views)
     return out
 
 
 # ---------------------------------------------------------------- jobs
 
 
-def _star_and_models(spark: SparkSession, data_dir: str) -> tuple[I.Star, DataFrame, G.SegmentModel | None]:
-    s = I.star_of(spark, data_dir)
+def _star_and_models(
+    spark: SparkSession, data_dir: str, star_dir: str | None = None
+) -> tuple[I.Star, DataFrame, G.SegmentModel | None]:
+    s = star_jobs.read_star(spark, star_dir) if star_dir else I.star_of(spark, data_dir)
     models = I.table(spark, data_dir, "forecast_models")
     seg = G.load_segment_model(I.table(spark, data_dir, "segment_models"), I.table(spark, data_dir, "segment_centroids"))
     return s, models, seg
@@ -171,11 +185,35 @@ def _seeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def nightly_scoring_run(
     spark: SparkSession, data_dir: str, analyses: tuple[str, ...] = ALL_ANALYSES,
     as_of: dt.date | None = None, cutoff: dt.date = CUTOFF, results_dir: str | None = None,
+    star_dir: str | None = None,
 ) -> DataFrame:
-    """The scoring entry point; returns the run summary."""
-    s, models, seg = _star_and_models(spark, data_dir)
+    """The scoring entry point; returns the run summary. ``star_dir`` names a
+    stored star to score from, instead of the raw export."""
+    s, models, seg = _star_and_models(spark, data_dir, star_dir)
+    stored = StoredTables(results_dir or new_work_dir(spark, "results"), _seeds(spark, data_dir))
+    rules = sinks.current_path(spark, stored.path(RULES))
+    return run_scoring(spark, s, stored, models, seg, analyses, as_of, cutoff, rules).summary
+
+
+def daily_load_and_score(
+    spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 4, 4), cutoff: dt.date = CUTOFF,
+    star_dir: str | None = None, results_dir: str | None = None,
+) -> DataFrame:
+    """The whole daily run: load the later export into the stored star, score
+    all analyses from it, publish everything and return the day's KPIs.
+
+    The star is first built from the full export if the folder holds none. A
+    repeated run finds its batch loaded and its rules mined, and changes nothing.
+    """
+    star_dir = star_dir or new_work_dir(spark, "star")
+    if not sinks.published(spark, star_dir.rstrip("/")):
+        star_jobs.load_star(I.clean_lines(spark, data_dir), star_dir)
+    star_jobs.load_batch(I.clean_lines(spark, data_dir, I.LATE_LINES), star_dir)
+    s, models, seg = _star_and_models(spark, data_dir, star_dir)
     stored = StoredTables(results_dir or new_work_dir(spark, "results"), _seeds(spark, data_dir))
-    return run_scoring(spark, s, stored, models, seg, analyses, as_of, cutoff).summary
+    rules = sinks.current_path(spark, stored.path(RULES))
+    result = run_scoring(spark, s, stored, models, seg, ALL_ANALYSES, as_of, cutoff, rules)
+    return result.kpis.filter(F.col("updated_on") == F.lit(as_of)).select("kpi_name", "value", "category", "updated_on")
 
 
 def publish_dashboard_views(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -307,8 +345,27 @@ def export_segment_csv(spark: SparkSession, data_dir: str, path: str | None = No
     return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
 
 
+def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of every dashboard KPI."""
+    return R.kpi_trend(I.table(spark, data_dir, "kpi_snapshots"))
+
+
 # ---------------------------------------------------------------- SQL statements of the jobs
 
+KPI_CHANGES_SQL = """
+WITH days AS (
+  SELECT DISTINCT kpi_name, category, updated_on, value FROM kpi_snapshots s
+  WHERE written_at = (SELECT max(written_at) FROM kpi_snapshots x WHERE x.updated_on = s.updated_on)
+),
+pairs AS (
+  SELECT *, lag(updated_on) OVER w AS previous_on, lag(value) OVER w AS previous_value
+  FROM days WINDOW w AS (PARTITION BY kpi_name ORDER BY updated_on)
+)
+SELECT kpi_name, category, updated_on, value, previous_on, previous_value, value - previous_value AS change,
+  CASE WHEN previous_value <> 0 THEN 100 * (value - previous_value) / previous_value END AS pct_change
+FROM pairs
+"""
+
 EXPORTED_SEGMENT_ROWS_SQL = f"""
 SELECT customer_id, recency, frequency, monetary, CAST(cluster_id AS INT) AS cluster_id FROM ({ASSIGNED_POINTS}) a
 """

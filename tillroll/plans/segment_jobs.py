@@ -12,6 +12,7 @@ from tillroll.functions.constants import RFM_FEATURES
 from tillroll.operators import segments as G
 from tillroll.operators import star
 from tillroll.operators.sales import valid_sales as _valid_sales
+from tillroll.operators.segment_history import segment_history as replay_segments
 from tillroll.plans import inputs as I
 from tillroll.plans.sql_fragments import (
     ASSIGNED_POINTS,
@@ -97,8 +98,12 @@ def train_segment_model(
     return G.latest_model_rows(models.filter(F.col("version") == version), cents)
 
 
+def _stored_model(spark: SparkSession, data_dir: str) -> G.SegmentModel | None:
+    return G.load_segment_model(I.table(spark, data_dir, "segment_models"), I.table(spark, data_dir, "segment_centroids"))
+
+
 def _model(spark: SparkSession, data_dir: str) -> G.SegmentModel:
-    model = G.load_segment_model(I.table(spark, data_dir, "segment_models"), I.table(spark, data_dir, "segment_centroids"))
+    model = _stored_model(spark, data_dir)
     if model is None:
         raise LookupError("no segmentation model is stored")
     return model
@@ -187,9 +192,18 @@ def segments_of(valid: DataFrame, customers: DataFrame, model: G.SegmentModel, a
 
 
 def score_customer_segments(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Segment every customer with the stored model."""
+    """Segment every customer with the stored model; no rows if none is stored."""
+    model = _stored_model(spark, data_dir)
+    if model is None:
+        return spark.createDataFrame([], G.NO_SEGMENTS)
     valid, customers = _valid_and_customers(spark, data_dir)
-    return segments_of(valid, customers, _model(spark, data_dir), as_of or dt.date.today())
+    return segments_of(valid, customers, model, as_of or dt.date.today())
+
+
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of the latest model's clusters at every past month end, and moves
+    between them."""
+    return replay_segments(I.valid(spark, data_dir), _stored_model(spark, data_dir))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

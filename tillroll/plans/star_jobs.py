@@ -24,6 +24,7 @@ from tillroll.plans.sql_fragments import SALES_FACT
 from tillroll.session import new_work_dir
 from tillroll.sources import sinks
 from tillroll.sources.stage import materialize
+from tillroll.sources.tables import read_raw_lines, table_path
 
 DIM_DATE = "dim_date"
 DIM_CUSTOMER = "dim_customer"
@@ -133,7 +134,7 @@ def load_batch(lines: DataFrame, target: str, batch_id: str | None = None) -> I.
 
     Dimensions get only unseen keys (first line in source order wins);
     every batch line is appended to the fact with new line ids above the
-    stored ones. Safe to repeat or resume. A batch without lines adds nothing.
+    stored ones, once its keys are checked. Safe to repeat or resume. A batch without lines adds nothing.
     """
     spark = lines.sparkSession
     batch_id = batch_id or batch_id_of(lines)
@@ -146,7 +147,9 @@ def load_batch(lines: DataFrame, target: str, batch_id: str | None = None) -> I.
     sinks.insert_if_absent(products, paths[DIM_PRODUCT], ["stock_code"], batch_id)
     first_id = next_line_id(spark, target, exclude_batch=batch_id)
     sinks.write_batch(_log_row(spark, first_id, lines), paths[LOAD_LOG], batch_id)
-    sinks.write_batch(star.fact_sales(lines, first_id=first_id), paths[FACT], batch_id)
+    fact = star.fact_sales(lines, first_id=first_id)
+    assert_keys(I.Star(*(_read(spark, paths[name], name) for name in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT)), fact))
+    sinks.write_batch(fact, paths[FACT], batch_id)
     return read_star(spark, target, paths)
 
 
@@ -206,8 +209,37 @@ def merge_product_dimension(spark: SparkSession, data_dir: str, target: str | No
     return _merge_dimension(spark, data_dir, DIM_PRODUCT, star.dim_product, ["stock_code"], target).select("stock_code", "description")
 
 
+def audit_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and amounts per month that loading both exports leaves out or
+    counts more than once."""
+    raw = [read_raw_lines(spark, table_path(data_dir, name)).select(*star.RAW_TYPES) for name in (I.RAW_LINES, I.LATE_LINES)]
+    return star.audit_load(star.cast_sales(raw[0]).unionByName(star.cast_sales(raw[1])))
+
+
 # ---------------------------------------------------------------- SQL statements of the jobs
 
+LOAD_AUDIT_SQL = """
+WITH lines AS (
+  SELECT *, CAST(date_trunc('month', invoicedate) AS DATE) AS month, coalesce(quantity * price, 0.0) AS amount,
+    invoice IS NOT NULL AND stockcode IS NOT NULL AND description IS NOT NULL AND quantity IS NOT NULL
+    AND invoicedate IS NOT NULL AND price IS NOT NULL AND customer_id IS NOT NULL AND country IS NOT NULL AS loaded
+  FROM (SELECT * FROM invoice_lines UNION ALL BY NAME SELECT * FROM late_invoice_lines) u
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY invoice, stockcode, description, quantity, invoicedate, price,
+    customer_id, country) AS nth
+  FROM lines
+)
+SELECT month, CAST(count(*) AS BIGINT) AS raw_lines, CAST(count(*) FILTER (loaded) AS BIGINT) AS loaded_lines,
+  CAST(count(*) FILTER (NOT loaded) AS BIGINT) AS rejected_lines,
+  CAST(count(*) FILTER (customer_id IS NULL) AS BIGINT) AS no_customer,
+  CAST(count(*) FILTER (description IS NULL) AS BIGINT) AS no_description,
+  coalesce(sum(amount) FILTER (NOT loaded), 0.0) AS rejected_amount,
+  CAST(count(*) FILTER (loaded AND nth > 1) AS BIGINT) AS repeated_lines,
+  coalesce(sum(amount) FILTER (loaded AND nth > 1), 0.0) AS repeated_amount
+FROM numbered GROUP BY month
+"""
+
 CALENDAR_DATES_SQL = f"""
 SELECT DISTINCT sale_date, CAST(year(sale_date) AS INT) AS year, CAST(month(sale_date) AS INT) AS month,
        CAST(day(sale_date) AS INT) AS day
