@@ -22,18 +22,20 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Wording of common license notices, by SPDX-like label.
+# Wording of common license notices: SPDX-like label, text, and the words that name
+# the license, without which a block is another license's notice.
 TEMPLATES = (
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("reserved", "Copyright. All rights reserved. No part may be reproduced without permission"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", "redistribution"),
+    ("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License", "creative commons attribution"),
+    ("cc-by", "Licensed under CC BY 4.0", "cc by"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "general public"),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "permission granted"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
+    ("reserved", "Copyright. All rights reserved. No part may be reproduced without permission", "rights reserved"),
 )
 
 
@@ -63,11 +65,11 @@ def phrase_places(words: Column, phrases: dict[str, str] = PHRASES) -> Column:
 
 
 def _template_table(docs: DataFrame, templates, percent: int) -> DataFrame:
-    """One row per template: its distinct words and the least shared number."""
-    rows = [(i, label, text) for i, (label, text) in enumerate(templates)]
+    """One row per template: its distinct words, those that must be there, and the
+    least shared number."""
     words = F.array_distinct(license_words(F.col("text")))
-    return (docs.sparkSession.createDataFrame(rows, "template int, label string, text string")
-            .select("template", "label", words.alias("words"))
+    return (docs.sparkSession.createDataFrame(list(templates), "label string, text string, names string")
+            .select("label", words.alias("words"), F.split("names", " ").alias("names"))
             .withColumn("needed", F.ceil(F.size("words") * percent / 100).cast("int")))
 
 
@@ -78,8 +80,8 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, percent: int = 80) -> Da
     (with those of matched templates) and ``score``, the best share of a
     template found in one block; 1 at a fixed phrase, 0 without any match.
 
-    Every block with ``percent`` of a template's words is found and named after
-    the template that it holds most of. The templates
+    Every block with ``percent`` of a template's words, the license's name among
+    them, is found and named after the template that it holds most of. The templates
     are a short list in code, so their words are sent to all tasks. A null or
     empty text has no words, no place and empty labels. Rows that repeat a
     ``doc_id`` are judged each by its own text.
@@ -109,7 +111,7 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, percent: int = 80) -> Da
     ordered = sorted(vocabulary, key=lambda w: rank.get(w, (0, w)))
     in_order = F.array(*(F.lit(w) for w in ordered))
     targets = known.withColumn("words", F.array_intersect(in_order, "words")).select(
-        "template", "label", "needed", "words",
+        "label", "needed", "words", "names",
         F.posexplode(F.slice("words", F.lit(1), F.size("words") - F.col("needed") + 1)).alias("t_at", "word"))
     blocks = (rows.where(F.size("blocks") > 0).select("row", F.posexplode("blocks").alias("block", "found"))
               .withColumn("found", F.array_intersect(in_order, "found"))
@@ -119,7 +121,9 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, percent: int = 80) -> Da
         .where(F.size("found") >= F.col("needed"))
         .where(F.least(F.size("found") - F.col("b_at"), F.size("words") - F.col("t_at")) >= F.col("needed"))
         .withColumn("shared", F.size(F.array_intersect("found", "words"))).where("shared >= needed")
-        .groupBy("row", "block").agg(F.max(F.struct((F.col("shared") / F.size("words")).alias("share"), "label")).alias("best"))
+        .where(F.size(F.array_except("names", "found")) == 0)
+        .groupBy("row", "block")
+        .agg(F.max(F.struct((F.col("shared") / F.size("words")).alias("share"), "shared", "label")).alias("best"))
         .groupBy("row").agg(F.collect_set("best.label").alias("found_labels"), F.max("best.share").alias("share")))
 
     base = F.array_sort(F.array_distinct(F.coalesce(F.col("places.label"), F.array().cast("array<string>"))))
