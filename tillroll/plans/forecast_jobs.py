@@ -37,7 +37,11 @@ def product_models(models: DataFrame) -> DataFrame:
 
 
 def customer_models(models: DataFrame) -> DataFrame:
-    chosen = T.select_model_rows(models.filter(F.col("target") == "customer"))
+    return by_customer_id(T.select_model_rows(models.filter(F.col("target") == "customer")))
+
+
+def by_customer_id(chosen: DataFrame) -> DataFrame:
+    """Customer models keyed by number; keys that are none are left out."""
     return chosen.withColumn("series_key", F.expr("try_cast(series_key AS BIGINT)")).filter(
         F.col("series_key").isNotNull()
     )
@@ -197,7 +201,7 @@ def train_models(
     stored = model_store.read_forecast_models(arrays.sparkSession, model_dir)
     chosen = T.select_model_rows(stored.filter(F.col("target") == target))
     return chosen.select(
-        "target", "series_key", "model_id", "candidate", "seasonal_order", "params", "aic",
+        "target", "series_key", "model_id", "candidate", "arima_order", "seasonal_order", "params", "aic",
         "trained_through", "trained_at",
     )
 
@@ -220,6 +224,37 @@ def train_customer_spend_models(spark: SparkSession, data_dir: str, model_dir: s
     return train_models(arrays, "customer_id", "customer", model_dir or new_work_dir(spark, "forecast-models"))
 
 
+def retrain_and_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit models for every product and customer, store them, and forecast the
+    next twelve months of each key from its stored model.
+
+    ``model_dir`` keeps the models; without one they go to a fresh folder. One
+    row per target, key and month, with the order and coefficients of the
+    model behind it. A key with a single month has a constant model.
+    """
+    from tillroll.session import new_work_dir
+
+    model_dir = model_dir or new_work_dir(spark, "forecast-models")
+    valid = I.valid(spark, data_dir)
+    trained_at = dt.datetime.now().replace(microsecond=0)
+    jobs = (
+        ("product", "stock_code", monthly_units(valid), "units", T.product_model_forecast, "predicted_quantity"),
+        ("customer", "customer_id", monthly_spend(valid), "amount", T.customer_model_forecast, "predicted_amount"),
+    )
+    results = []
+    for target, key, monthly, value, forecast, predicted in jobs:
+        arrays = materialize(T.series_arrays(monthly, key, value), "series")  # read to fit and to forecast
+        chosen = materialize(train_models(arrays, key, target, model_dir, trained_at), "models")
+        terms = chosen.select(
+            "series_key", "arima_order", "seasonal_order", F.col("params.intercept").alias("intercept"),
+            F.col("params.seasonal_ar").alias("seasonal_ar"), F.col("params.seasonal_ma").alias("seasonal_ma"))
+        points = forecast(arrays, by_customer_id(chosen) if target == "customer" else chosen, HORIZON).select(
+            F.lit(target).alias("target"), F.col(key).cast("string").alias("series_key"), "forecast_month",
+            F.col(predicted).cast("double").alias("predicted"))
+        results.append(points.join(terms, "series_key").select(*points.columns, *terms.columns[1:]))
+    return results[0].unionByName(results[1])
+
+
 # ---------------------------------------------------------------- SQL statements of the jobs
 
 GAP_FILLED_UNITS_SQL = f"""

@@ -85,6 +85,8 @@ def train_segment_model(
     _, scores = G.select_k(z, range(2, 10), seed)
     best = None
     for s in scores:
+        if min(s["cluster_sizes"]) == 0:  # fewer clusters than asked for
+            continue
         if s["silhouette"] is not None and (best is None or s["silhouette"] > best["silhouette"]):
             best = s
     if best is None:
@@ -98,6 +100,25 @@ def train_segment_model(
     return G.latest_model_rows(models.filter(F.col("version") == version), cents)
 
 
+def retrain_and_segment(spark: SparkSession, data_dir: str, model_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Train on all customers, store the model as a new version, and segment
+    every customer from the stored version.
+
+    ``model_dir`` keeps the versions; without one they go to a fresh folder.
+    One row per customer with its recency, frequency, monetary value, cluster and
+    cluster name.
+    """
+    from tillroll.session import new_work_dir
+
+    model_dir = model_dir or new_work_dir(spark, "segment-models")
+    version = train_segment_model(spark, data_dir, model_dir, seed).first()["version"]
+    model = G.load_segment_model(*model_store.read_segment_tables(spark, model_dir), version)
+    assigned = materialize(G.assign_clusters(rfm(spark, data_dir), model), "assigned")
+    quantiles = G.rfm_quantiles(assigned)
+    names = G.label_clusters(G.cluster_profile(assigned, quantiles), assigned, quantiles)
+    return assigned.join(F.broadcast(names), "cluster_id").select(*assigned.columns, "cluster_name")  # one name per cluster
+
+
 def _stored_model(spark: SparkSession, data_dir: str) -> G.SegmentModel | None:
     return G.load_segment_model(I.table(spark, data_dir, "segment_models"), I.table(spark, data_dir, "segment_centroids"))
 
