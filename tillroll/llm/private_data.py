@@ -128,11 +128,9 @@ def telling_words(beside: DataFrame, docs: DataFrame) -> DataFrame:
                                                   F.count_distinct("row").alias("both"))
              .where(F.col("contexts") >= MIN_CONTEXTS), "pairs")
     entities = beside.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    # Written first: Spark then knows its size, and texts are not shuffled for a short list.
-    wanted = materialize(pairs.select("word").distinct(), "wanted")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    corpus = (docs.select(F.explode(words).alias("word")).join(wanted, "word")
-              .groupBy("word").agg(F.count("*").alias("with_word")))
+    # Counted within each task before anything is joined or shuffled.
+    corpus = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
     n = F.lit(float(docs.count()))
     told = F.log(F.col("both") * n / (F.greatest("with_word", "both") * F.col("with_entity"))) / F.log(
         F.greatest(n / F.col("both"), F.lit(1.0 + 1e-9)))
