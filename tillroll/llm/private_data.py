@@ -32,7 +32,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD_OF_LETTERS = re.compile(r"[^\W\d_]{3,}")
 
 AROUND = 60  # characters on either side in which a word stands beside an entity
-MIN_CONTEXTS = 3
+ERRORS = 3  # standard errors by which a word seen more often without the entity is judged lower
 GENERALISE, REMOVE = 0.6, 0.8
 
 Span = tuple[int, int]
@@ -121,21 +121,25 @@ def telling_words(beside: DataFrame, docs: DataFrame) -> DataFrame:
 
     ``told`` is log(P(word, entity) / (P(word) P(entity))) over
     -log P(word, entity), with document counts of the whole corpus. Copies of a
-    passage are one piece of evidence, so a pair needs ``MIN_CONTEXTS`` different
-    surroundings.
+    passage are one piece of evidence: documents with the entity count by their
+    different surroundings of it. Rare pairs count too, by the weight of their evidence: the
+    share of a word's documents that hold the entity is taken ``ERRORS`` standard
+    errors low. So a name seen once, beside an address, tells it, and a common
+    word that met the address once does not.
     """
-    pairs = materialize(beside.groupBy("entity", "word").agg(F.count_distinct("context").alias("contexts"),
-                                                  F.count_distinct("row").alias("both"))
-             .where(F.col("contexts") >= MIN_CONTEXTS), "pairs")
-    entities = beside.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    pairs = materialize(beside.groupBy("entity", "word").agg(
+        F.count_distinct("context").alias("both"), F.count_distinct("row").alias("rows")), "pairs")
+    entities = beside.groupBy("entity").agg(F.count_distinct("context").alias("with_entity"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     # Counted within each task before anything is joined or shuffled.
-    corpus = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    corpus = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("in_docs"))
     n = F.lit(float(docs.count()))
-    told = F.log(F.col("both") * n / (F.greatest("with_word", "both") * F.col("with_entity"))) / F.log(
+    with_word = F.greatest(F.col("in_docs") - F.col("rows"), F.lit(0)) + F.col("both")
+    error = F.sqrt(1 / F.col("both") - 1 / F.col("with_word"))
+    told = (F.log(F.col("both") * n / (F.col("with_word") * F.col("with_entity"))) - ERRORS * error) / F.log(
         F.greatest(n / F.col("both"), F.lit(1.0 + 1e-9)))
-    return (pairs.join(corpus, "word").join(entities, "entity").select("entity", "word", told.alias("told"))
-            .where(F.col("told") >= GENERALISE))
+    return (pairs.join(corpus, "word").join(entities, "entity").withColumn("with_word", with_word)
+            .select("entity", "word", told.alias("told")).where(F.col("told") >= GENERALISE))
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
