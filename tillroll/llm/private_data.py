@@ -6,14 +6,16 @@ them, such as an owner's name, can still tell which entity stood there. How much
 a word tells is measured over the whole corpus: the share of an entity's
 information that the word carries (normalised pointwise mutual information).
 Words above one threshold are replaced by a general term, words above a higher
-one are removed.
+one are removed, wherever they stand: also far from the entity and in texts without it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -31,8 +33,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD_OF_LETTERS = re.compile(r"[^\W\d_]{3,}")
 
-AROUND = 60  # characters on either side in which a word stands beside an entity
-ERRORS = 3  # standard errors by which a word seen more often without the entity is judged lower
+AROUND = 60  # characters on either side that tell copies of a passage from new ones
+SLOTS = 1 << 26  # bits of the table that tasks look words up in
+ERRORS = 2  # standard errors by which a word seen more often without the entity is judged lower
 GENERALISE, REMOVE = 0.6, 0.8
 
 Span = tuple[int, int]
@@ -83,54 +86,94 @@ def find_entities(text: str) -> dict[str, list[Span]]:
     return found
 
 
-def _beside(text: str, spans: list[Span]) -> list[tuple[int, int, int, str, int]]:
-    """Words near each entity: entity hash, start, end, word, context hash."""
-    rows = []
-    for start, end in spans:
-        low, high = max(0, start - AROUND), min(len(text), end + AROUND)
-        entity = xxhash.xxh3_64_intdigest(text[start:end].lower()) >> 1
-        context = xxhash.xxh3_64_intdigest(text[low:high]) >> 1
-        for m in WORD_OF_LETTERS.finditer(text, low, high):
-            whole = (m.start() > low or low == 0) and (m.end() < high or high == len(text))
-            if whole and not any(s < m.end() and m.start() < e for s, e in spans):
-                rows.append((entity, m.start(), m.end(), m[0].lower(), context))
-    return rows
+def _words_outside(text: str, spans: list[Span]) -> Iterator[re.Match]:
+    """Words that overlap none of the ``spans``, which are sorted."""
+    i = 0
+    for m in WORD_OF_LETTERS.finditer(text):
+        while i < len(spans) and spans[i][1] <= m.start():
+            i += 1
+        if i == len(spans) or m.end() <= spans[i][0]:
+            yield m
 
 
-FOUND = ("row long, doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, "
-         "beside array<struct<entity:long,start:int,end:int,word:string,context:long>>")
+MET = "row long, entities array<struct<entity:long,context:long>>, words array<string>"
 
 
-def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Entities, each with the hash of its first surroundings, and distinct words of
+    every text that holds an entity."""
     for batch in batches:
         rows = []
-        for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"], strict=True):
-            found = find_entities(text or "")
-            base = ",".join(f"{kind}:{s}:{e}" for kind in KINDS for s, e in found[kind])
-            spans = sorted(s for kind in KINDS for s in found[kind])
-            beside = [dict(zip(("entity", "start", "end", "word", "context"), x, strict=True))
-                      for x in _beside(text, spans)] if spans else []
-            rows.append((row, doc_id, *(len(found[kind]) for kind in KINDS), base, beside))
-        out = pd.DataFrame(rows, columns=["row", "doc_id", *(f"n_{k}" for k in KINDS), "base", "beside"])
-        yield out.astype({"doc_id": "Int64"})
-
-
-def telling_words(beside: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(entity, word, told)`` of words that tell at least ``GENERALISE`` of an
-    entity's information.
-
-    ``told`` is log(P(word, entity) / (P(word) P(entity))) over
+        for row, text in zip(batch["row"], batch["text"], strict=True):
+            spans = sorted(s for found in find_entities(text or "").values() for s in found)
+            contexts = {}
+            for start, end in spans:
+                around = text[max(0, start - AROUND):end + AROUND]
+                contexts.setdefault(xxhash.xxh3_64_intdigest(text[start:end].lower()) >> 1,
+                                    xxhash.xxh3_64_intdigest(around) >> 1)
+            if spans:
+                rows.append((row, [{"entity": e, "context": c} for e, c in contexts.items()],
+                             list({m[0].lower() for m in _words_outside(text, spans)})))
+        yield pd.DataFrame(rows, columns=["row", "entities", "words"])
+
+
+FOUND = ("row long, doc_id long, n_email long, n_ip long, n_card long, n_phone long, base string, "
+         "marks array<struct<word:string,start:int,end:int>>")
+
+
+def _finder(table: bytes) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Finds entities, and the places of words whose bit is set in ``table``."""
+
+    def may_tell(word: str) -> int:
+        slot = zlib.crc32(word.encode()) % SLOTS
+        return table[slot >> 3] >> (slot & 7) & 1
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"], strict=True):
+                text = text or ""
+                found = find_entities(text)
+                base = ",".join(f"{kind}:{s}:{e}" for kind in KINDS for s, e in found[kind])
+                spans = sorted(s for kind in KINDS for s in found[kind])
+                wanted = set(filter(may_tell, {w.lower() for w in set(WORD_OF_LETTERS.findall(text))}))
+                marks = [{"word": m[0].lower(), "start": m.start(), "end": m.end()}
+                         for m in _words_outside(text, spans) if m[0].lower() in wanted] if wanted else []
+                rows.append((row, doc_id, *(len(found[kind]) for kind in KINDS), base, marks))
+            out = pd.DataFrame(rows, columns=["row", "doc_id", *(f"n_{k}" for k in KINDS), "base", "marks"])
+            yield out.astype({"doc_id": "Int64"})
+
+    return find
+
+
+def telling_words(docs: DataFrame) -> DataFrame:
+    """``(word, told)`` of words that tell at least ``GENERALISE`` of the information of
+    an entity that stands in the same text, at any distance; ``told`` is the most
+    that a word tells of any entity.
+
+    It is log(P(word, entity) / (P(word) P(entity))) over
     -log P(word, entity), with document counts of the whole corpus. Copies of a
     passage are one piece of evidence: documents with the entity count by their
     different surroundings of it. Rare pairs count too, by the weight of their evidence: the
     share of a word's documents that hold the entity is taken ``ERRORS`` standard
-    errors low. So a name seen once, beside an address, tells it, and a common
+    errors low. So a name seen once, in a text with an address, tells it, and a common
     word that met the address once does not.
     """
-    pairs = materialize(beside.groupBy("entity", "word").agg(
-        F.count_distinct("context").alias("both"), F.count_distinct("row").alias("rows")), "pairs")
-    entities = beside.groupBy("entity").agg(F.count_distinct("context").alias("with_entity"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    met = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "text").mapInPandas(_meet, MET), "met")
+    each = met.select("row", F.inline("entities"))
+    entities = each.groupBy("entity").agg(F.count_distinct("context").alias("with_entity"), F.count("*").alias("texts"))
+    # Entities that stand in one and the same text only have equal counts with every word: one stands for all.
+    alike = F.when(F.col("texts") == 1, -1 - F.col("row")).otherwise(F.col("entity"))
+    each = (each.join(entities, "entity").groupBy("row", alike.alias("entity"))
+            .agg(F.min("context").alias("context"), F.min("with_entity").alias("with_entity")))
+    pairs = (each.join(met.select("row", "words"), "row")
+             .select("entity", "with_entity", "context", "row", F.explode("words").alias("word"))
+             .groupBy("entity", "with_entity", "word")
+             .agg(F.count_distinct("context").alias("both"), F.count("*").alias("rows")))
+    # A common word meets many entities, but with few different counts.
+    counts = materialize(pairs.select("word", "with_entity", "both", "rows").distinct(), "pairs")
+
+    words = F.array_distinct(F.transform(F.split("text", r"[^\p{L}\p{Nl}\p{No}]+"), F.lower))
     # Counted within each task before anything is joined or shuffled.
     corpus = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("in_docs"))
     n = F.lit(float(docs.count()))
@@ -138,8 +181,19 @@ def telling_words(beside: DataFrame, docs: DataFrame) -> DataFrame:
     error = F.sqrt(1 / F.col("both") - 1 / F.col("with_word"))
     told = (F.log(F.col("both") * n / (F.col("with_word") * F.col("with_entity"))) - ERRORS * error) / F.log(
         F.greatest(n / F.col("both"), F.lit(1.0 + 1e-9)))
-    return (pairs.join(corpus, "word").join(entities, "entity").withColumn("with_word", with_word)
-            .select("entity", "word", told.alias("told")).where(F.col("told") >= GENERALISE))
+    return (counts.join(corpus, "word").withColumn("with_word", with_word)
+            .groupBy("word").agg(F.max(told).alias("told")).where(F.col("told") >= GENERALISE))
+
+
+def _lookup_table(words: DataFrame) -> bytes:
+    """``SLOTS`` bits, set at the hashes of all words. Its size is fixed; with more words,
+    more others pass it, which the join with the words then drops."""
+    slot = F.crc32(F.encode("word", "UTF-8")) % SLOTS
+    parts = (words.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas())
+    table = np.zeros(SLOTS // 64, dtype="<i8")
+    table[parts["at"].to_numpy(dtype="int64")] = parts["bits"].to_numpy(dtype="int64")
+    return table.tobytes()
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
@@ -153,11 +207,10 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     part of all texts is counted like any other, in parts.
     """
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    found = materialize(numbered.mapInPandas(_find, FOUND), "private")
-    beside = found.select("row", F.inline("beside"))
+    telling = materialize(telling_words(docs), "telling")
+    found = materialize(numbered.mapInPandas(_finder(_lookup_table(telling)), FOUND), "private")
     kind = F.when(F.col("told") >= REMOVE, "removed").otherwise("general")
-    telling = materialize(telling_words(beside, docs), "telling")
-    extra = (beside.join(telling, ["entity", "word"]).groupBy("row", "start", "end").agg(F.max("told").alias("told"))
+    extra = (found.select("row", F.inline("marks")).join(telling, "word")
              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(kind.alias("kind"), "start", "end"))).alias("extra")))
     more = F.transform("extra", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
     return found.join(extra, "row", "left").select(
