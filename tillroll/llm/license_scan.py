@@ -1,8 +1,9 @@
 """License notices in texts: fixed phrases, and a set-similarity join of text
 blocks with notice templates.
 
-A block (a line) matches a template if it holds a given share of the template's
-distinct words. Words are ordered by their frequency over the corpus, rarest
+A block is a line or, for notices wrapped over lines, one of the overlapping windows
+of words over the whole text. It matches a template if it holds a given share of the
+template's distinct words. Words are ordered by their frequency over the corpus, rarest
 first. A match must then share a word within a short prefix of both sets, so
 only blocks with such a word are looked at, and length and position of that
 word rule out most of these before the sets are compared.
@@ -65,14 +66,29 @@ def phrase_places(words: Column, phrases: dict[str, str] = PHRASES) -> Column:
 
 
 def _template_table(docs: DataFrame, templates, percent: int) -> DataFrame:
-    """One row per template: its distinct words, those that must be there, and the
-    least shared number."""
-    words = F.array_distinct(license_words(F.col("text")))
+    """One row per template: its distinct words, its length in words, the words that must
+    be there, and the least shared number."""
+    words = license_words(F.col("text"))
     return (docs.sparkSession.createDataFrame(list(templates), "label string, text string, names string")
-            .select("label", words.alias("words"), F.split("names", " ").alias("names"))
+            .select("label", F.array_distinct(words).alias("words"), F.size(words).alias("length"),
+                    F.split("names", " ").alias("names"))
             .withColumn("needed", F.ceil(F.size("words") * percent / 100).cast("int")))
 
 
+def _windows(words: Column, longest: int) -> Column:
+    """Overlapping windows of a text's words. Each run of ``longest`` words stands in one."""
+    step = longest // 2 + 1
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(step))
+    return F.transform(starts, lambda i: F.slice(words, i + 1, longest + step))
+
+
+def _names_license(words: Column, templates) -> Column:
+    """Whether the words that name a template's license are all there."""
+    return reduce(lambda a, b: a | b, (
+        reduce(lambda a, b: a & b, (F.array_contains(words, w) for w in names.split()))
+        for names in sorted({t[2] for t in templates})))
+
+
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``; others are ignored):
     ``doc_id``, ``n_words``, ``n_base`` (places of fixed phrases), ``first_word``
@@ -81,30 +97,36 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, percent: int = 80) -> Da
     template found in one block; 1 at a fixed phrase, 0 without any match.
 
     Every block with ``percent`` of a template's words, the license's name among
-    them, is found and named after the template that it holds most of. The templates
+    them, is found and named after the template that it holds most of. Windows are half
+    as long again as the longest template, so a notice may be wrapped anywhere. The templates
     are a short list in code, so their words are sent to all tasks. A null or
     empty text has no words, no place and empty labels. Rows that repeat a
     ``doc_id`` are judged each by its own text.
     """
     known = _template_table(docs, templates, percent)
     vocabulary = sorted({w for (words,) in known.select("words").collect() for w in words})
-    least = known.agg(F.min("needed")).first()[0]
+    least, longest = known.agg(F.min("needed"), F.max("length")).first()
     text = F.coalesce("text", F.lit(""))
     of_template = F.array(*(F.lit(w) for w in vocabulary))
 
     may_hold = "|".join(p.replace(" ", NOT_WORD) for p in PHRASES)
     places = F.when(text.rlike(f"(?i){may_hold}"), bind(license_words(text), phrase_places))
-    candidate = F.size(F.array_intersect(F.col("distinct_words"), of_template)) >= least
-    lines = F.filter(
-        F.transform(F.split(text, "\n"), lambda x: F.array_intersect(license_words(x), of_template)),
-        lambda x: F.size(x) >= least)
+
+    def may_match(words: Column) -> Column:
+        return (F.size(words) >= least) & _names_license(words, templates)
+
+    candidate = bind(F.array_intersect(F.col("distinct_words"), of_template), may_match)
+    lines = F.transform(F.split(text, "\n"), license_words)
+    windows = bind(license_words(text), lambda words: _windows(words, longest))
+    blocks = F.array_distinct(F.filter(
+        F.transform(F.concat(lines, windows), lambda x: F.array_intersect(x, of_template)), may_match))
     counted = bind(license_words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.array_intersect(w, of_template).alias("distinct_words")))
     rows = materialize(
         docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"), counted.alias("c"))
         .select("doc_id", "row", "text", "c.n_words", "c.distinct_words")
         .select("doc_id", "row", "n_words", "distinct_words", places.alias("places"),
-                F.when(candidate, lines).alias("blocks")), "licenses")
+                F.when(candidate, blocks).alias("blocks")), "licenses")
 
     frequency = rows.select(F.explode("distinct_words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     rank = {r["word"]: (r["n"], r["word"]) for r in frequency.collect()}
