@@ -27,6 +27,7 @@ from tillroll.sources.stage import materialize
 FANOUT = 3
 BATCHES = 6
 LINES_PER_BUCKET = 5_000_000
+MOST_COMMON = 10_000
 HASH = ["hash_1", "hash_2"]
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -103,12 +104,26 @@ def _repeats(lines: DataFrame, batches: int) -> DataFrame:
     seen = LineRuns(spark, 1 + stored.count() // LINES_PER_BUCKET)
     for number in range(len(bounds) + 1):
         seen.add(stored.where(F.col("batch") == number).groupBy(*HASH).agg(F.max("holder").alias("holder")))
-    first = reduce(DataFrame.union, seen.runs())
+    # Dealt by document too, so that a line which very many documents share is no single task's.
+    first = reduce(DataFrame.union, seen.runs()).repartition(*HASH, "holder")
     repeats = materialize(stored.drop("batch").join(first, [*HASH, "holder"], "left_anti"), "repeats")
     seen.forget_names()
     return repeats
 
 
+def _of_frequent_lines(repeats: DataFrame, least: int) -> DataFrame:
+    """Rows of ``repeats`` whose line has at least ``least`` of them.
+
+    Lines with more than one in ``MOST_COMMON`` of all rows are fewer than that, so they
+    are broadcast, and their many rows stay where they are.
+    """
+    counts = repeats.groupBy(*HASH).agg(F.count("*").alias("rows")).where(F.col("rows") >= least)
+    many = repeats.count() / MOST_COMMON
+    common = F.broadcast(counts.where(F.col("rows") > many))
+    others = repeats.join(common, HASH, "left_anti").join(counts.where(F.col("rows") <= many), HASH, "left_semi")
+    return repeats.join(common, HASH, "left_semi").unionByName(others)
+
+
 def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5, batches: int = BATCHES) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and others) without lines that many documents share.
 
@@ -126,8 +141,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_docs: int = 5
         "holder": F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))})
     repeats = _repeats(_long_lines(rows, min_length), batches)
     # The newest document's own line is no repeat, so one sighting is missing.
-    frequent = repeats.groupBy(*HASH).agg(F.count("*").alias("more")).where(F.col("more") >= min_docs - 1)
-    dropped = (repeats.join(frequent, HASH, "left_semi").groupBy("holder")
+    dropped = (_of_frequent_lines(repeats, min_docs - 1).groupBy("holder")
                .agg(F.flatten(F.collect_list("places")).alias("dropped")))
     lines = F.split("text", "\n", -1)
 
