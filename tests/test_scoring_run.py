@@ -9,6 +9,7 @@ import os
 from tillroll.operators import segments as G
 from tillroll.plans import inputs as I
 from tillroll.plans import scoring_run as RUN
+from tillroll.sources import sinks
 
 
 def _sorted(df):
@@ -56,3 +57,14 @@ def test_only_chosen_analyses_run(spark, sf001, scratch):
     assert row["product_forecast_rows"] > 0
     assert (row["customer_forecast_rows"], row["rules"], row["segmented_customers"]) == (0, 0, 0)
     assert [r["view_name"] for r in out.views.collect()] == ["forecast_vs_actual"]
+
+
+def test_four_nights_with_a_moving_cutoff_keep_one_set_of_rules(spark, sf001, scratch):
+    results = os.path.join(scratch, "results")
+    first = dt.date(2025, 3, 20)
+    for night in range(4):
+        day = first + dt.timedelta(days=night)
+        summary = RUN.nightly_scoring_run(spark, sf001, ("association_rules",), day, day, results).first()
+        rules = sinks.read_current(spark, f"{results}/{RUN.RULES}")
+        assert summary["rules"] == rules.count() == 100
+        assert [r[0] for r in rules.select("generated_on").distinct().collect()] == [first]

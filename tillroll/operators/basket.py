@@ -79,8 +79,6 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, n_baskets:
     ``count``, ``support``. The result is written to the shared folder:
     rules, reports and counts read it without mining again.
     """
-    from pyspark.ml.fpm import FPGrowth
-
     spark = baskets.sparkSession
     # FP-growth reads its input twice (item counts, then conditional
     # baskets); the baskets are computed once.
@@ -89,23 +87,29 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, n_baskets:
     schema = "items array<string>, size int, count bigint, support double"
     if n == 0:
         return spark.createDataFrame([], schema), 0
-    min_count = min_count_for(min_support, n)
+    sets = mine_itemsets(baskets, min_count_for(min_support, n), n)
+    return materialize(sets.withColumn("support", F.col("count") / F.lit(float(n))), "itemsets"), n
+
+
+def mine_itemsets(baskets: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
+    """Itemsets that at least ``min_count`` of the ``n_baskets`` baskets hold: ``items``
+    (sorted), ``size`` and ``count``."""
+    from pyspark.ml.fpm import FPGrowth
+
     # FP-growth keeps itemsets with freq >= ceil(minSupport * N); half a
     # basket below the exact count avoids float rounding either way.
-    fp_support = min(1.0, (min_count - 0.5) / n)
+    fp_support = min(1.0, (min_count - 0.5) / n_baskets)
     # Conditional trees are spread over the cluster's parallelism, not over
     # the (possibly coalesced) partitions of the basket shuffle.
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    parts = max(baskets.sparkSession.sparkContext.defaultParallelism, 1)
     model = FPGrowth(itemsCol="items", minSupport=fp_support, minConfidence=1.0, numPartitions=parts).fit(
         baskets.filter(F.size("items") > 0)
     )
-    sets = model.freqItemsets.filter(F.col("freq") >= min_count).select(
+    return model.freqItemsets.filter(F.col("freq") >= min_count).select(
         F.array_sort("items").alias("items"),
         F.size("items").cast("int").alias("size"),
         F.col("freq").cast("bigint").alias("count"),
-        (F.col("freq") / F.lit(float(n))).alias("support"),
     )
-    return materialize(sets, "itemsets"), n
 
 
 def association_rules(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import basket as B
@@ -12,7 +10,6 @@ from tillroll.operators import star
 from tillroll.plans import inputs as I
 from tillroll.plans.sales_jobs import PRODUCT_LINES_SQL, TOP_ITEMS_BY_LINES_SQL
 from tillroll.plans.sql_fragments import NON_PRODUCT_LIST, VALID_SALES
-from tillroll.sources import sinks
 
 MIN_SUPPORT = 0.01
 MIN_LIFT = 1.0
@@ -70,24 +67,6 @@ def rule_mining_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
-def published_rules(valid: DataFrame, as_of, n: int = 100) -> DataFrame:
-    """The rule table of a scoring run over valid sales."""
-    rules, _ = B.mine_rules(B.multi_line_baskets(valid), MIN_SUPPORT, MIN_LIFT)
-    return B.rule_table(rules, as_of, n)
-
-
-def load_or_mine_rules(valid: DataFrame, stored_path: str | None, as_of, n: int = 100) -> DataFrame:
-    """Reuse a stored rule table when one exists, otherwise mine."""
-    if stored_path and sinks.path_exists(valid.sparkSession, stored_path):
-        return valid.sparkSession.read.parquet(stored_path)
-    return published_rules(valid, as_of, n)
-
-
-def mine_association_rules(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Mine rules from multi-line invoices and publish the top 100."""
-    return published_rules(I.valid(spark, data_dir), as_of or dt.date.today())
-
-
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that the mined rules suggest to every customer, best first."""
     lines = I.clean_lines(spark, data_dir)

@@ -8,6 +8,7 @@ current. A run that fails or stops before it leaves the stored tables as they we
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from tillroll.operators import reports as R
 from tillroll.operators import segments as G
 from tillroll.operators import star
+from tillroll.operators.basket import rule_table
 from tillroll.operators.sales import valid_sales
 from tillroll.plans import forecast_jobs, inputs as I, star_jobs
-from tillroll.plans.basket_jobs import load_or_mine_rules, published_rules
+from tillroll.plans.rule_store import mine_rules_of, rules_of_star, rules_to_publish
 from tillroll.plans.segment_jobs import NAMED_SEGMENTS_SQL, segments_of
 from tillroll.plans.sql_fragments import ASSIGNED_POINTS, SALES_FACT
 from tillroll.session import new_work_dir, shared_dir
@@ -107,32 +109,34 @@ def run_scoring(
     analyses: tuple[str, ...] = ALL_ANALYSES,
     as_of: dt.date | None = None,
     cutoff: dt.date = CUTOFF,
-    stored_rules: str | None = None,
+    sales: list[str] | None = None,
+    mine: Callable[[], DataFrame] | None = None,
 ) -> RunResult:
     """Run the chosen analyses over a star and publish their results.
 
-    ``stored_rules`` names a rule table to reuse instead of mining, when it
-    exists."""
+    ``sales`` names the batches that the star holds. Published rules of the same sales
+    are reused as they are; otherwise ``mine`` gives the rules, by default from all baskets."""
     unknown = set(analyses) - set(ALL_ANALYSES)
     if unknown:
         raise ValueError(f"unknown analyses: {sorted(unknown)}")
     as_of = as_of or dt.date.today()
     shared_dir(spark)
     valid = valid_sales(s.fact)
-    out = RunResult()
+    out, rule_tables = RunResult(), {}
     # 1. Compute everything; nothing stored changes yet.
     if "product_forecasts" in analyses:
         out.product_forecasts = materialize(forecast_jobs.product_forecasts(valid, forecast_models))
     if "customer_forecasts" in analyses:
         out.customer_forecasts = materialize(forecast_jobs.customer_forecasts(valid, forecast_models))
     if "association_rules" in analyses:
-        out.rules = materialize(load_or_mine_rules(valid, stored_rules, as_of))
+        mine = mine or (lambda: mine_rules_of(valid))
+        out.rules, rule_tables = rules_to_publish(spark, stored.results_dir.rstrip("/"), sales, as_of, mine)
     if "segmentation" in analyses and segment_model is not None:
         out.segments = materialize(segments_of(valid, s.customers, segment_model, as_of))
         out.cluster_summary = materialize(G.cluster_summary(out.segments, as_of))
     kpis = R.dashboard_kpis(valid, out.product_forecasts, out.customer_forecasts, out.segments, out.rules, as_of)
     # 2. Write new versions beside the stored tables.
-    new: dict[str, DataFrame] = {}
+    new: dict[str, DataFrame] = dict(rule_tables)
 
     def merge(name: str, rows: DataFrame, date_col: str, keys: list[str] | None = None) -> None:
         new[name] = sinks.merge_from(rows, _stored(spark, stored, name), date_col, cutoff, keys)
@@ -143,8 +147,6 @@ def run_scoring(
     if out.customer_forecasts is not None:
         rows = out.customer_forecasts.select("customer_id", "forecast_month", "predicted_amount")
         merge(CUSTOMER_FORECASTS, rows, "forecast_month", ["customer_id"])
-    if out.rules is not None:
-        merge(RULES, out.rules, "generated_on")
     if out.segments is not None:
         merge(SEGMENTS, out.segments, "updated_on")
         new[CLUSTER_SUMMARY] = out.cluster_summary
@@ -191,8 +193,11 @@ def nightly_scoring_run(
     stored star to score from, instead of the raw export."""
     s, models, seg = _star_and_models(spark, data_dir, star_dir)
     stored = StoredTables(results_dir or new_work_dir(spark, "results"), _seeds(spark, data_dir))
-    rules = sinks.current_path(spark, stored.path(RULES))
-    return run_scoring(spark, s, stored, models, seg, analyses, as_of, cutoff, rules).summary
+    if star_dir is None:
+        sales, mine = [star_jobs.batch_id_of(I.clean_lines(spark, data_dir))], None
+    else:
+        sales, mine = star_jobs.loaded_batches(spark, star_dir), lambda: rules_of_star(spark, star_dir, stored.results_dir)
+    return run_scoring(spark, s, stored, models, seg, analyses, as_of, cutoff, sales, mine).summary
 
 
 def daily_load_and_score(
@@ -206,13 +211,13 @@ def daily_load_and_score(
     repeated run finds its batch loaded and its rules mined, and changes nothing.
     """
     star_dir = star_dir or new_work_dir(spark, "star")
-    if not sinks.published(spark, star_dir.rstrip("/")):
-        star_jobs.load_star(I.clean_lines(spark, data_dir), star_dir)
+    star_jobs.ensure_star(spark, data_dir, star_dir)
     star_jobs.load_batch(I.clean_lines(spark, data_dir, I.LATE_LINES), star_dir)
     s, models, seg = _star_and_models(spark, data_dir, star_dir)
     stored = StoredTables(results_dir or new_work_dir(spark, "results"), _seeds(spark, data_dir))
-    rules = sinks.current_path(spark, stored.path(RULES))
-    result = run_scoring(spark, s, stored, models, seg, ALL_ANALYSES, as_of, cutoff, rules)
+    result = run_scoring(
+        spark, s, stored, models, seg, ALL_ANALYSES, as_of, cutoff, star_jobs.loaded_batches(spark, star_dir),
+        lambda: rules_of_star(spark, star_dir, stored.results_dir))
     return result.kpis.filter(F.col("updated_on") == F.lit(as_of)).select("kpi_name", "value", "category", "updated_on")
 
 
@@ -251,7 +256,7 @@ def _all_results(spark: SparkSession, data_dir: str, as_of: dt.date):
     shared_dir(spark)
     pf = materialize(forecast_jobs.product_forecasts(valid, models))
     cf = materialize(forecast_jobs.customer_forecasts(valid, models))
-    rules = materialize(published_rules(valid, as_of))
+    rules = materialize(rule_table(mine_rules_of(valid), as_of))
     segs = materialize(segments_of(valid, s.customers, seg, as_of)) if seg is not None else None
     return valid, pf, cf, rules, segs
 

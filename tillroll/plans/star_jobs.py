@@ -3,22 +3,24 @@
 Layout of a star folder: ``dim_date``, ``dim_customer``, ``dim_product`` and
 ``fact_sales``, each a Parquet table partitioned by ``load_batch``, plus
 ``load_log`` (one row per batch: the line-id range it used, so the next
-batch starts above it without scanning the fact). A full load writes new versions
+batch starts above it without scanning the fact) and ``loaded_batches`` (the
+batches that are complete). A full load writes new versions
 of all tables, checks their keys and then switches to them in one step. An
-incremental load adds one batch partition to each current version. The fact
-partition of a batch is written last, so its presence means the batch is
-complete: a repeated run is a no-op and a resumed run rewrites exactly its own
-partitions.
+incremental load adds one batch partition to each current version. Its row in
+``loaded_batches`` comes last: a repeated run finds it and does nothing, and a
+resumed run rewrites exactly its own partitions.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import star
+from tillroll.operators.sales import valid_sales
 from tillroll.plans import inputs as I
 from tillroll.plans.sql_fragments import SALES_FACT
 from tillroll.session import new_work_dir
@@ -31,6 +33,7 @@ DIM_CUSTOMER = "dim_customer"
 DIM_PRODUCT = "dim_product"
 FACT = "fact_sales"
 LOAD_LOG = "load_log"
+LOADED = "loaded_batches"
 FULL_BATCH = "full"
 # monotonically_increasing_id puts the partition index above bit 33.
 ID_SLOT = 1 << 33
@@ -44,6 +47,7 @@ SCHEMAS = {
     FACT: "line_id bigint, invoice string, sale_date date, customer_id bigint, stock_code string, "
           "quantity int, unit_price double",
     LOAD_LOG: "first_id bigint, next_id bigint",
+    LOADED: "batch_id string, merged boolean",
 }
 
 
@@ -78,6 +82,28 @@ def read_star(spark: SparkSession, target: str, paths: dict[str, str] | None = N
     return I.Star(*(_read(spark, paths[name], name) for name in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT)))
 
 
+def loaded_batches(spark: SparkSession, target: str) -> list[str]:
+    """Names of all batches that a star holds. Two stars of equal sales history have equal names."""
+    rows = _read(spark, star_path(spark, target, LOADED), LOADED).select("batch_id").distinct().collect()
+    return sorted(r["batch_id"] for r in rows)
+
+
+def fact_of_batches(spark: SparkSession, target: str, batches: set[str]) -> tuple[DataFrame, DataFrame] | None:
+    """The fact lines of ``batches`` and all others; None if a compaction has merged them."""
+    merged = _read(spark, star_path(spark, target, LOADED), LOADED).filter("merged").filter(F.col("batch_id").isin(sorted(batches)))
+    if not merged.isEmpty():
+        return None
+    schema = spark.createDataFrame([], SCHEMAS[FACT]).schema
+    lines = sinks.read_batches(spark, star_path(spark, target, FACT), schema)
+    inside = F.col(sinks.BATCH_COLUMN).isin(sorted(batches))
+    return lines.filter(inside), lines.filter(~inside)
+
+
+def valid_sales_of(spark: SparkSession, target: str) -> DataFrame:
+    """Valid sales of a stored star."""
+    return valid_sales(read_star(spark, target).fact)
+
+
 def check_keys(s: I.Star) -> DataFrame:
     return star.check_star_keys(s.dates, s.customers, s.products, s.fact)
 
@@ -98,7 +124,8 @@ def load_star(lines: DataFrame, target: str) -> I.Star:
     # dimension-sized); the fact is a second, narrow pass.
     dates, customers, products = star.split_dimensions(materialize(star.dimensions(lines)))
     staged = _stage({DIM_DATE: dates, DIM_CUSTOMER: customers, DIM_PRODUCT: products, FACT: star.fact_sales(lines),
-                     LOAD_LOG: _log_row(spark, 0, lines)}, target)
+                     LOAD_LOG: _log_row(spark, 0, lines),
+                     LOADED: spark.createDataFrame([(f"{FULL_BATCH}-{uuid.uuid4().hex[:12]}", False)], SCHEMAS[LOADED])}, target)
     written = read_star(spark, target, staged)
     assert_keys(written)
     _switch(spark, target, staged)
@@ -139,7 +166,7 @@ def load_batch(lines: DataFrame, target: str, batch_id: str | None = None) -> I.
     spark = lines.sparkSession
     batch_id = batch_id or batch_id_of(lines)
     paths = {name: star_path(spark, target, name) for name in SCHEMAS}
-    if sinks.path_exists(spark, f"{paths[FACT]}/{sinks.BATCH_COLUMN}={batch_id}"):
+    if batch_id in loaded_batches(spark, target):
         return read_star(spark, target, paths)
     dates, customers, products = star.split_dimensions(materialize(star.dimensions(lines), "batch-dims"))
     sinks.insert_if_absent(dates, paths[DIM_DATE], ["sale_date"], batch_id)
@@ -150,9 +177,16 @@ def load_batch(lines: DataFrame, target: str, batch_id: str | None = None) -> I.
     fact = star.fact_sales(lines, first_id=first_id)
     assert_keys(I.Star(*(_read(spark, paths[name], name) for name in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT)), fact))
     sinks.write_batch(fact, paths[FACT], batch_id)
+    sinks.write_batch(spark.createDataFrame([(batch_id, False)], SCHEMAS[LOADED]), paths[LOADED], batch_id)
     return read_star(spark, target, paths)
 
 
+def ensure_star(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Load the full export into a star folder that holds no star yet."""
+    if not sinks.published(spark, target.rstrip("/")):
+        load_star(I.clean_lines(spark, data_dir), target)
+
+
 # ---------------------------------------------------------------- jobs
 
 
