@@ -84,6 +84,30 @@ def monthly_customer_spend(valid: DataFrame, customers: DataFrame) -> DataFrame:
     return out.select("customer_id", "month", "amount", "line_count", "country")
 
 
+def monthly_figures(valid: DataFrame) -> DataFrame:
+    """Units, amount and lines per month of every product and every customer.
+
+    ``target`` is ``product`` or ``customer``, ``series_key`` the stock code or the customer
+    id in digits. Customers have no units. Lines of one product, customer and month
+    collapse before they count for both.
+    """
+    rows = valid.groupBy("stock_code", "customer_id", "month").agg(
+        F.sum("quantity").alias("units"), F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("line_count"))
+    of = F.array(
+        F.struct(F.lit("product").alias("target"), F.col("stock_code").alias("series_key"), F.col("units")),
+        F.struct(F.lit("customer").alias("target"), F.col("customer_id").cast("string").alias("series_key"),
+                 F.lit(None).cast("bigint").alias("units")))
+    return add_up_months(rows.select("month", "amount", "line_count", F.explode(of).alias("of")).select(
+        "of.*", "month", "amount", "line_count"))
+
+
+def add_up_months(parts: DataFrame) -> DataFrame:
+    """Monthly figures from partial ones."""
+    return parts.groupBy("target", "series_key", "month").agg(
+        F.sum("units").cast("bigint").alias("units"), F.sum("amount").alias("amount"),
+        F.sum("line_count").cast("bigint").alias("line_count"))
+
+
 def top_by(totals: DataFrame, key: str, value: str, n: int) -> DataFrame:
     """The n keys with the largest value, ranked 1..n; ties by key ascending.
 

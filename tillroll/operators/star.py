@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.constants import RAW_COLUMNS
@@ -166,6 +166,34 @@ def split_dimensions(agg: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return dates, customers, products
 
 
+def unproven_lines(stored: DataFrame) -> DataFrame:
+    """Line ids of a stored fact that may repeat.
+
+    Loads number lines in the order in which they are written. So in a file, id and row
+    position differ by one constant, which proves its ids distinct, and files whose id ranges
+    do not meet share none. Lines of files without such a proof are returned.
+    """
+    name, shift = F.col("_metadata.file_path"), F.col("line_id") - F.col("_metadata.row_index")
+    files = stored.groupBy(name.alias("file")).agg(
+        F.min("line_id").alias("low"), F.max("line_id").alias("high"),
+        ((F.min(shift) != F.max(shift)) | (F.count("line_id") < F.count(F.lit(1)))).alias("mixed"))
+    # One row per file from here on. Files whose ranges meet, also by way of others, form a group.
+    in_order = Window.orderBy("low", "high", "file")
+    reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    groups = files.select("*", F.when(F.col("low") > reached, 1).otherwise(0).alias("apart")).select(
+        "file", "mixed", F.sum("apart").over(in_order).alias("part"))
+    alone = Window.partitionBy("part")
+    unproven = groups.select("file", (F.coalesce(F.max("mixed").over(alone), F.lit(True)) | (F.count("file").over(alone) > 1))
+                             .alias("unproven")).filter("unproven").select("file")
+    return stored.select("line_id", name.alias("file")).join(unproven, "file", "left_semi")
+
+
+def repeated_line_ids(stored: DataFrame) -> DataFrame:
+    """One row ``violations``: lines of a stored fact minus distinct line ids. Only ids that
+    may repeat are compared. ``stored`` must be a plain Parquet scan."""
+    return unproven_lines(stored).agg((F.count(F.lit(1)) - F.countDistinct("line_id")).cast("bigint").alias("violations"))
+
+
 def check_star_keys(
     dates: DataFrame, customers: DataFrame, products: DataFrame, fact: DataFrame
 ) -> DataFrame:
@@ -173,6 +201,7 @@ def check_star_keys(
 
     A primary-key count is rows minus distinct non-null keys; a foreign-key
     count is fact rows whose key has no dimension row. All zero for a sound star.
+    ``fact`` must be a plain Parquet scan.
     """
 
     def pk(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -192,7 +221,7 @@ def check_star_keys(
         pk(dates, "sale_date", "dim_date.sale_date"),
         pk(customers, "customer_id", "dim_customer.customer_id"),
         pk(products, "stock_code", "dim_product.stock_code"),
-        pk(fact, "line_id", "fact_sales.line_id"),
+        repeated_line_ids(fact).select(F.lit("fact_sales.line_id").alias("check_name"), "violations"),
         fk(dates, "sale_date", "fact_sales.sale_date"),
         fk(customers, "customer_id", "fact_sales.customer_id"),
         fk(products, "stock_code", "fact_sales.stock_code"),

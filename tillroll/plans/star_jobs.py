@@ -3,7 +3,8 @@
 Layout of a star folder: ``dim_date``, ``dim_customer``, ``dim_product`` and
 ``fact_sales``, each a Parquet table partitioned by ``load_batch``, plus
 ``load_log`` (one row per batch: the line-id range it used, so the next
-batch starts above it without scanning the fact) and ``loaded_batches`` (the
+batch starts above it without scanning the fact), ``monthly_figures`` (what each batch
+adds to the months of every product and customer) and ``loaded_batches`` (the
 batches that are complete). A full load writes new versions
 of all tables, checks their keys and then switches to them in one step. An
 incremental load adds one batch partition to each current version. Its row in
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import star
-from tillroll.operators.sales import valid_sales
+from tillroll.operators.sales import add_up_months, monthly_figures, valid_sales
 from tillroll.plans import inputs as I
 from tillroll.plans.sql_fragments import SALES_FACT
 from tillroll.session import new_work_dir
@@ -34,6 +35,7 @@ DIM_PRODUCT = "dim_product"
 FACT = "fact_sales"
 LOAD_LOG = "load_log"
 LOADED = "loaded_batches"
+MONTHLY = "monthly_figures"
 FULL_BATCH = "full"
 # monotonically_increasing_id puts the partition index above bit 33.
 ID_SLOT = 1 << 33
@@ -47,6 +49,7 @@ SCHEMAS = {
     FACT: "line_id bigint, invoice string, sale_date date, customer_id bigint, stock_code string, "
           "quantity int, unit_price double",
     LOAD_LOG: "first_id bigint, next_id bigint",
+    MONTHLY: "target string, series_key string, month date, units bigint, amount double, line_count bigint",
     LOADED: "batch_id string, merged boolean",
 }
 
@@ -104,6 +107,12 @@ def valid_sales_of(spark: SparkSession, target: str) -> DataFrame:
     return valid_sales(read_star(spark, target).fact)
 
 
+def monthly_of(spark: SparkSession, target: str, without_batch: str | None = None) -> DataFrame:
+    """Monthly figures of a stored star (optionally as they were without one batch), from
+    what each batch added. No line is read."""
+    return add_up_months(_read(spark, star_path(spark, target, MONTHLY), MONTHLY, without_batch))
+
+
 def check_keys(s: I.Star) -> DataFrame:
     return star.check_star_keys(s.dates, s.customers, s.products, s.fact)
 
@@ -127,6 +136,7 @@ def load_star(lines: DataFrame, target: str) -> I.Star:
                      LOAD_LOG: _log_row(spark, 0, lines),
                      LOADED: spark.createDataFrame([(f"{FULL_BATCH}-{uuid.uuid4().hex[:12]}", False)], SCHEMAS[LOADED])}, target)
     written = read_star(spark, target, staged)
+    staged |= _stage({MONTHLY: monthly_figures(valid_sales(written.fact))}, target)
     assert_keys(written)
     _switch(spark, target, staged)
     return written
@@ -174,8 +184,9 @@ def load_batch(lines: DataFrame, target: str, batch_id: str | None = None) -> I.
     sinks.insert_if_absent(products, paths[DIM_PRODUCT], ["stock_code"], batch_id)
     first_id = next_line_id(spark, target, exclude_batch=batch_id)
     sinks.write_batch(_log_row(spark, first_id, lines), paths[LOAD_LOG], batch_id)
-    fact = star.fact_sales(lines, first_id=first_id)
+    fact = materialize(star.fact_sales(lines, first_id=first_id), "batch-lines")
     assert_keys(I.Star(*(_read(spark, paths[name], name) for name in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT)), fact))
+    sinks.write_batch(monthly_figures(valid_sales(fact)), paths[MONTHLY], batch_id)
     sinks.write_batch(fact, paths[FACT], batch_id)
     sinks.write_batch(spark.createDataFrame([(batch_id, False)], SCHEMAS[LOADED]), paths[LOADED], batch_id)
     return read_star(spark, target, paths)
@@ -225,6 +236,29 @@ def incremental_star_load(spark: SparkSession, data_dir: str, target: str | None
     return load_batch(batch, target).fact.select(*star.FACT_COLUMNS)
 
 
+def update_monthly_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the later export into the stored star, and report every month of a product
+    or customer that it changed, with the figures before and after.
+
+    Each batch is stored with what it adds, so months without new lines are
+    neither read nor written, and a repeated run reports the same.
+    """
+    target = target or new_work_dir(spark, "star")
+    ensure_star(spark, data_dir, target)
+    lines = I.clean_lines(spark, data_dir, I.LATE_LINES)
+    load_batch(lines, target)
+    keys, figures = ["target", "series_key", "month"], ["units", "amount", "line_count"]
+    batch = batch_id_of(lines)
+    before = monthly_of(spark, target, batch).select(*keys, *(F.col(c).alias(f"old_{c}") for c in figures))
+    added = sinks.read_batches(spark, star_path(spark, target, MONTHLY), spark.createDataFrame([], SCHEMAS[MONTHLY]).schema)
+    rows = added.filter(F.col(sinks.BATCH_COLUMN) == batch).join(before, keys, "left")
+    old = {c: F.coalesce(f"old_{c}", F.when(F.col(c).isNotNull(), 0)) for c in figures}
+    return rows.select(
+        *keys, old["units"].alias("old_units"), (old["units"] + F.col("units")).alias("new_units"),
+        old["amount"].alias("old_amount"), (old["amount"] + F.col("amount")).alias("new_amount"),
+        old["line_count"].alias("old_lines"), (old["line_count"] + F.col("line_count")).alias("new_lines"))
+
+
 def _merge_dimension(spark: SparkSession, data_dir: str, name: str, build, keys: list[str], target: str | None) -> DataFrame:
     target = target or f"{new_work_dir(spark, 'dimension')}/{name}"
     stored = build(I.clean_lines(spark, data_dir))
