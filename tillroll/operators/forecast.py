@@ -216,11 +216,11 @@ def _history_max(values: Column) -> Column:
 def product_model_forecast(arrays: DataFrame, models: DataFrame, horizon: int = 12) -> DataFrame:
     """Units per product and month from stored models: max(0, round(expm1(f))).
 
-    A key with any non-finite (or out of integer range) value is dropped
-    whole, so a fallback can take its place.
+    A key with any non-finite value is dropped whole, so a fallback can take
+    its place. A finite value beyond the integer range raises an error.
     """
     arr = model_forecasts(arrays, models, "stock_code", horizon)
-    fine = F.forall("f", lambda x: is_finite(F.expm1(x)) & (F.abs(F.expm1(x)) < F.lit(9.0e18)))
+    fine = F.forall("f", lambda x: is_finite(F.expm1(x)))
     kept = explode_forecasts(arr.filter(fine), "stock_code").withColumn("v", F.expm1("log_forecast"))
     return kept.select(
         "stock_code", "forecast_month",

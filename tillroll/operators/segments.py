@@ -625,6 +625,13 @@ def _assign_expr(centroids: list[tuple[int, tuple[float, float, float]]]) -> Col
     return nearest_centroid([F.col(c) for c in Z_COLUMNS], centroids)
 
 
+def _farthest_point(features: DataFrame, centers: list[tuple[float, ...]]) -> list[tuple[float, ...]]:
+    """The point farthest from all centres; none if every point is a centre."""
+    apart = F.array_min(F.array(*(sum(((F.col(z) - x) ** 2 for z, x in zip(Z_COLUMNS, c)), F.lit(0.0)) for c in centers)))
+    point = features.select(apart.alias("apart"), *Z_COLUMNS).agg(F.max(F.struct("apart", *Z_COLUMNS)).alias("p")).first()["p"]
+    return [tuple(point[z] for z in Z_COLUMNS)] if point and point["apart"] > 1e-20 else []
+
+
 def fit_kmeans(
     features: DataFrame, k: int, seed: int = 42, max_iter: int = 100
 ) -> tuple[DataFrame, list[tuple[int, tuple[float, float, float]]]]:
@@ -634,8 +641,9 @@ def fit_kmeans(
     executors; Lloyd steps with DataFrame aggregates then go on until they reach a
     fixed point: every centroid is the mean of its members and every member
     is nearest to its own centroid. Clusters are numbered by ascending
-    centroid (recency, frequency, monetary); ties go to the smaller id.
-    Only the k centroids travel to the driver.
+    centroid (recency, frequency, monetary); ties go to the smaller id. An
+    empty cluster starts again at the point farthest from all centroids, so there are
+    k clusters unless there are fewer distinct points. Only the k centroids travel to the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -643,20 +651,20 @@ def fit_kmeans(
     vec = VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vec)
     centers = sorted(tuple(float(x) for x in c) for c in model.clusterCenters())
-    cents = [(i, c) for i, c in enumerate(centers)]
     while True:
+        cents = list(enumerate(centers))
         assigned = features.withColumn("cluster_id", _assign_expr(cents).cast("int"))
         rows = assigned.groupBy("cluster_id").agg(*[F.avg(c).alias(c) for c in Z_COLUMNS]).collect()
-        means = {r["cluster_id"]: tuple(r[c] for c in Z_COLUMNS) for r in rows}
-        new = sorted(means.get(cid, c) for cid, c in cents)
-        new_cents = [(i, c) for i, c in enumerate(new)]
-        if all(
-            max(abs(a - b) for a, b in zip(c0, c1)) <= 1e-12
-            for (_, c0), (_, c1) in zip(cents, new_cents)
-        ):
-            cents = new_cents
+        means = [tuple(r[c] for c in Z_COLUMNS) for r in rows]
+        if len(means) < k:
+            means += _farthest_point(features, means)
+        means.sort()
+        settled = len(means) == len(centers) and all(
+            max(abs(a - b) for a, b in zip(c0, c1)) <= 1e-12 for c0, c1 in zip(centers, means))
+        centers = means
+        if settled:
             break
-        cents = new_cents
+    cents = list(enumerate(centers))
     assigned = features.withColumn("cluster_id", _assign_expr(cents).cast("int"))
     return assigned, cents
 

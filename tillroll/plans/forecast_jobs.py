@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from tillroll.operators import forecast as T
 from tillroll.operators import sales as S
 from tillroll.operators import star
+from tillroll.operators.order_search import forecast_selected, search_orders
 from tillroll.plans import inputs as I
+from tillroll.plans import star_jobs
 from tillroll.plans.sql_fragments import MONTHLY_SPEND, MONTHLY_UNITS, SALES_FACT, VALID_SALES
-from tillroll.session import shared_dir
+from tillroll.session import new_work_dir, shared_dir
+from tillroll.sources import model_store, sinks
 from tillroll.sources.stage import materialize
 
 HORIZON = 12
 MIN_KEYS = 5
 PRODUCT_POOL = 30
 CUSTOMER_POOL = 20
+SERIES_PER_TASK = 2_000
 BACKTEST_CUTOFF = dt.date(2025, 1, 1)
+CUTOFF = dt.date(2025, 1, 1)
 
 
 def monthly_units(valid: DataFrame) -> DataFrame:
@@ -32,6 +37,16 @@ def monthly_spend(valid: DataFrame) -> DataFrame:
     return valid.groupBy("customer_id", "month").agg(F.sum("amount").alias("amount"))
 
 
+def stored_monthly_units(figures: DataFrame) -> DataFrame:
+    """``monthly_units`` from the monthly figures of a stored star."""
+    return figures.filter("target = 'product'").select(F.col("series_key").alias("stock_code"), "month", "units")
+
+
+def stored_monthly_spend(figures: DataFrame) -> DataFrame:
+    """``monthly_spend`` from the monthly figures of a stored star."""
+    return figures.filter("target = 'customer'").select(F.col("series_key").cast("bigint").alias("customer_id"), "month", "amount")
+
+
 def product_models(models: DataFrame) -> DataFrame:
     return T.select_model_rows(models.filter(F.col("target") == "product"))
 
@@ -47,25 +62,27 @@ def by_customer_id(chosen: DataFrame) -> DataFrame:
     )
 
 
-def product_forecasts(valid: DataFrame, models: DataFrame, horizon: int = HORIZON, min_keys: int = MIN_KEYS) -> DataFrame:
-    """Stored-model unit forecasts for every product, topped up with fallbacks."""
-    monthly = monthly_units(valid)
+def product_forecasts(monthly: DataFrame, models: DataFrame, horizon: int = HORIZON, min_keys: int = MIN_KEYS) -> DataFrame:
+    """Stored-model unit forecasts for every product, topped up with fallbacks,
+    from ``monthly_units``."""
     arrays = T.series_arrays(monthly, "stock_code", "units")
-    shared_dir(valid.sparkSession)
+    shared_dir(monthly.sparkSession)
     modelled = materialize(T.product_model_forecast(arrays, product_models(models), horizon))
     fallback = T.product_fallback_forecast(monthly, horizon).withColumn("source", F.lit("fallback"))
-    ranked = S.top_products(valid, PRODUCT_POOL)
+    totals = monthly.groupBy("stock_code").agg(F.sum("units").alias("units"))
+    ranked = S.top_by(totals, "stock_code", "units", PRODUCT_POOL)
     return T.top_up_forecasts(modelled, fallback, ranked, "stock_code", min_keys)
 
 
-def customer_forecasts(valid: DataFrame, models: DataFrame, horizon: int = HORIZON, min_keys: int = MIN_KEYS) -> DataFrame:
-    """Stored-model spend forecasts for every customer, topped up with fallbacks."""
-    monthly = monthly_spend(valid)
+def customer_forecasts(monthly: DataFrame, models: DataFrame, horizon: int = HORIZON, min_keys: int = MIN_KEYS) -> DataFrame:
+    """Stored-model spend forecasts for every customer, topped up with fallbacks,
+    from ``monthly_spend``."""
     arrays = T.series_arrays(monthly, "customer_id", "amount")
-    shared_dir(valid.sparkSession)
+    shared_dir(monthly.sparkSession)
     modelled = materialize(T.customer_model_forecast(arrays, customer_models(models), horizon))
     fallback = T.customer_fallback_forecast(monthly, horizon).withColumn("source", F.lit("fallback"))
-    ranked = S.top_customers(valid, CUSTOMER_POOL)
+    totals = monthly.groupBy("customer_id").agg(F.sum("amount").alias("amount"))
+    ranked = S.top_by(totals, "customer_id", "amount", CUSTOMER_POOL)
     return T.top_up_forecasts(modelled, fallback, ranked, "customer_id", min_keys)
 
 
@@ -98,14 +115,40 @@ def select_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.select_models(I.table(spark, data_dir, "forecast_models"))
 
 
-def score_product_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve-month unit forecasts from stored models, with top-up."""
-    return product_forecasts(I.valid(spark, data_dir), I.table(spark, data_dir, "forecast_models"))
+def _published(rows: DataFrame, results_dir: str | None, name: str, columns: list[str], cutoff: dt.date) -> DataFrame:
+    """``rows``, after they took the place of stored ones from the cutoff on."""
+    if results_dir is None:
+        return rows
+    rows = materialize(rows, "forecasts")
+    target = f"{results_dir.rstrip('/')}/{name}"
+    sinks.replace_from(rows.select(*columns), target, "forecast_month", cutoff, keys=columns[:1])
+    return rows
+
 
+def score_product_forecasts(
+    spark: SparkSession, data_dir: str, star_dir: str | None = None, results_dir: str | None = None,
+    cutoff: dt.date = CUTOFF,
+) -> DataFrame:
+    """Twelve-month unit forecasts from stored models, with top-up.
 
-def score_customer_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve-month spend forecasts from stored models, with top-up."""
-    return customer_forecasts(I.valid(spark, data_dir), I.table(spark, data_dir, "forecast_models"))
+    With ``star_dir``, from the monthly figures of that stored star. With
+    ``results_dir``, they also replace the rows stored there from the cutoff on."""
+    figures = star_jobs.read_star(spark, star_dir).figures if star_dir else None
+    monthly = monthly_units(I.valid(spark, data_dir)) if figures is None else stored_monthly_units(figures)
+    rows = product_forecasts(monthly, I.table(spark, data_dir, "forecast_models"))
+    return _published(rows, results_dir, "product_forecasts", ["stock_code", "forecast_month", "predicted_quantity"], cutoff)
+
+
+def score_customer_forecasts(
+    spark: SparkSession, data_dir: str, star_dir: str | None = None, results_dir: str | None = None,
+    cutoff: dt.date = CUTOFF,
+) -> DataFrame:
+    """Twelve-month spend forecasts from stored models, with top-up. ``star_dir`` and
+    ``results_dir`` as for products."""
+    figures = star_jobs.read_star(spark, star_dir).figures if star_dir else None
+    monthly = monthly_spend(I.valid(spark, data_dir)) if figures is None else stored_monthly_spend(figures)
+    rows = customer_forecasts(monthly, I.table(spark, data_dir, "forecast_models"))
+    return _published(rows, results_dir, "customer_forecasts", ["customer_id", "forecast_month", "predicted_amount"], cutoff)
 
 
 def next_month_product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +177,7 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed monthly units and forecast points of every forecast product."""
     lines = I.clean_lines(spark, data_dir)
     valid = S.valid_sales(star.fact_sales(lines, with_line_id=False))
-    forecasts = product_forecasts(valid, I.table(spark, data_dir, "forecast_models"))
+    forecasts = product_forecasts(monthly_units(valid), I.table(spark, data_dir, "forecast_models"))
     keys = forecasts.select("stock_code").distinct()
     actual = monthly_units(valid).join(keys, "stock_code", "left_semi").select(
         "stock_code", "month", F.lit("actual").alias("kind"), F.col("units").cast("double").alias("value")
@@ -194,7 +237,6 @@ def train_models(
     """Fit the candidates of every key, append the run to the model store
     and return each key's selected model (with its parameters)."""
     from tillroll.operators.sarima import fit_seasonal_candidates
-    from tillroll.sources import model_store
 
     candidates = fit_seasonal_candidates(arrays, key, target, trained_at, max_fits)
     model_store.save_forecast_models(candidates, model_dir)
@@ -209,8 +251,6 @@ def train_models(
 def train_product_forecast_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit seasonal candidates to every product's monthly units and store
     one model per product."""
-    from tillroll.session import new_work_dir
-
     arrays = T.series_arrays(monthly_units(I.valid(spark, data_dir)), "stock_code", "units")
     return train_models(arrays, "stock_code", "product", model_dir or new_work_dir(spark, "forecast-models"))
 
@@ -218,8 +258,6 @@ def train_product_forecast_models(spark: SparkSession, data_dir: str, model_dir:
 def train_customer_spend_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit seasonal candidates to every customer's monthly spend and store
     one model per customer."""
-    from tillroll.session import new_work_dir
-
     arrays = T.series_arrays(monthly_spend(I.valid(spark, data_dir)), "customer_id", "amount")
     return train_models(arrays, "customer_id", "customer", model_dir or new_work_dir(spark, "forecast-models"))
 
@@ -232,8 +270,6 @@ def retrain_and_forecast(spark: SparkSession, data_dir: str, model_dir: str | No
     row per target, key and month, with the order and coefficients of the
     model behind it. A key with a single month has a constant model.
     """
-    from tillroll.session import new_work_dir
-
     model_dir = model_dir or new_work_dir(spark, "forecast-models")
     valid = I.valid(spark, data_dir)
     trained_at = dt.datetime.now().replace(microsecond=0)
@@ -255,6 +291,36 @@ def retrain_and_forecast(spark: SparkSession, data_dir: str, model_dir: str | No
     return results[0].unionByName(results[1])
 
 
+def _all_series(spark: SparkSession, data_dir: str, star_dir: str | None) -> DataFrame:
+    """``(target, series_key, values, last_month)`` of every product (units) and customer (spend)."""
+    figures = star_jobs.read_star(spark, star_dir).figures if star_dir else S.monthly_figures(I.valid(spark, data_dir))
+    monthly = figures.select(F.struct("target", "series_key").alias("series"), "month",
+                             F.coalesce(F.col("units").cast("double"), "amount").alias("value"))
+    series = materialize(T.series_arrays(monthly, "series", "value").select("series.*", "values", "last_month"), "series")
+    return series.repartition(1 + series.count() // SERIES_PER_TASK)
+
+
+def search_model_orders(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, star_dir: str | None = None,
+) -> DataFrame:
+    """Fit all 64 orders of the seasonal ARIMA grid to the months of every product and
+    customer, and store the best of each series in ``model_dir``."""
+    fits = materialize(search_orders(_all_series(spark, data_dir, star_dir)), "orders")
+    model_store.save_selected_orders(fits.filter("selected"), model_dir or new_work_dir(spark, "forecast-models"))
+    return fits
+
+
+def forecast_selected_orders(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, star_dir: str | None = None,
+) -> DataFrame:
+    """The next twelve months of every product and customer, from the order stored for
+    each. Orders are searched first if ``model_dir`` holds none."""
+    model_dir = model_dir or new_work_dir(spark, "forecast-models")
+    if model_store.read_selected_orders(spark, model_dir) is None:
+        search_model_orders(spark, data_dir, model_dir, star_dir)
+    return forecast_selected(_all_series(spark, data_dir, star_dir), model_store.read_selected_orders(spark, model_dir), HORIZON)
+
+
 # ---------------------------------------------------------------- SQL statements of the jobs
 
 GAP_FILLED_UNITS_SQL = f"""

@@ -26,12 +26,13 @@ def clean_lines(spark: SparkSession, data_dir: str, table: str = RAW_LINES) -> D
 
 @dataclass
 class Star:
-    """A star schema held as DataFrames."""
+    """A star schema held as DataFrames. ``figures`` are the stored monthly figures, if any."""
 
     dates: DataFrame
     customers: DataFrame
     products: DataFrame
     fact: DataFrame
+    figures: DataFrame | None = None
 
 
 def star_from_lines(lines: DataFrame) -> Star:

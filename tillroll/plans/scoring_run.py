@@ -20,6 +20,7 @@ from tillroll.operators import star
 from tillroll.operators.basket import rule_table
 from tillroll.operators.sales import valid_sales
 from tillroll.plans import forecast_jobs, inputs as I, star_jobs
+from tillroll.plans.forecast_jobs import CUTOFF
 from tillroll.plans.rule_store import mine_rules_of, rules_of_star, rules_to_publish
 from tillroll.plans.segment_jobs import NAMED_SEGMENTS_SQL, segments_of
 from tillroll.plans.sql_fragments import ASSIGNED_POINTS, SALES_FACT
@@ -35,7 +36,6 @@ CLUSTER_SUMMARY = "cluster_summary"
 KPIS = "kpis"
 
 ALL_ANALYSES = ("product_forecasts", "customer_forecasts", "association_rules", "segmentation")
-CUTOFF = dt.date(2025, 1, 1)
 
 VIEW_NAMES = ("customer_metrics", "cluster_monthly_sales", "cluster_product_sales", "forecast_vs_actual")
 
@@ -122,12 +122,16 @@ def run_scoring(
     as_of = as_of or dt.date.today()
     shared_dir(spark)
     valid = valid_sales(s.fact)
+    if s.figures is None:
+        units, spend = forecast_jobs.monthly_units(valid), forecast_jobs.monthly_spend(valid)
+    else:
+        units, spend = forecast_jobs.stored_monthly_units(s.figures), forecast_jobs.stored_monthly_spend(s.figures)
     out, rule_tables = RunResult(), {}
     # 1. Compute everything; nothing stored changes yet.
     if "product_forecasts" in analyses:
-        out.product_forecasts = materialize(forecast_jobs.product_forecasts(valid, forecast_models))
+        out.product_forecasts = materialize(forecast_jobs.product_forecasts(units, forecast_models))
     if "customer_forecasts" in analyses:
-        out.customer_forecasts = materialize(forecast_jobs.customer_forecasts(valid, forecast_models))
+        out.customer_forecasts = materialize(forecast_jobs.customer_forecasts(spend, forecast_models))
     if "association_rules" in analyses:
         mine = mine or (lambda: mine_rules_of(valid))
         out.rules, rule_tables = rules_to_publish(spark, stored.results_dir.rstrip("/"), sales, as_of, mine)
@@ -254,8 +258,8 @@ def _all_results(spark: SparkSession, data_dir: str, as_of: dt.date):
     s, models, seg = _star_and_models(spark, data_dir)
     valid = valid_sales(s.fact)
     shared_dir(spark)
-    pf = materialize(forecast_jobs.product_forecasts(valid, models))
-    cf = materialize(forecast_jobs.customer_forecasts(valid, models))
+    pf = materialize(forecast_jobs.product_forecasts(forecast_jobs.monthly_units(valid), models))
+    cf = materialize(forecast_jobs.customer_forecasts(forecast_jobs.monthly_spend(valid), models))
     rules = materialize(rule_table(mine_rules_of(valid), as_of))
     segs = materialize(segments_of(valid, s.customers, seg, as_of)) if seg is not None else None
     return valid, pf, cf, rules, segs
@@ -288,8 +292,8 @@ def run_summary(spark: SparkSession, data_dir: str, as_of: dt.date | None = None
     return R.run_summary(spark, pf, cf, rules, segs)
 
 
-def _segments(spark: SparkSession, data_dir: str) -> tuple[I.Star, DataFrame]:
-    s = I.star_of(spark, data_dir)
+def _segments(spark: SparkSession, data_dir: str, star_dir: str | None) -> tuple[I.Star, DataFrame]:
+    s = star_jobs.read_star(spark, star_dir) if star_dir else I.star_of(spark, data_dir)
     seg = G.load_segment_model(I.table(spark, data_dir, "segment_models"), I.table(spark, data_dir, "segment_centroids"))
     if seg is None:
         raise LookupError("no segmentation model is stored")
@@ -298,33 +302,33 @@ def _segments(spark: SparkSession, data_dir: str) -> tuple[I.Star, DataFrame]:
     return s, segs
 
 
-def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_metrics(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Activity status and value tier per segmented customer."""
-    s, segs = _segments(spark, data_dir)
+    s, segs = _segments(spark, data_dir, star_dir)
     return R.customer_metrics(segs, s.customers)
 
 
-def approx_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_value_segments(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Value tiers from approximate percentiles."""
-    _, segs = _segments(spark, data_dir)
+    _, segs = _segments(spark, data_dir, star_dir)
     return R.approx_value_segments(segs)
 
 
-def cluster_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_monthly_sales(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Monthly sales per segment over all fact lines."""
-    s, segs = _segments(spark, data_dir)
+    s, segs = _segments(spark, data_dir, star_dir)
     return R.cluster_monthly_sales(s.fact, segs)
 
 
-def approx_cluster_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cluster_monthly_buyers(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Monthly buyers per segment, estimated."""
-    s, segs = _segments(spark, data_dir)
+    s, segs = _segments(spark, data_dir, star_dir)
     return R.approx_cluster_monthly_buyers(s.fact, segs)
 
 
-def cluster_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_product_sales(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Per segment and product sales over all fact lines."""
-    s, segs = _segments(spark, data_dir)
+    s, segs = _segments(spark, data_dir, star_dir)
     return R.cluster_product_sales(s.fact, segs, s.products)
 
 

@@ -82,7 +82,8 @@ def _read(spark: SparkSession, path: str, name: str, exclude_batch: str | None =
 def read_star(spark: SparkSession, target: str, paths: dict[str, str] | None = None) -> I.Star:
     """The four tables of a star folder, or of versions at ``paths``."""
     paths = paths or {name: star_path(spark, target, name) for name in SCHEMAS}
-    return I.Star(*(_read(spark, paths[name], name) for name in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT)))
+    figures = add_up_months(_read(spark, paths[MONTHLY], MONTHLY)) if MONTHLY in paths else None
+    return I.Star(*(_read(spark, paths[name], name) for name in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT)), figures)
 
 
 def loaded_batches(spark: SparkSession, target: str) -> list[str]:
