@@ -26,6 +26,8 @@ FURNITURE = {
     "footer": ("footer", ["footer", "site-footer", "copyright", "page-footer"]),
 }
 ARTICLE_NAMES = ["article", "post", "content", "entry-content", "main-content", "story", "article-body", "text"]
+# Names that say nothing about what they hold: foreign, for layout only, or generated.
+EMPTY_NAMES = ["beitrag", "inhalt", "cuerpo", "texte", "artykul", "wrap", "inner", "block", "col-8", "box", "row", "section-2", "w50"]
 
 
 class PageWriter:
@@ -35,10 +37,16 @@ class PageWriter:
     def words(self, low: int, high: int, mark: str = "") -> str:
         r, out = self.rng, []
         for i in range(r.randint(low, high)):
-            word = "".join(r.choices(LETTERS, k=r.randint(2, 9))) + mark
+            word = "".join(r.choices(LETTERS, k=r.randint(1, 9))) + mark
             out.append((word.title() if i == 0 or r.random() < 0.05 else word) + r.choices(["", ",", "."], [12, 1, 1])[0])
         return " ".join(out)
 
+    def empty_name(self) -> str:
+        """An attribute that says nothing, or none."""
+        r = self.rng
+        name = r.choice([r.choice(EMPTY_NAMES), "css-" + "".join(r.choices(LETTERS + "0123456789", k=6)), ""])
+        return f' {r.choice(["class", "class", "id"])}="{name}"' if name else ""
+
     def links(self, low: int, high: int) -> str:
         items = [f'<a href="/x">{self.words(1, 4)}</a>' for _ in range(self.rng.randint(low, high))]
         if self.rng.random() < 0.7:
@@ -88,8 +96,14 @@ class PageWriter:
                  lambda: self.part(r.choice(["advert", "share", "related", "form"]))],
                 [10, 2, 2, 2, 1, 1, 3, 1, 1])[0]())
         body = "".join(out)
+        if r.random() < 0.6:  # most sites don't tell where the article stands
+            tag = r.choice(["div", "div", "div", "section", "td"])
+            body = f"<{tag}{self.empty_name()}>{body}</{tag}>"
+            if tag == "td":
+                return f"<table><tr>{body}</tr></table>"
+            return f"<div{self.empty_name()}>{body}</div>" if r.random() < 0.3 else body
         tag = r.choice(["article", "article", "main", "div", "section"])
-        name = "" if tag in ("article", "main") and r.random() < 0.6 or r.random() < 0.1 else f' class="{r.choice(ARTICLE_NAMES)}"'
+        name = "" if tag in ("article", "main") and r.random() < 0.6 else f' class="{r.choice(ARTICLE_NAMES)}"'
         return f"<{tag}{name}>{body}</{tag}>"
 
     def page(self) -> str:
@@ -102,6 +116,8 @@ class PageWriter:
         middle = side + main if r.random() < 0.5 else main + side
         if r.random() < 0.4:
             middle = f'<div class="{r.choice(["wrapper", "container", "page", "row"])}">{middle}</div>'
+        elif r.random() < 0.4:
+            middle = f"<div{self.empty_name()}>{middle}</div>"
         end = self.part("footer") if r.random() < 0.85 else ""
         return f"<html><head><title>x</title></head><body>{''.join(map(self.part, before))}{middle}{end}</body></html>"
 

@@ -10,6 +10,7 @@ with the best total score is taken, so no kept text stands in a dropped part.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import log1p
@@ -27,14 +28,17 @@ TRAINING_PAGES = 600
 TREES, TREE_DEPTH = 20, 5
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-NO_TEXT = frozenset("script style template noscript title textarea select button iframe object svg math canvas".split())
+NO_TEXT = frozenset("script style template noscript title textarea select button iframe object svg canvas annotation".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
-    "strong sub sup time tt u var".split())
+    "strong sub sup time tt u var "
+    "math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
     "main menu nav ol p pre section table ul".split())
 REPLACES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+# What cannot stand in an element without text ends it, if its end tag was forgotten.
+ENDS_SILENCE = {"button": ENDS_PARAGRAPH - {"div"}, "select": ENDS_PARAGRAPH | {"li", "td", "th", "tr", "input", "button", "a"}}
 KINDS = {"p": 1, "blockquote": 1, "pre": 1, "h1": 2, "h2": 2, "h3": 2, "h4": 2, "h5": 2, "h6": 2, "ul": 3, "ol": 3, "li": 4,
          "table": 5, "tr": 5, "td": 5, "th": 5, "header": 6, "#text": 7}
 
@@ -58,7 +62,8 @@ class PageTree(HTMLParser):
         self.text: dict[int, list[str]] = {}
         self.linked: dict[int, int] = {}
         self.open: list[tuple[str, int]] = [("#root", 0)]
-        self.run, self.silent, self.in_link = -1, None, 0
+        self.opened = Counter()
+        self.run, self.silent, self.hidden, self.in_link = -1, None, [], 0
         self.feed(html)
         self.close()
 
@@ -69,13 +74,24 @@ class PageTree(HTMLParser):
         self.speaks_for.append(len(names & SPEAKS_FOR))
         return len(self.tag) - 1
 
+    def parse_marked_section(self, i, report=1):
+        """``<![`` outside of XML is a comment up to the next ``>``, whatever follows."""
+        return self.parse_bogus_comment(i, 0)
+
+    def _open(self, tag: str, node: int) -> None:
+        self.open.append((tag, node))
+        self.opened[tag] += 1
+
     def _close(self, depth: int) -> None:
         self.in_link -= sum(tag == "a" for tag, _ in self.open[depth:])
+        self.opened.subtract(tag for tag, _ in self.open[depth:])
         del self.open[depth:]
         self.run = -1
 
     def _close_last(self, tags: set[str], within: frozenset[str] = frozenset()) -> None:
         """Close the last open element of ``tags``, unless one of ``within`` is in between."""
+        if not any(self.opened[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.open[depth][0]
             if tag in tags:
@@ -85,23 +101,30 @@ class PageTree(HTMLParser):
 
     def _close_inline(self, tag: str) -> None:
         """An inline element ends within its block, and the run of text goes on."""
+        if not self.opened[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             found = self.open[depth][0]
             if found == tag:
                 del self.open[depth]
+                self.opened[tag] -= 1
                 self.in_link -= tag == "a"
             if found == tag or found not in INLINE:
                 return
 
     def handle_starttag(self, tag, attrs):
+        if self.silent and tag in ENDS_SILENCE.get(self.silent, ()):
+            self.silent = None
         if self.silent:
+            if tag not in VOID:
+                self.hidden.append(tag)
             return
         if tag in NO_TEXT:
-            self.silent = tag
+            self.silent, self.hidden = tag, []
         elif tag == "br":
             self.handle_data(" ")
         elif tag in INLINE:
-            self.open.append((tag, self.open[-1][1]))
+            self._open(tag, self.open[-1][1])
             self.in_link += tag == "a"
         else:
             self.run = -1
@@ -115,7 +138,7 @@ class PageTree(HTMLParser):
             for key, value in attrs:
                 if value and key in ("class", "id", "role", "itemprop"):
                     names.update(NAME_PART.findall(value.lower()))
-            self.open.append((tag, self._node(tag, names)))
+            self._open(tag, self._node(tag, names))
 
     def handle_startendtag(self, tag, attrs):
         if tag not in NO_TEXT:
@@ -123,9 +146,16 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag):
         if self.silent:
-            if tag == self.silent:
-                self.silent = None
-            return
+            if tag in self.hidden:
+                del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag):]
+                return
+            # The end of an element around it ends an element whose end tag was forgotten.
+            closed = tag == self.silent
+            if not closed and not self.opened[tag]:
+                return
+            self.silent = None
+            if closed:
+                return
         if tag in INLINE:
             self._close_inline(tag)
         elif tag not in VOID:
@@ -243,6 +273,9 @@ def fit_page_model(spark: SparkSession, pages: int = TRAINING_PAGES, seed: int =
         for i, pieces in tree.text.items():
             words = "".join(pieces).split()
             label[i] = float(sum(w.rstrip(".,").endswith(MARK) for w in words) * 2 > len(words))
+            plain = "".join(pieces).replace(MARK, "")
+            tree.linked[i] = tree.linked[i] * len(plain) // max(1, len("".join(pieces)))
+            tree.text[i] = [plain]
         for i in range(len(label) - 1, 0, -1):
             label[tree.parent[i]] = max(label[tree.parent[i]], label[i])
         features.append(node_features(tree))
