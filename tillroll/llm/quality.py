@@ -1,8 +1,9 @@
 """Quality rules: text statistics and lines that many documents repeat.
 
-Lines that stand in many otherwise different documents of one host are page
-furniture: menus, notices, footers. They are counted over the whole corpus and
-taken out; a document of which little is left is rejected.
+Lines that stand in many documents of one host are page furniture: menus, notices,
+footers. They are counted over the whole corpus and taken out; a document of which
+little is left is rejected. Of documents that lost the same lines, one stays, so that no text
+vanishes because it was copied often.
 """
 
 from __future__ import annotations
@@ -53,28 +54,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             .withColumn("n_repeat_words", F.col("_by_words.n_repeat_words")).drop("_by_words"))
 
 
-def _frequent(lines: DataFrame, limit: int) -> DataFrame:
-    return lines.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > limit)
-
-
-def judge_documents(
-    docs: DataFrame, limit: int = 20, own_percent: int = 85, left_percent: int = 20,
-) -> DataFrame:
+def judge_documents(docs: DataFrame, limit: int = 20, left_percent: int = 20) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the text statistics,
     ``base_failed`` and ``kept``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``, which stands for the host;
     other columns are ignored. ``base_failed``: fewer than 50 words, or more
-    than half of the words in repeated windows. Of the rest, a document is
-    rejected if lines above the limit hold more than ``100 - left_percent`` of
-    its characters.
-
-    A normalised line (trimmed, lower case) is above the limit if over ``limit``
-    distinct documents of the host have it. Copies of one document are not
-    distinct, near copies included: a document counts only if at least
-    ``own_percent`` of its characters stand in lines that few documents share,
-    and such documents must be the majority of those with the line. So a
-    group of copies never rejects itself, whatever its size.
+    than half of the words in repeated windows. A document is depleted if lines that more
+    than ``limit`` documents of its host have (trimmed, in lower case) hold more than
+    ``100 - left_percent`` of its characters. Of the rest, depleted documents are
+    rejected, except the one with the smallest ``doc_id`` among those of a host that
+    lost the same lines.
 
     Null texts have no words and fail. A null source is a host of its own.
     Rows that repeat a ``doc_id`` are judged each by itself.
@@ -93,17 +83,14 @@ def judge_documents(
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
     each = rows.select("row", "host", chars.alias("all_chars"), F.inline("lines"))
 
-    shared = each.join(_frequent(each, limit).drop("docs"), ["host", "line"])
-    partly_own = materialize(shared.groupBy("row").agg(F.sum("chars").alias("shared_chars")), "shared")
-    witness = (100 * F.col("shared_chars") <= (100 - own_percent) * F.col("all_chars")).cast("long")
-    furniture = (shared.join(partly_own, "row").groupBy("host", "line")
-                 .agg(F.count("*").alias("docs"), F.sum(witness).alias("distinct_docs"))
-                 .where((F.col("distinct_docs") > limit) & (2 * F.col("distinct_docs") > F.col("docs")))
-                 .select("host", "line"))
-    depleted = (shared.join(furniture, ["host", "line"]).groupBy("row")
-                .agg(F.sum("chars").alias("removed"), F.first("all_chars").alias("all_chars"))
-                .where(100 * (F.col("all_chars") - F.col("removed")) < left_percent * F.col("all_chars"))
-                .select("row", F.lit(True).alias("depleted")))
+    frequent = each.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > limit)
+    lost = (each.join(frequent, ["host", "line"]).groupBy("row", "host")
+            .agg(F.sum("chars").alias("removed"), F.first("all_chars").alias("all_chars"),
+                 F.count("*").alias("lines"), F.bit_xor("line").alias("which"))
+            .where(100 * (F.col("all_chars") - F.col("removed")) < left_percent * F.col("all_chars")))
+    depleted = materialize(lost.join(rows.where("not base_failed").select("row", "doc_id"), "row"), "depleted")
+    stays = depleted.groupBy("host", "lines", "which").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
+    depleted = depleted.join(stays, "row", "left_anti").select("row", F.lit(True).alias("depleted"))
     return rows.join(depleted, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("depleted").isNull()).alias("kept"))
