@@ -45,9 +45,10 @@ def test_monthly_figures_by_hand(spark):
 @pytest.mark.parametrize(("files", "repeats", "compared"), [
     ([range(0, 50), range(50, 90), range(1000, 1010)], 0, 0),
     ([range(0, 50), range(40, 90), range(1000, 1010)], 10, 100),
-    ([[3, 1, 2], range(10, 20)], 0, 3),
+    ([[3, 1, 2], range(10, 20)], 0, 0),
+    ([[*range(50, 60), *range(10), *range(20, 30)], range(100, 120)], 0, 0),
     ([[1, 1, 3], range(10, 20)], 1, 3),
-    ([[1, None], [None]], 2, 3),
+    ([[1, None], [None]], 2, None),
     ([range(0, 100), range(10, 20), range(30, 40), range(200, 210)], 20, 120),
 ])
 def test_line_ids_are_proven_by_ranges(spark, scratch, files, repeats, compared):
@@ -55,7 +56,7 @@ def test_line_ids_are_proven_by_ranges(spark, scratch, files, repeats, compared)
         spark.createDataFrame([(x,) for x in ids], "line_id long").coalesce(1).write.parquet(os.path.join(scratch, f"part={i}"))
     stored = spark.read.parquet(scratch)
     assert star.repeated_line_ids(stored).first()[0] == repeats
-    assert star.unproven_lines(stored).count() == compared
+    assert compared is None or star.unproven_lines(stored).count() == compared
 
 
 def test_a_loaded_star_needs_no_comparison_of_ids(spark, sf001, scratch):

@@ -169,23 +169,22 @@ def split_dimensions(agg: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def unproven_lines(stored: DataFrame) -> DataFrame:
     """Line ids of a stored fact that may repeat.
 
-    Loads number lines in the order in which they are written. So in a file, id and row
-    position differ by one constant, which proves its ids distinct, and files whose id ranges
-    do not meet share none. Lines of files without such a proof are returned.
+    Loads number lines in the order in which they are written. So a file holds runs of lines
+    whose id and row position differ by one constant. Ids in a run are distinct, and runs
+    whose id ranges do not meet share none. Lines of all other runs are returned.
     """
-    name, shift = F.col("_metadata.file_path"), F.col("line_id") - F.col("_metadata.row_index")
-    files = stored.groupBy(name.alias("file")).agg(
-        F.min("line_id").alias("low"), F.max("line_id").alias("high"),
-        ((F.min(shift) != F.max(shift)) | (F.count("line_id") < F.count(F.lit(1)))).alias("mixed"))
-    # One row per file from here on. Files whose ranges meet, also by way of others, form a group.
-    in_order = Window.orderBy("low", "high", "file")
+    file, shift = F.col("_metadata.file_path").alias("file"), (F.col("line_id") - F.col("_metadata.row_index")).alias("shift")
+    lines = stored.select("line_id", file, shift)
+    runs = lines.groupBy("file", "shift").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
+    # Few rows from here on. Runs that meet, also by way of others, form a group.
+    in_order = Window.orderBy("low", "high", "file", "shift")
     reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    groups = files.select("*", F.when(F.col("low") > reached, 1).otherwise(0).alias("apart")).select(
-        "file", "mixed", F.sum("apart").over(in_order).alias("part"))
-    alone = Window.partitionBy("part")
-    unproven = groups.select("file", (F.coalesce(F.max("mixed").over(alone), F.lit(True)) | (F.count("file").over(alone) > 1))
-                             .alias("unproven")).filter("unproven").select("file")
-    return stored.select("line_id", name.alias("file")).join(unproven, "file", "left_semi")
+    groups = runs.select("*", F.when(F.col("low") > reached, 1).otherwise(0).alias("apart")).select(
+        "file", "shift", F.sum("apart").over(in_order).alias("part"))
+    together = F.count("file").over(Window.partitionBy("part")) > 1
+    unproven = groups.select("file", F.col("shift").alias("of"), (together | F.col("shift").isNull()).alias("unproven")).filter("unproven")
+    return lines.join(unproven.drop("unproven").withColumnRenamed("file", "in_file"),
+                      (F.col("file") == F.col("in_file")) & F.col("shift").eqNullSafe(F.col("of")), "left_semi")
 
 
 def repeated_line_ids(stored: DataFrame) -> DataFrame:

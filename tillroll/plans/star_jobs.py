@@ -60,12 +60,13 @@ def star_path(spark: SparkSession, target: str, name: str) -> str:
     current = sinks.published(spark, target)
     if not current:
         empty = {t: spark.createDataFrame([], schema) for t, schema in SCHEMAS.items()}
-        _switch(spark, target, _stage(empty, target))
+        _switch(spark, target, stage_tables(empty, target))
         current = sinks.published(spark, target)
     return current[name]
 
 
-def _stage(tables: dict[str, DataFrame], target: str) -> dict[str, str]:
+def stage_tables(tables: dict[str, DataFrame], target: str) -> dict[str, str]:
+    """Write new versions of star tables, which no reader sees yet."""
     return {name: sinks.stage_version(df.withColumn(sinks.BATCH_COLUMN, F.lit(FULL_BATCH)), f"{target}/{name}",
                                       [sinks.BATCH_COLUMN]) for name, df in tables.items()}
 
@@ -74,7 +75,8 @@ def _switch(spark: SparkSession, target: str, staged: dict[str, str]) -> None:
     sinks.switch_versions(spark, target, staged)
 
 
-def _read(spark: SparkSession, path: str, name: str, exclude_batch: str | None = None) -> DataFrame:
+def read_table_of_star(spark: SparkSession, path: str, name: str, exclude_batch: str | None = None) -> DataFrame:
+    """One table of a star, from the version at ``path`` (optionally without one batch)."""
     schema = spark.createDataFrame([], SCHEMAS[name]).schema
     return sinks.read_batches(spark, path, schema, exclude_batch).drop(sinks.BATCH_COLUMN)
 
@@ -82,19 +84,19 @@ def _read(spark: SparkSession, path: str, name: str, exclude_batch: str | None =
 def read_star(spark: SparkSession, target: str, paths: dict[str, str] | None = None) -> I.Star:
     """The four tables of a star folder, or of versions at ``paths``."""
     paths = paths or {name: star_path(spark, target, name) for name in SCHEMAS}
-    figures = add_up_months(_read(spark, paths[MONTHLY], MONTHLY)) if MONTHLY in paths else None
-    return I.Star(*(_read(spark, paths[name], name) for name in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT)), figures)
+    figures = add_up_months(read_table_of_star(spark, paths[MONTHLY], MONTHLY)) if MONTHLY in paths else None
+    return I.Star(*(read_table_of_star(spark, paths[name], name) for name in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT)), figures)
 
 
 def loaded_batches(spark: SparkSession, target: str) -> list[str]:
     """Names of all batches that a star holds. Two stars of equal sales history have equal names."""
-    rows = _read(spark, star_path(spark, target, LOADED), LOADED).select("batch_id").distinct().collect()
+    rows = read_table_of_star(spark, star_path(spark, target, LOADED), LOADED).select("batch_id").distinct().collect()
     return sorted(r["batch_id"] for r in rows)
 
 
 def fact_of_batches(spark: SparkSession, target: str, batches: set[str]) -> tuple[DataFrame, DataFrame] | None:
     """The fact lines of ``batches`` and all others; None if a compaction has merged them."""
-    merged = _read(spark, star_path(spark, target, LOADED), LOADED).filter("merged").filter(F.col("batch_id").isin(sorted(batches)))
+    merged = read_table_of_star(spark, star_path(spark, target, LOADED), LOADED).filter("merged").filter(F.col("batch_id").isin(sorted(batches)))
     if not merged.isEmpty():
         return None
     schema = spark.createDataFrame([], SCHEMAS[FACT]).schema
@@ -111,7 +113,7 @@ def valid_sales_of(spark: SparkSession, target: str) -> DataFrame:
 def monthly_of(spark: SparkSession, target: str, without_batch: str | None = None) -> DataFrame:
     """Monthly figures of a stored star (optionally as they were without one batch), from
     what each batch added. No line is read."""
-    return add_up_months(_read(spark, star_path(spark, target, MONTHLY), MONTHLY, without_batch))
+    return add_up_months(read_table_of_star(spark, star_path(spark, target, MONTHLY), MONTHLY, without_batch))
 
 
 def check_keys(s: I.Star) -> DataFrame:
@@ -133,11 +135,11 @@ def load_star(lines: DataFrame, target: str) -> I.Star:
     # The dimensions come from one expanded pass, staged (it is
     # dimension-sized); the fact is a second, narrow pass.
     dates, customers, products = star.split_dimensions(materialize(star.dimensions(lines)))
-    staged = _stage({DIM_DATE: dates, DIM_CUSTOMER: customers, DIM_PRODUCT: products, FACT: star.fact_sales(lines),
+    staged = stage_tables({DIM_DATE: dates, DIM_CUSTOMER: customers, DIM_PRODUCT: products, FACT: star.fact_sales(lines),
                      LOAD_LOG: _log_row(spark, 0, lines),
                      LOADED: spark.createDataFrame([(f"{FULL_BATCH}-{uuid.uuid4().hex[:12]}", False)], SCHEMAS[LOADED])}, target)
     written = read_star(spark, target, staged)
-    staged |= _stage({MONTHLY: monthly_figures(valid_sales(written.fact))}, target)
+    staged |= stage_tables({MONTHLY: monthly_figures(valid_sales(written.fact))}, target)
     assert_keys(written)
     _switch(spark, target, staged)
     return written
@@ -151,7 +153,7 @@ def _log_row(spark: SparkSession, first_id: int, lines: DataFrame) -> DataFrame:
 
 def next_line_id(spark: SparkSession, target: str, exclude_batch: str | None = None) -> int:
     """The first id a new batch may use: above every stored batch's range."""
-    log = _read(spark, star_path(spark, target, LOAD_LOG), LOAD_LOG, exclude_batch)
+    log = read_table_of_star(spark, star_path(spark, target, LOAD_LOG), LOAD_LOG, exclude_batch)
     return int(log.agg(F.max("next_id")).first()[0] or 0)
 
 
@@ -186,7 +188,7 @@ def load_batch(lines: DataFrame, target: str, batch_id: str | None = None) -> I.
     first_id = next_line_id(spark, target, exclude_batch=batch_id)
     sinks.write_batch(_log_row(spark, first_id, lines), paths[LOAD_LOG], batch_id)
     fact = materialize(star.fact_sales(lines, first_id=first_id), "batch-lines")
-    assert_keys(I.Star(*(_read(spark, paths[name], name) for name in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT)), fact))
+    assert_keys(I.Star(*(read_table_of_star(spark, paths[name], name) for name in (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT)), fact))
     sinks.write_batch(monthly_figures(valid_sales(fact)), paths[MONTHLY], batch_id)
     sinks.write_batch(fact, paths[FACT], batch_id)
     sinks.write_batch(spark.createDataFrame([(batch_id, False)], SCHEMAS[LOADED]), paths[LOADED], batch_id)

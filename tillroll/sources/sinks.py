@@ -35,6 +35,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Path and size of every Parquet file of a stored table."""
+    fs, folder = _fs(spark, path)
+    files, found = fs.listFiles(folder, True), []
+    while files.hasNext():
+        file = files.next()
+        if file.getPath().getName().endswith(".parquet"):
+            found.append((file.getPath().toString(), file.getLen()))
+    return found
+
+
 def split_path(target: str) -> tuple[str, str]:
     """The results folder and the table name of ``target``."""
     base, _, name = target.rstrip("/").rpartition("/")
