@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,9 +189,13 @@ def unproven_lines(stored: DataFrame) -> DataFrame:
 
 
 def repeated_line_ids(stored: DataFrame) -> DataFrame:
-    """One row ``violations``: lines of a stored fact minus distinct line ids. Only ids that
-    may repeat are compared. ``stored`` must be a plain Parquet scan."""
-    return unproven_lines(stored).agg((F.count(F.lit(1)) - F.countDistinct("line_id")).cast("bigint").alias("violations"))
+    """One row ``violations``: lines of a fact minus distinct line ids. Of a plain Parquet
+    scan only ids that may repeat are compared; other sources have no row positions to go by."""
+    try:
+        lines = unproven_lines(stored)
+    except AnalysisException:
+        lines = stored
+    return lines.agg((F.count(F.lit(1)) - F.countDistinct("line_id")).cast("bigint").alias("violations"))
 
 
 def check_star_keys(
@@ -200,7 +205,6 @@ def check_star_keys(
 
     A primary-key count is rows minus distinct non-null keys; a foreign-key
     count is fact rows whose key has no dimension row. All zero for a sound star.
-    ``fact`` must be a plain Parquet scan.
     """
 
     def pk(df: DataFrame, key: str, name: str) -> DataFrame:
