@@ -57,8 +57,8 @@ def shuffle_into_shards(docs: DataFrame, keys: list[str], shards: int = 40, seed
     without gaps in a shard). Row counts of shards differ by one at most.
 
     ``keys`` are columns that tell rows apart; they seed the order, so reruns
-    agree. Rows equal in all keys are kept and take neighbouring draws. Nulls
-    are values like any other. Columns of ``docs`` named ``shard`` or ``slot``
+    agree. Rows equal in all keys are numbered first and then drawn like all
+    others, so copies meet no more often than by chance. Nulls are values like any other. Columns of ``docs`` named ``shard`` or ``slot``
     are replaced. An empty input gives an empty result.
     """
     docs = docs.drop("shard", "slot")
@@ -86,12 +86,14 @@ def shuffle_into_shards(docs: DataFrame, keys: list[str], shards: int = 40, seed
         cuts, first, n_parts = shared.value
         return pd.Series(np.searchsorted(cuts, first[block] + at, side="right") % n_parts, dtype="int32")
 
-    within = Window.partitionBy("_block").orderBy(F.xxhash64(F.lit(seed + 1), *keys), *keys)
-    received = Window.partitionBy("_part").orderBy(F.xxhash64(F.lit(seed + 2), *keys), *keys)
+    listed = Window.partitionBy("_block").orderBy(*keys)
+    within = Window.partitionBy("_block").orderBy(F.xxhash64(F.lit(seed + 1), "_block", "_nth"), "_nth")
+    received = Window.partitionBy("_part").orderBy(F.xxhash64(F.lit(seed + 2), "_block", "_nth"), "_block", "_nth")
     table = docs.sparkSession.createDataFrame(
         pd.DataFrame({"_part": np.arange(len(parts), dtype="int32"), "shard": np.array(shard_of, "int32"),
                       "_start": np.array(start_of, "int64")}))
     return (docs.withColumn("_block", block)
+            .withColumn("_nth", F.row_number().over(listed))
             .withColumn("_at", F.row_number().over(within) - 1)
             .withColumn("_part", part_of("_block", "_at"))
             .withColumn("_slot", F.row_number().over(received) - 1)
