@@ -10,6 +10,7 @@ import pytest
 
 from helpers import assert_same_rows, rows_of_spark
 from tillroll.operators import segments as G
+from tillroll.operators.reports import lines_of_months
 from tillroll.operators.sarima import fit_series
 from tillroll.plans import forecast_jobs, scoring_run, star_jobs
 from tillroll.sources import model_store, sinks
@@ -27,13 +28,26 @@ def reads(df) -> set[str]:
     return {part for file in df.inputFiles() for part in file.split("/") if part in ("invoice_lines.parquet", "fact_sales", "monthly_figures")}
 
 
-@pytest.mark.parametrize("job", [scoring_run.customer_metrics, scoring_run.cluster_monthly_sales, scoring_run.cluster_product_sales])
+@pytest.mark.parametrize("job", [scoring_run.customer_metrics, scoring_run.cluster_monthly_sales, scoring_run.cluster_product_sales,
+                                 scoring_run.forecast_vs_actual, scoring_run.customer_forecast_vs_actual])
 def test_reports_from_a_stored_star_equal_those_from_the_export(spark, sf001, star, job):
     stored = job(spark, sf001, star)
     assert "invoice_lines.parquet" not in reads(stored)
     assert_same_rows(rows_of_spark(stored), rows_of_spark(job(spark, sf001)))
 
 
+def test_only_months_with_forecasts_are_read(spark, star, capsys):
+    fact = star_jobs.read_star(spark, star).fact
+    months = [dt.date(2024, 1, 1), dt.date(2023, 12, 24), None, dt.date(2024, 5, 1), dt.date(2024, 5, 1)]
+    found = lines_of_months(fact, spark.createDataFrame([(m,) for m in months], "day date"), "day")
+    expected = fact.where("date_format(sale_date, 'yyyy-MM') in ('2023-12', '2024-01', '2024-05')")
+    assert found.count() == expected.count() > 0 and found.exceptAll(expected).isEmpty()
+    found.explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert all(f"sale_date,{day}" in pushed for day in ("2023-12-01", "2024-01-31", "2024-05-01", "2024-05-31"))
+    assert lines_of_months(fact, spark.createDataFrame([], "day date"), "day").isEmpty()
+
+
 def test_forecasts_read_months_and_replace_stored_rows(spark, sf001, star, scratch):
     for job, name, key in ((forecast_jobs.score_product_forecasts, "product_forecasts", "stock_code"),
                            (forecast_jobs.score_customer_forecasts, "customer_forecasts", "customer_id")):

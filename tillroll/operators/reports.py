@@ -8,6 +8,7 @@ instead of one per line, and a very active customer no longer skews it.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -116,6 +117,26 @@ def cluster_product_sales(fact: DataFrame, segments: DataFrame, products: DataFr
     return out.select("cluster_id", "cluster_name", "stock_code", "description", "total_units", "total_sales", "buyers", "avg_price")
 
 
+def lines_of_months(fact: DataFrame, dated: DataFrame, column: str) -> DataFrame:
+    """Fact lines of the calendar months in which ``column`` of ``dated`` has a date.
+
+    The months, few whatever the amount of sales, become ranges of ``sale_date``. A scan of a stored
+    fact skips files and row groups outside them, since loads keep the order of the export.
+    """
+    month = F.trunc(column, "month").alias("month")
+    ranges: list[list[dt.date]] = []
+    for (first,) in sorted(dated.select(month).where("month is not null").distinct().collect()):
+        last = first.replace(day=calendar.monthrange(first.year, first.month)[1])
+        if ranges and first - ranges[-1][1] == dt.timedelta(days=1):
+            ranges[-1][1] = last
+        else:
+            ranges.append([first, last])
+    wanted = F.lit(False)
+    for first, last in ranges:
+        wanted |= F.col("sale_date").between(first, last)
+    return fact.where(wanted)
+
+
 def forecast_vs_actual(forecasts: DataFrame, fact: DataFrame, products: DataFrame) -> DataFrame:
     """Stored forecasts against actual net units of their month.
 
@@ -123,7 +144,7 @@ def forecast_vs_actual(forecasts: DataFrame, fact: DataFrame, products: DataFram
     and month before the join.
     """
     distinct = forecasts.select("stock_code", "forecast_month", "predicted_quantity").distinct()
-    actual = fact.groupBy("stock_code", F.trunc("sale_date", "month").alias("month")).agg(
+    actual = lines_of_months(fact, distinct, "forecast_month").groupBy("stock_code", F.trunc("sale_date", "month").alias("month")).agg(
         F.sum("quantity").cast("bigint").alias("actual")
     )
     joined = distinct.withColumn("month", F.trunc("forecast_month", "month")).join(actual, ["stock_code", "month"], "left").join(
@@ -207,7 +228,7 @@ def customer_forecast_vs_actual(forecasts: DataFrame, fact: DataFrame) -> DataFr
     lines, returns subtract). Identical forecast rows merge; actuals are
     aggregated by customer and month before the join."""
     distinct = forecasts.select("customer_id", "forecast_month", "predicted_amount").distinct()
-    actual = fact.groupBy("customer_id", F.trunc("sale_date", "month").alias("month")).agg(
+    actual = lines_of_months(fact, distinct, "forecast_month").groupBy("customer_id", F.trunc("sale_date", "month").alias("month")).agg(
         F.sum(F.col("quantity") * F.col("unit_price")).alias("actual")
     )
     joined = distinct.withColumn("month", F.trunc("forecast_month", "month")).join(actual, ["customer_id", "month"], "left")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import reports as R
 from tillroll.operators import segments as G
-from tillroll.operators import star
 from tillroll.operators.basket import rule_table
 from tillroll.operators.sales import valid_sales
 from tillroll.plans import forecast_jobs, inputs as I, star_jobs
@@ -332,16 +331,17 @@ def cluster_product_sales(spark: SparkSession, data_dir: str, star_dir: str | No
     return R.cluster_product_sales(s.fact, segs, s.products)
 
 
-def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored product forecasts against actual net units."""
-    lines = I.clean_lines(spark, data_dir)
-    fact = star.fact_sales(lines, with_line_id=False)
-    return R.forecast_vs_actual(I.table(spark, data_dir, "prior_product_forecasts"), fact, star.dim_product(lines))
+def forecast_vs_actual(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
+    """Stored product forecasts against actual net units. Of a stored star, only lines near
+    the months of the forecasts are read."""
+    s = star_jobs.read_star(spark, star_dir) if star_dir else I.star_of(spark, data_dir)
+    return R.forecast_vs_actual(I.table(spark, data_dir, "prior_product_forecasts"), s.fact, s.products)
 
 
-def customer_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_forecast_vs_actual(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Stored customer spend forecasts against actual monthly spend."""
-    return R.customer_forecast_vs_actual(I.table(spark, data_dir, "prior_customer_forecasts"), I.fact(spark, data_dir))
+    fact = star_jobs.read_star(spark, star_dir).fact if star_dir else I.fact(spark, data_dir)
+    return R.customer_forecast_vs_actual(I.table(spark, data_dir, "prior_customer_forecasts"), fact)
 
 
 def export_segment_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
