@@ -23,6 +23,7 @@ from tillroll.sources.stage import materialize
 # 1: the word counts. 0: any word may stand there.
 MASKS = ("11101011", "11011011", "1100110101", "1010011011", "111111")
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+SHIFTS = (0, 32)  # a seed has two bits in the table: its lower and its upper half
 SEEDED = "id long, words array<long>, seeds array<struct<seed:long,at:int>>"
 Batches = Iterator[pd.DataFrame]
 
@@ -51,9 +52,10 @@ def _seeder(wanted: bytes | None = None) -> Callable[[Batches], Batches]:
                 words = hash_words(plain_words(text), memo)
                 seeds, at = _seeds(words)
                 if bits is not None:
-                    slot = seeds % np.uint64(SLOTS)
-                    hit = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    seeds, at = seeds[hit], at[hit]
+                    for shift in SHIFTS:
+                        slot = (seeds >> np.uint64(shift)) % np.uint64(SLOTS)
+                        hit = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                        seeds, at = seeds[hit], at[hit]
                 if len(seeds):
                     rows.append((row_id, words.view(np.int64), [
                         {"seed": s, "at": a} for s, a in zip(seeds.view(np.int64).tolist(), at.tolist(), strict=True)]))
@@ -108,7 +110,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_words: in
     items = materialize(benchmark.select(F.col("item_id").cast("long").alias("id"), "text").mapInPandas(_seeder(), SEEDED)
                         .select(F.monotonically_increasing_id().alias("item"), "*"), "items")
     seeds = items.select("item", F.inline("seeds")).withColumnRenamed("at", "place")
-    wanted = bits_of(seeds, F.expr(f"seed & {SLOTS - 1}"))
+    wanted = bits_of(seeds, *(F.shiftrightunsigned("seed", shift).bitwiseAND(F.lit(SLOTS - 1)) for shift in SHIFTS))
     texts = materialize(docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInPandas(_seeder(wanted), SEEDED)
                         .select(F.monotonically_increasing_id().alias("row"), "*"), "texts")
     lines = (texts.select("row", F.inline("seeds")).join(seeds, "seed")
