@@ -15,12 +15,13 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.bit_table import SLOTS, bits_of
+from tillroll.llm.rows import ROW, number_rows
 from tillroll.sources.stage import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -34,7 +35,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD_OF_LETTERS = re.compile(r"[^\W\d_]{3,}")
 
 AROUND = 60  # characters on either side that tell copies of a passage from new ones
-SLOTS = 1 << 26  # bits of the table that tasks look words up in
+KIN_LETTERS = 4  # letters at the start of a word and of an address that make them akin
 ERRORS = 2  # standard errors by which a word seen more often without the entity is judged lower
 GENERALISE, REMOVE = 0.6, 0.8
 
@@ -96,24 +97,36 @@ def _words_outside(text: str, spans: list[Span]) -> Iterator[re.Match]:
             yield m
 
 
-MET = "row long, entities array<struct<entity:long,context:long>>, words array<string>"
+def words_akin(words: set[str], names: set[str]) -> set[str]:
+    """Lower-case words that show in an address: parts of ``names`` (what stands before the
+    ``@``), and words that begin as such a part does."""
+    parts = {part for name in names for part in WORD_OF_LETTERS.findall(name)}
+    starts = {part[:KIN_LETTERS] for part in parts if len(part) >= KIN_LETTERS}
+    return {w for w in words if w in parts or (
+        len(w) >= KIN_LETTERS and (w[:KIN_LETTERS] in starts or any(w in part for part in parts)))} if parts else set()
+
+
+MET = "row long, entities array<struct<entity:long,context:long>>, words array<struct<word:string,akin:boolean>>"
 
 
 def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Entities, each with the hash of its first surroundings, and distinct words of
-    every text that holds an entity."""
+    every text that holds an entity; ``akin``: the word shows in an address of the text."""
     for batch in batches:
         rows = []
         for row, text in zip(batch["row"], batch["text"], strict=True):
-            spans = sorted(s for found in find_entities(text or "").values() for s in found)
+            found = find_entities(text or "")
+            spans = sorted(s for kind in KINDS for s in found[kind])
             contexts = {}
             for start, end in spans:
                 around = text[max(0, start - AROUND):end + AROUND]
                 contexts.setdefault(xxhash.xxh3_64_intdigest(text[start:end].lower()) >> 1,
                                     xxhash.xxh3_64_intdigest(around) >> 1)
             if spans:
+                words = {m[0].lower() for m in _words_outside(text, spans)}
+                akin = words_akin(words, {text[s:e].split("@")[0].lower() for s, e in found["email"]})
                 rows.append((row, [{"entity": e, "context": c} for e, c in contexts.items()],
-                             list({m[0].lower() for m in _words_outside(text, spans)})))
+                             [{"word": w, "akin": w in akin} for w in words]))
         yield pd.DataFrame(rows, columns=["row", "entities", "words"])
 
 
@@ -156,20 +169,25 @@ def telling_words(docs: DataFrame) -> DataFrame:
     passage are one piece of evidence: documents with the entity count by their
     different surroundings of it. Rare pairs count too, by the weight of their evidence: the
     share of a word's documents that hold the entity is taken ``ERRORS`` standard
-    errors low. So a name seen once, in a text with an address, tells it, and a common
-    word that met the address once does not.
+    errors low. A common word that met the entity by chance tells little.
+
+    One piece of evidence can't tell chance from a bond: every rare word of a text is
+    found with its entities and nowhere else. So such a pair counts only if the word shows in the
+    address itself, as a name does that is seen once beside it.
     """
     met = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "text").mapInPandas(_meet, MET), "met")
     each = met.select("row", F.inline("entities"))
-    entities = each.groupBy("entity").agg(F.count_distinct("context").alias("with_entity"), F.count("*").alias("texts"))
-    # Entities that stand in one and the same text only have equal counts with every word: one stands for all.
-    alike = F.when(F.col("texts") == 1, -1 - F.col("row")).otherwise(F.col("entity"))
-    each = (each.join(entities, "entity").groupBy("row", alike.alias("entity"))
-            .agg(F.min("context").alias("context"), F.min("with_entity").alias("with_entity")))
+    entities = each.groupBy("entity").agg(F.count_distinct("context").alias("with_entity"), F.count("*").alias("texts"),
+                                          F.bit_xor(F.xxhash64("row")).alias("which"))
+    # Entities of the same texts, as in copies of an address list, meet the same words: one stands for all.
+    alike = F.xxhash64("which", "texts", "with_entity")
+    each = (each.join(entities, "entity").groupBy("row", alike.alias("alike"))
+            .agg(F.min(F.struct("entity", "context"))["context"].alias("context"), F.min("with_entity").alias("with_entity")))
     pairs = (each.join(met.select("row", "words"), "row")
-             .select("entity", "with_entity", "context", "row", F.explode("words").alias("word"))
-             .groupBy("entity", "with_entity", "word")
-             .agg(F.count_distinct("context").alias("both"), F.count("*").alias("rows")))
+             .select("alike", "with_entity", "context", "row", F.inline("words"))
+             .groupBy("alike", "with_entity", "word")
+             .agg(F.count_distinct("context").alias("both"), F.count("*").alias("rows"), F.max("akin").alias("akin"))
+             .where("both > 1 or akin"))
     # A common word meets many entities, but with few different counts.
     counts = materialize(pairs.select("word", "with_entity", "both", "rows").distinct(), "pairs")
 
@@ -185,17 +203,6 @@ def telling_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.max(told).alias("told")).where(F.col("told") >= GENERALISE))
 
 
-def _lookup_table(words: DataFrame) -> bytes:
-    """``SLOTS`` bits, set at the hashes of all words. Its size is fixed; with more words,
-    more others pass it, which the join with the words then drops."""
-    slot = F.crc32(F.encode("word", "UTF-8")) % SLOTS
-    parts = (words.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas())
-    table = np.zeros(SLOTS // 64, dtype="<i8")
-    table[parts["at"].to_numpy(dtype="int64")] = parts["bits"].to_numpy(dtype="int64")
-    return table.tobytes()
-
-
 def find_private_data(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``; others are ignored):
     ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base`` (their spans) and
@@ -208,7 +215,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     """
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     telling = materialize(telling_words(docs), "telling")
-    found = materialize(numbered.mapInPandas(_finder(_lookup_table(telling)), FOUND), "private")
+    found = materialize(numbered.mapInPandas(_finder(bits_of(telling, F.crc32(F.encode("word", "UTF-8")) % SLOTS)), FOUND), "private")
     kind = F.when(F.col("told") >= REMOVE, "removed").otherwise("general")
     extra = (found.select("row", F.inline("marks")).join(telling, "word")
              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(kind.alias("kind"), "start", "end"))).alias("extra")))
@@ -232,12 +239,14 @@ def sanitise_text(text: str | None, spans: str) -> str | None:
 
 
 def sanitise_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` sanitised. Needs unique ``doc_id``; other columns stay."""
-    spans = find_private_data(docs).where("spans <> ''").select("doc_id", F.col("spans").alias("_spans"))
+    """``docs`` with ``text`` sanitised, row by row, whatever their ``doc_id``; other columns stay."""
+    numbered = number_rows(docs)
+    spans = find_private_data(numbered.select(F.col(ROW).alias("doc_id"), "text")).where("spans <> ''").select(
+        F.col("doc_id").alias(ROW), F.col("spans").alias("_spans"))
 
     @F.pandas_udf("string")
     def clean(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([sanitise_text(t, s or "") for t, s in zip(text, spans, strict=True)], dtype=object)
 
-    return docs.join(spans, "doc_id", "left").withColumn(
-        "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean("text", "_spans"))).drop("_spans")
+    return numbered.join(spans, ROW, "left").withColumn(
+        "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean("text", "_spans"))).select(docs.columns)
