@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import sales as S
 from tillroll.operators import star
+from tillroll.plans import customer_layout
 from tillroll.plans import inputs as I
 from tillroll.plans.sql_fragments import (
     COMPLETE_LINES,
@@ -31,8 +32,11 @@ def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.product_lines(I.fact(spark, data_dir))
 
 
-def sales_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid lines with the customer dimension's country."""
+def sales_with_country(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
+    """Valid lines with the customer dimension's country. With ``star_dir``, from the stored
+    star's sales by customer."""
+    if star_dir:
+        return customer_layout.sales_with_country(spark, star_dir)
     lines = I.clean_lines(spark, data_dir)
     valid = S.valid_sales(star.fact_sales(lines, with_line_id=False))
     return S.sales_with_country(valid, star.dim_customer(lines))

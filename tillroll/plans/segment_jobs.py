@@ -13,6 +13,7 @@ from tillroll.operators import segments as G
 from tillroll.operators import star
 from tillroll.operators.sales import valid_sales as _valid_sales
 from tillroll.operators.segment_history import segment_history as replay_segments
+from tillroll.plans import customer_layout, star_jobs
 from tillroll.plans import inputs as I
 from tillroll.plans.sql_fragments import (
     ASSIGNED_POINTS,
@@ -23,6 +24,7 @@ from tillroll.plans.sql_fragments import (
     assigned_points,
     silhouette_of,
 )
+from tillroll.session import new_work_dir
 from tillroll.sources import model_store
 from tillroll.sources.stage import materialize
 
@@ -32,13 +34,30 @@ def _valid_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return _valid_sales(star.fact_sales(lines, with_line_id=False)), star.dim_customer(lines)
 
 
-def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and monetary value of every customer."""
+def rfm(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
+    """Recency, frequency and monetary value of every customer. With ``star_dir``, from the
+    stored star's sales by customer."""
+    if star_dir:
+        aggregates = materialize(customer_layout.customer_aggregates(spark, star_dir))
+        return G.rfm_of(aggregates, G.reference_date_of(aggregates))
     return G.rfm(I.valid(spark, data_dir))
 
 
-def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase profile per customer."""
+def rfm_after_load(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
+    """RFM of every customer after the later export is loaded into the stored star. Old sales
+    lie by customer already, and only the new ones are dealt out."""
+    star_dir = star_dir or new_work_dir(spark, "star")
+    star_jobs.ensure_star(spark, data_dir, star_dir)
+    customer_layout.sales_by_customer(spark, star_dir)
+    star_jobs.load_batch(I.clean_lines(spark, data_dir, I.LATE_LINES), star_dir)
+    return rfm(spark, data_dir, star_dir)
+
+
+def customer_profile(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
+    """Purchase profile per customer; ``star_dir`` as for ``rfm``."""
+    if star_dir:
+        aggregates = materialize(customer_layout.customer_aggregates(spark, star_dir))
+        return G.profile_of(aggregates, star_jobs.read_star(spark, star_dir).customers, G.reference_date_of(aggregates))
     valid, customers = _valid_and_customers(spark, data_dir)
     return G.customer_profile(valid, customers)
 
@@ -245,6 +264,21 @@ def cluster_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- SQL statements of the jobs
 
+RFM_OF_BOTH_EXPORTS_SQL = """
+WITH lines AS (SELECT * FROM invoice_lines UNION ALL BY NAME SELECT * FROM late_invoice_lines),
+customers AS (
+  SELECT customer_id, max(CAST(invoicedate AS DATE)) AS last_day, count(DISTINCT invoice) AS frequency,
+    sum(quantity * price) AS monetary
+  FROM lines
+  WHERE quantity > 0 AND price > 0 AND invoicedate IS NOT NULL AND invoice IS NOT NULL AND stockcode IS NOT NULL
+    AND description IS NOT NULL AND customer_id IS NOT NULL AND country IS NOT NULL
+  GROUP BY customer_id
+)
+SELECT customer_id, CAST(greatest(1, (SELECT max(last_day) FROM customers) + 1 - last_day) AS INT) AS recency,
+  CAST(frequency AS BIGINT) AS frequency, monetary
+FROM customers
+"""
+
 CUSTOMER_RFM_SQL = CUSTOMER_RFM
 
 RFM_SUMMARY_SQL = "\nUNION ALL\n".join(
