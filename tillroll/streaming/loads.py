@@ -41,15 +41,13 @@ RAW_SCHEMA = T.StructType([
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Raw lines of newly landed Parquet files, oldest file first, with
-    their source order."""
-    scan = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
-    return scan.select(
+    their source order. None takes all new files at once, in the order of their names."""
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir).select(
         *RAW_COLUMNS,
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col("_metadata.row_index").alias(SOURCE_ROW),
@@ -58,7 +56,7 @@ def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
 
 def start_star_load(
     spark: SparkSession, landing_dir: str, star_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int = 1, available_now: bool = True,
+    max_files_per_trigger: int | None = 1, available_now: bool = True,
 ) -> StreamingQuery:
     """Start loading landed files into the star folder."""
 
@@ -79,9 +77,11 @@ def start_star_load(
     return writer.start()
 
 
-def stream_star_load(spark: SparkSession, landing_dir: str, star_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_star_load(
+    spark: SparkSession, landing_dir: str, star_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1,
+) -> DataFrame:
     """Load everything landed so far, then return the fact."""
-    query = start_star_load(spark, landing_dir, star_dir, checkpoint_dir)
+    query = start_star_load(spark, landing_dir, star_dir, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()
     return read_star(spark, star_dir).fact.select(*star.FACT_COLUMNS)
 
@@ -101,7 +101,7 @@ def monthly_product_updates(lines: DataFrame) -> DataFrame:
 
 def start_monthly_product_sales(
     spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int = 1, available_now: bool = True,
+    max_files_per_trigger: int | None = 1, available_now: bool = True,
 ) -> StreamingQuery:
     """Start keeping the monthly product table up to date."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
@@ -129,8 +129,10 @@ def read_monthly_product_sales(spark: SparkSession, table_dir: str) -> DataFrame
     return latest.select("stock_code", "month", "r.units", "r.amount", "r.line_count")
 
 
-def stream_monthly_product_sales(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
+def stream_monthly_product_sales(
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1,
+) -> DataFrame:
     """Consume everything landed so far, then return the current table."""
-    query = start_monthly_product_sales(spark, landing_dir, table_dir, checkpoint_dir)
+    query = start_monthly_product_sales(spark, landing_dir, table_dir, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()
     return read_monthly_product_sales(spark, table_dir)
