@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, rows_of_spark
 from tillroll.operators import segments as G
@@ -82,3 +83,17 @@ def test_k_clusters_although_most_customers_are_equal(spark):
     assert sorted(r["count"] for r in assigned.groupBy("cluster_id").count().collect()) == [1, 1, 1, 300]
     assert [i for i, _ in centroids] == [0, 1, 2, 3]
     assert len(G.fit_kmeans(features.where("customer_id < 301"), 4)[1]) == 2  # only two distinct points
+
+
+def test_audit_shuffles_no_texts(spark):
+    from tillroll.operators import star
+
+    row = ("i1", "s1", "blue cup", 2, None, 1.5, 7, "France")
+    raw = spark.createDataFrame([row, row], ", ".join(f"{c} {t}" for c, t in star.RAW_TYPES.items()))
+    dated = raw.withColumn("invoicedate", F.lit("2024-05-03 10:00:00").cast("timestamp_ntz"))
+    audit = star.audit_load(dated.union(dated.withColumn("country", F.lit("france"))).union(raw))
+    found = {r["month"] and r["month"].month: (r["loaded_lines"], r["rejected_lines"], r["repeated_lines"], r["repeated_amount"])
+             for r in audit.collect()}
+    assert found == {5: (4, 0, 2, 6.0), None: (0, 2, 0, 0.0)}
+    exchanges = [x for x in audit._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
+    assert exchanges and not any("description#" in x.split("),")[0] for x in exchanges)
