@@ -123,3 +123,12 @@ def test_splits_of_one_itemset_spread_over_ranges(spark):
     want = {(a, tuple(x for x in s if x not in a))
             for s in map(tuple, subsets) if len(s) >= 2 for r in range(1, len(s)) for a in itertools.combinations(s, r)}
     assert set(got) == want and set(got.values()) == {1.0}
+
+
+def test_more_baskets_are_mined_in_more_tasks(spark, monkeypatch):
+    rows = spark.createDataFrame([(["a", "b", "c"][: 1 + i % 3],) for i in range(120)], "items array<string>")
+    few = B.mine_itemsets(rows, 30, 120)
+    monkeypatch.setattr(B, "BASKETS_PER_TASK", 4)
+    many = B.mine_itemsets(rows, 30, 120)
+    assert many.rdd.getNumPartitions() == 30 > few.rdd.getNumPartitions()
+    assert sorted(many.collect()) == sorted(few.collect()) and len(many.collect()) == 7

@@ -27,6 +27,8 @@ MAX_ITEMSET_SIZE = 62
 # A large itemset's masks are cut into ranges of this many bits, spread over
 # tasks before they are expanded: no task expands more than 2^16 splits.
 SPLIT_RANGE_BITS = 16
+# A task grows the conditional trees of some items. More baskets mean more tasks, not larger ones.
+BASKETS_PER_TASK = 500_000
 
 
 def multi_line_baskets(valid: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -99,9 +101,9 @@ def mine_itemsets(baskets: DataFrame, min_count: int, n_baskets: int) -> DataFra
     # FP-growth keeps itemsets with freq >= ceil(minSupport * N); half a
     # basket below the exact count avoids float rounding either way.
     fp_support = min(1.0, (min_count - 0.5) / n_baskets)
-    # Conditional trees are spread over the cluster's parallelism, not over
+    # Conditional trees are spread over the cluster's parallelism at least, not over
     # the (possibly coalesced) partitions of the basket shuffle.
-    parts = max(baskets.sparkSession.sparkContext.defaultParallelism, 1)
+    parts = max(baskets.sparkSession.sparkContext.defaultParallelism, math.ceil(n_baskets / BASKETS_PER_TASK))
     model = FPGrowth(itemsCol="items", minSupport=fp_support, minConfidence=1.0, numPartitions=parts).fit(
         baskets.filter(F.size("items") > 0)
     )
