@@ -97,3 +97,16 @@ def test_audit_shuffles_no_texts(spark):
     assert found == {5: (4, 0, 2, 6.0), None: (0, 2, 0, 0.0)}
     exchanges = [x for x in audit._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
     assert exchanges and not any("description#" in x.split("),")[0] for x in exchanges)
+
+
+def test_countries_join_a_stored_dimension(spark, tmp_path):
+    from tillroll.plans import sales_jobs
+
+    when = dt.datetime(2024, 5, 3, 10)
+    rows = [("i1", "s1", "cup", 2, when, 1.5, 7, "France"), ("i2", "s1", "cup", 1, when, 1.5, 7, "Spain"), ("i3", "s1", "cup", 1, when, 1.5, 8, "Spain")]
+    spark.createDataFrame(rows, "invoice string, stockcode string, description string, quantity int, invoicedate timestamp_ntz, "
+                          "price double, customer_id long, country string").coalesce(1).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    sales = sales_jobs.sales_with_country(spark, str(tmp_path))
+    assert sorted((r["invoice"], r["country"]) for r in sales.collect()) == [("i1", "France"), ("i2", "France"), ("i3", "Spain")]
+    # Only a join of plain tables can be split where one customer has most lines.
+    assert "Aggregate" not in sales._jdf.queryExecution().executedPlan().toString()

@@ -15,6 +15,7 @@ from tillroll.plans.sql_fragments import (
     SALES_FACT,
     VALID_SALES,
 )
+from tillroll.sources.stage import materialize
 
 
 def clean_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def sales_with_country(spark: SparkSession, data_dir: str, star_dir: str | None
         return customer_layout.sales_with_country(spark, star_dir)
     lines = I.clean_lines(spark, data_dir)
     valid = S.valid_sales(star.fact_sales(lines, with_line_id=False))
-    return S.sales_with_country(valid, star.dim_customer(lines))
+    return S.sales_with_country(valid, materialize(star.dim_customer(lines), "customers"))
 
 
 def monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
