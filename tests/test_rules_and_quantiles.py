@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import random
 from fractions import Fraction
@@ -132,3 +133,13 @@ def test_more_baskets_are_mined_in_more_tasks(spark, monkeypatch):
     many = B.mine_itemsets(rows, 30, 120)
     assert many.rdd.getNumPartitions() == 30 > few.rdd.getNumPartitions()
     assert sorted(many.collect()) == sorted(few.collect()) and len(many.collect()) == 7
+
+
+def test_itemsets_of_many_baskets_equal_a_plain_count(spark):
+    rng = random.Random(5)
+    baskets = [sorted(rng.sample("abcdefgh", rng.randint(0, 6))) for _ in range(3_000)]
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<string>").coalesce(1)
+    got = {tuple(r["items"]): r["count"] for r in B.mine_itemsets(df, 200, len(baskets)).collect()}
+    plain = collections.Counter(s for b in baskets for k in range(1, len(b) + 1) for s in itertools.combinations(b, k))
+    assert got == {s: n for s, n in plain.items() if n >= 200} and max(map(len, got)) >= 3
+    assert B.mine_itemsets(df.limit(0), 1, 0).count() == 0

@@ -1,10 +1,9 @@
 """Market-basket analysis: baskets, frequent itemsets and association rules.
 
-Itemsets come from MLlib's parallel FP-growth. Its support threshold is a
-float, so the exact integer rule ``count >= min_support * N`` is applied on
-top. MLlib's own rule table only has one-item consequents; here every split
-of every frequent itemset is a rule, generated with array functions on the
-executors and scored by two joins back to the itemset counts.
+Itemsets are counted length by length (see ``operators.itemset_counts``) and kept by
+the exact integer rule ``count >= min_support * N``. Every split of every frequent
+itemset is a rule, generated with array functions on the executors and scored
+by two joins back to the itemset counts.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import round_half_even
 from tillroll.functions.constants import NON_PRODUCT_CODES
+from tillroll.operators.itemset_counts import count_itemsets
 from tillroll.operators.sales import keep_keys
 from tillroll.sources.stage import materialize
 
@@ -27,7 +27,7 @@ MAX_ITEMSET_SIZE = 62
 # A large itemset's masks are cut into ranges of this many bits, spread over
 # tasks before they are expanded: no task expands more than 2^16 splits.
 SPLIT_RANGE_BITS = 16
-# A task grows the conditional trees of some items. More baskets mean more tasks, not larger ones.
+# More baskets mean more tasks, not larger ones.
 BASKETS_PER_TASK = 500_000
 
 
@@ -82,8 +82,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, n_baskets:
     rules, reports and counts read it without mining again.
     """
     spark = baskets.sparkSession
-    # FP-growth reads its input twice (item counts, then conditional
-    # baskets); the baskets are computed once.
+    # They are read to count them and to spread them over tasks, but computed once.
     baskets = materialize(baskets.select("items"), "baskets")
     n = baskets.count() if n_baskets is None else n_baskets
     schema = "items array<string>, size int, count bigint, support double"
@@ -96,22 +95,13 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, n_baskets:
 def mine_itemsets(baskets: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
     """Itemsets that at least ``min_count`` of the ``n_baskets`` baskets hold: ``items``
     (sorted), ``size`` and ``count``."""
-    from pyspark.ml.fpm import FPGrowth
-
-    # FP-growth keeps itemsets with freq >= ceil(minSupport * N); half a
-    # basket below the exact count avoids float rounding either way.
-    fp_support = min(1.0, (min_count - 0.5) / n_baskets)
-    # Conditional trees are spread over the cluster's parallelism at least, not over
-    # the (possibly coalesced) partitions of the basket shuffle.
-    parts = max(baskets.sparkSession.sparkContext.defaultParallelism, math.ceil(n_baskets / BASKETS_PER_TASK))
-    model = FPGrowth(itemsCol="items", minSupport=fp_support, minConfidence=1.0, numPartitions=parts).fit(
-        baskets.filter(F.size("items") > 0)
-    )
-    return model.freqItemsets.filter(F.col("freq") >= min_count).select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("bigint").alias("count"),
-    )
+    spark = baskets.sparkSession
+    # Over the cluster's parallelism at least, not over the (possibly coalesced)
+    # partitions of the basket shuffle. Every length of itemsets reads them again.
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_baskets / BASKETS_PER_TASK))
+    spread = materialize(baskets.select("items").repartition(parts), "spread-baskets")
+    rows = [(items, len(items), count) for items, count in count_itemsets(spread, min_count)]
+    return spark.createDataFrame(rows, "items array<string>, size int, count bigint").repartition(parts)
 
 
 def association_rules(
