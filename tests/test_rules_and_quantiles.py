@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tillroll.operators import basket as B
+from tillroll.operators import itemset_counts
 from tillroll.operators.quantiles import exact_quantiles
 
 
@@ -143,3 +144,12 @@ def test_itemsets_of_many_baskets_equal_a_plain_count(spark):
     plain = collections.Counter(s for b in baskets for k in range(1, len(b) + 1) for s in itertools.combinations(b, k))
     assert got == {s: n for s, n in plain.items() if n >= 200} and max(map(len, got)) >= 3
     assert B.mine_itemsets(df.limit(0), 1, 0).count() == 0
+
+
+def test_pairs_are_counted_across_blocks_of_items_and_baskets(monkeypatch):
+    monkeypatch.setattr(itemset_counts, "AT_ONCE", 3)
+    held = np.random.default_rng(4).random((8, 64)) < 0.4
+    pairs = np.array([p for p in itertools.combinations(range(8), 2) if p != (2, 5)], np.int32)
+    total = np.ones(len(pairs), np.int64)
+    itemset_counts.add_counts(total, held, pairs)
+    assert total.tolist() == [1 + int((held[a] & held[b]).sum()) for a, b in pairs]

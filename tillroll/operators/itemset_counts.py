@@ -3,7 +3,8 @@
 An itemset can only be frequent if all its subsets are. So the frequent sets of one length give
 the candidates of the next, and one pass over the baskets counts them all. A task turns some
 thousand baskets at a time into one row of bits per item; the baskets that hold a candidate are
-the common bits of its items. No basket is copied for a candidate or an item.
+the common bits of its items. No basket is copied for a candidate or an item. Pairs are by far
+the most candidates; a matrix product counts them all at once.
 
 The frequent itemsets are gathered on the driver: they are the result, and few beside the baskets.
 """
@@ -28,18 +29,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 AT_ONCE = 2_048
 
 
-def item_bits(sets: pa.Array, items: list[str]) -> np.ndarray:
-    """One row per item of ``items``: a bit for each basket of ``sets``, in 64-bit words."""
+def item_grid(sets: pa.Array, items: list[str]) -> np.ndarray:
+    """One row per item of ``items``: whether each basket of ``sets`` holds it, filled up to 64-bit words."""
     held = pc.list_flatten(sets)
     item = pc.fill_null(pc.index_in(held, value_set=pa.array(items, held.type)), -1).to_numpy(zero_copy_only=False)
     basket = pc.list_parent_indices(sets).to_numpy(zero_copy_only=False)
     grid = np.zeros((len(items), -(-len(sets) // 64) * 64), bool)
     grid[item[item >= 0], basket[item >= 0]] = True
-    return np.packbits(grid, axis=1).view(np.uint64)
+    return grid
 
 
-def add_counts(total: np.ndarray, bits: np.ndarray, candidates: np.ndarray) -> None:
+def add_pair_counts(total: np.ndarray, grid: np.ndarray, pairs: np.ndarray) -> None:
+    """``add_counts`` for pairs, in order of their first items."""
+    for basket in range(0, grid.shape[1], AT_ONCE):
+        held = grid[:, basket : basket + AT_ONCE].astype(np.float32)  # exact for so few baskets
+        for item in range(0, len(held), AT_ONCE):
+            together = held[item : item + AT_ONCE] @ held.T
+            part = slice(*np.searchsorted(pairs[:, 0], (item, item + AT_ONCE)))
+            total[part] += together[pairs[part, 0] - item, pairs[part, 1]].astype(np.int64)
+
+
+def add_counts(total: np.ndarray, grid: np.ndarray, candidates: np.ndarray) -> None:
     """Add to ``total`` how many baskets hold each candidate (a row of item positions)."""
+    if candidates.shape[1] == 2:
+        return add_pair_counts(total, grid, candidates)
+    bits = np.packbits(grid, axis=1).view(np.uint64)
     for start in range(0, len(candidates), AT_ONCE):
         part = candidates[start : start + AT_ONCE].T
         common = bits[part[0]]
@@ -56,7 +70,7 @@ def count_candidates(baskets: DataFrame, items: list[str], candidates: np.ndarra
         items, candidates = shared.value
         total = np.zeros(len(candidates), np.int64)
         for batch in batches:
-            add_counts(total, item_bits(batch.column(0), items), candidates)
+            add_counts(total, item_grid(batch.column(0), items), candidates)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(total[at])], ["at", "count"])
 
