@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, rows_of_spark
 from tillroll.operators import star
 from tillroll.operators.sales import monthly_figures, valid_sales
+from tillroll.plans import inputs as I
 from tillroll.plans import star_jobs
 
 
@@ -42,6 +44,12 @@ def test_monthly_figures_by_hand(spark):
                     ("customer", "7", "2025-02"): (None, 2.0, 1)}
 
 
+def test_lines_collapse_to_months_before_the_shuffle(spark, sf001):
+    plan = monthly_figures(I.valid(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    shuffled_by = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert sorted(re.sub(r"#\d+L?", "", keys) for keys in shuffled_by) == ["customer_id, month", "stock_code, month"]
+
+
 @pytest.mark.parametrize(("files", "repeats", "compared"), [
     ([range(0, 50), range(50, 90), range(1000, 1010)], 0, 0),
     ([range(0, 50), range(40, 90), range(1000, 1010)], 10, 100),
